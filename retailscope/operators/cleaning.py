@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retailscope.functions.numeric import keep
 from retailscope.operators import predicates as P
+from retailscope.session import checkpoint_base
 
 
 def drop_nulls(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -80,3 +81,48 @@ def keep_first_per_key(df: DataFrame, key: str, order_by: Sequence[str | Column]
         .filter(F.col("_first") == 1)
         .drop("_first")
     )
+
+
+PASS_SCHEMA = "pass int, threshold double, rows_in bigint, rows_removed bigint"
+
+
+def upper_outlier_passes(df: DataFrame, column: str, k: float = 3.0) -> DataFrame:
+    """Repeat the upper ``k``-sigma cut until a pass removes nothing and
+    report every pass: ``(pass, threshold, rows_in, rows_removed)``.
+
+    The rows a pass keeps are those at or below every threshold so far (NULL
+    values always stay), so each pass is one aggregation over the same input
+    with a single bound; only that pass's count, mean and deviation come back
+    to the driver.  The input is checkpointed first, so the passes re-read
+    one column instead of recomputing its lineage.  The last reported pass
+    removes nothing; its threshold is NULL when fewer than two values remain.
+    """
+    spark = df.sparkSession
+    checkpoint_base(spark)
+    values = df.select(F.col(column).alias("v")).checkpoint(eager=True)
+
+    def measure(bound: float | None) -> tuple[int, float | None]:
+        current = values if bound is None else values.filter(keep(F.col("v") > F.lit(bound)))
+        v = F.col("v")
+        n_values = F.count(v)
+        mean = F.when(n_values > 0, F.sum(v) / n_values).cast("double")
+        row = current.agg(
+            F.count(F.lit(1)).alias("rows"),
+            (mean + F.lit(k) * F.stddev_samp(v)).alias("threshold"),
+        ).first()
+        return row["rows"], row["threshold"]
+
+    passes = []
+    bound = None
+    rows_in, threshold = measure(bound)
+    while True:
+        if threshold is None:
+            passes.append((len(passes) + 1, None, rows_in, 0))
+            break
+        bound = threshold if bound is None else min(bound, threshold)
+        rows_out, next_threshold = measure(bound)
+        passes.append((len(passes) + 1, float(threshold), rows_in, rows_in - rows_out))
+        if rows_out == rows_in:
+            break
+        rows_in, threshold = rows_out, next_threshold
+    return spark.createDataFrame(passes, PASS_SCHEMA)

@@ -33,7 +33,7 @@ from retailscope.functions.text import upper_trim
 from retailscope.operators import audits
 from retailscope.operators import predicates as P
 from retailscope.operators.casting import add_product, cast_columns
-from retailscope.operators.cleaning import drop_duplicated_keys
+from retailscope.operators.cleaning import drop_duplicated_keys, upper_outlier_passes
 from retailscope.operators.steps import as_bool, step_counts, summarise_steps
 from retailscope.operators.validation import validation_counts
 from retailscope.schemas import MALL, MALL_REQUIRED
@@ -161,6 +161,12 @@ def mall_cleaning_summary(spark: SparkSession, data_dir: str, as_of=None) -> Dat
     return cleaning_summary(typed_mall(spark, data_dir), as_of)
 
 
+def mall_iterative_price_outliers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Repeat the price cut of the cleaning job until a pass removes nothing,
+    one row per pass."""
+    return upper_outlier_passes(before_price_cut(typed_mall(spark, data_dir), as_of), "price", OUTLIER_SIGMAS)
+
+
 def mall_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.find_nulls(typed_mall(spark, data_dir), MALL_REQUIRED)
 
