@@ -45,45 +45,29 @@ def decimal_text(
     return F.when(s.rlike(DECIMAL), s.try_cast(f"decimal({precision},{scale})"))
 
 
-def _calendar_date(y: Column, m: Column, d: Column) -> Column:
-    """``make_date`` guarded so that impossible dates give NULL, not an error."""
-    month_ok = m.between(1, 12) & (y >= 1)
-    last_day = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
-    return F.when(
-        month_ok, F.when((d >= 1) & (d <= last_day), F.make_date(y, m, d))
-    )
-
-
 def day_first_date(c: Column, *, outer_spaces: bool = False) -> Column:
     """``d/m/yyyy`` text (``/``, ``-`` or ``.`` as separators) to a date.
-    Only real calendar dates parse: ``31/2/2022`` gives NULL."""
+    Only real calendar dates parse: ``31/2/2022`` gives NULL.  The shape is
+    checked first, so the date formatter never sees other text."""
     s = F.trim(c) if outer_spaces else c
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, DAY_FIRST, i).try_cast("int")
-
-    return F.when(s.rlike(DAY_FIRST), _calendar_date(part(3), part(2), part(1)))
+    return F.when(s.rlike(DAY_FIRST), F.try_to_date(F.translate(s, "-.", "//"), "d/M/yyyy"))
 
 
 def month_first_or_serial_date(c: Column) -> Column:
     """Text of ASCII digits only is a day count after 1899-12-30; anything else
     must be a real calendar date written month first, ``m/d/yyyy``."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, MONTH_FIRST, i).try_cast("int")
-
-    serial = c.try_cast("int")
-    return (
-        F.when(
-            c.rlike(DIGITS),
-            F.when(serial.isNotNull(), F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial)),
-        )
-        .when(c.rlike(MONTH_FIRST), _calendar_date(part(3), part(1), part(2)))
-    )
+    return F.when(
+        c.rlike(DIGITS), F.date_add(F.lit(SERIAL_EPOCH).cast("date"), c.try_cast("int"))
+    ).when(c.rlike(MONTH_FIRST), F.try_to_date(c, "M/d/yyyy"))
 
 
 def or_fail(raw: Column, parsed: Column, label: str) -> Column:
     """``parsed``, but a non-NULL ``raw`` value that did not parse fails the
-    job with a message naming ``label`` and the offending text."""
-    return F.when(
-        raw.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"unreadable value in {label}: '"), raw, F.lit("'"))),
-    ).otherwise(parsed)
+    job with a message naming ``label`` and the offending text.
+
+    Written as ``coalesce(parsed, <fail if raw is not NULL>)`` so the parser
+    is evaluated once per value; the failure branch only runs when the
+    parsed value is NULL.
+    """
+    failure = F.raise_error(F.concat(F.lit(f"unreadable value in {label}: '"), raw, F.lit("'")))
+    return F.coalesce(parsed, F.when(raw.isNotNull(), failure))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # A character that is neither a letter nor a decimal digit ends a word.
 _NOT_ALNUM = r"[^\p{L}\p{Nd}]"
+# A word separator that Spark's initcap does not know: anything but a letter,
+# a digit or a space.
+_SEPARATOR_OTHER_THAN_SPACE = r"[^\p{L}\p{Nd} ]"
 # White space for collapsing runs: space, tab, line feed, vertical tab, form
 # feed and carriage return.
 WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
@@ -18,16 +21,18 @@ def title_case(c: Column) -> Column:
     kept as it is.
 
     ``o'neil x-ray 3RD a_b`` becomes ``O'Neil X-Ray 3rd A_B``.  Spark's own
-    ``initcap`` only starts a word after a space, so the expression puts a
-    marker space after every non-alphanumeric character, applies ``initcap``
-    and takes the markers out again.  Each marker directly follows its
-    character, so removing "non-alphanumeric character + space" pairs from
-    left to right removes exactly the markers.  All three steps are built-in
-    string functions, which keeps the expression in generated code.
-    NULL stays NULL and the empty string stays empty.
+    ``initcap`` gives exactly that when words are separated by spaces only,
+    which is the common case.  Other text gets a marker space after every
+    non-alphanumeric character, then ``initcap``, then the markers are taken
+    out again: each marker directly follows its character, so removing
+    "non-alphanumeric character + space" pairs from left to right removes
+    exactly the markers.  All steps are built-in string functions, which
+    keeps the expression in generated code.  NULL stays NULL and the empty
+    string stays empty.
     """
     marked = F.regexp_replace(c, f"({_NOT_ALNUM})", "$1 ")
-    return F.regexp_replace(F.initcap(marked), f"({_NOT_ALNUM}) ", "$1")
+    general = F.regexp_replace(F.initcap(marked), f"({_NOT_ALNUM}) ", "$1")
+    return F.when(c.rlike(_SEPARATOR_OTHER_THAN_SPACE), general).otherwise(F.initcap(c))
 
 
 def collapse_spaces(c: Column) -> Column:

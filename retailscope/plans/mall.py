@@ -204,12 +204,9 @@ def validate_mall_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_counts(raw_mall(spark, data_dir), MALL, PARSERS)
 
 
-def mall_revenue_by_mall(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _revenue_by(clean_mall_invoices(spark, data_dir), "shopping_mall")
-
-
-def mall_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _revenue_by(clean_mall_invoices(spark, data_dir), "category")
+# -- reports over the cleaned mall invoices -------------------------------------
+# Each report has a form taking the cleaned table, used by the mall job, and a
+# query form that cleans the invoices first.
 
 
 def _revenue_by(clean: DataFrame, key: str) -> DataFrame:
@@ -220,15 +217,25 @@ def _revenue_by(clean: DataFrame, key: str) -> DataFrame:
     )
 
 
-def mall_payment_method_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_mall_invoices(spark, data_dir)
+def revenue_by_mall(clean: DataFrame) -> DataFrame:
+    """Invoices, units and revenue per shopping mall."""
+    return _revenue_by(clean, "shopping_mall")
+
+
+def revenue_by_category(clean: DataFrame) -> DataFrame:
+    """Invoices, units and revenue per product category."""
+    return _revenue_by(clean, "category")
+
+
+def payment_method_share(clean: DataFrame) -> DataFrame:
+    """Invoices per payment method and their share of all invoices."""
     counts = clean.groupBy("payment_method").agg(F.count(F.lit(1)).alias("invoices"))
     total = counts.select(F.sum("invoices")).scalar()
     return counts.withColumn("percentage", percent_of(F.col("invoices"), total))
 
 
-def mall_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_mall_invoices(spark, data_dir)
+def monthly_revenue(clean: DataFrame) -> DataFrame:
+    """Invoices and revenue per calendar month."""
     return (
         clean.groupBy(
             F.year("invoice_date").alias("year"), F.month("invoice_date").alias("month")
@@ -238,10 +245,35 @@ def mall_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mall_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_mall_invoices(spark, data_dir)
+def repeat_customers(clean: DataFrame) -> DataFrame:
+    """Customers with more than one invoice, with their invoices and spend."""
     return (
         clean.groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("invoices"), F.sum("total_amount").alias("revenue"))
         .filter(F.col("invoices") > 1)
     )
+
+
+REPORTS = {
+    "mall_revenue_by_mall": revenue_by_mall,
+    "mall_revenue_by_category": revenue_by_category,
+    "mall_payment_method_share": payment_method_share,
+    "mall_monthly_revenue": monthly_revenue,
+    "mall_repeat_customers": repeat_customers,
+}
+
+
+def _on_clean(report):
+    def query(spark: SparkSession, data_dir: str) -> DataFrame:
+        return report(clean_mall_invoices(spark, data_dir))
+
+    query.__name__ = report.__name__
+    query.__doc__ = f"{report.__name__} of the cleaned mall invoices read from ``data_dir``."
+    return query
+
+
+mall_revenue_by_mall = _on_clean(revenue_by_mall)
+mall_revenue_by_category = _on_clean(revenue_by_category)
+mall_payment_method_share = _on_clean(payment_method_share)
+mall_monthly_revenue = _on_clean(monthly_revenue)
+mall_repeat_customers = _on_clean(repeat_customers)

@@ -83,7 +83,14 @@ def clean_web_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_web_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed data lines, then per field (named as in the header) the
     over-length and unreadable values among well-formed records."""
-    records = web_records(raw_web_lines(spark, data_dir))
+    return validation_of(raw_web_lines(spark, data_dir))
+
+
+def validation_of(lines: DataFrame) -> DataFrame:
+    """``(column_name, over_length, unparseable)``: first ``_record``, the
+    data lines that are not one CSV record of 14 fields, then one row per
+    header field counted over the well-formed records."""
+    records = web_records(lines)
     aggs = [F.count_if(~F.col("well_formed")).alias("_record__bad")]
     for name in WEB.names:
         c = F.col(name)

@@ -12,7 +12,25 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Make sure the CPU-heavy text parsing after a scan runs on every core.
+
+    A Parquet scan splits its input at row-group boundaries, so a small table
+    written as one row group is read by a single task.  When the scan yields
+    fewer partitions than ``min_partitions`` (default: the session's
+    parallelism), rows are dealt round-robin over that many partitions;
+    round-robin keeps every partition the same size whatever the key
+    distribution.  Large inputs already have many splits and pass through
+    unchanged, so they pay no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table.  Spark prunes columns and pushes filters into
-    the scan, so callers select only what they use."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one Parquet table, spread over the cores if it has few splits.
+    Spark prunes columns and pushes filters into the scan, so callers select
+    only what they use."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
