@@ -4,8 +4,10 @@ Means are exact decimal ``sum / count``; percentiles interpolate linearly at
 rank ``p * (n - 1)`` between the sorted non-NULL values; the standard
 deviation is the sample one.  Every result is rounded once to two places.
 
-All statistics of all measures come out of a single aggregation, so the
-input is read once however many statistics a report needs.
+Exact percentiles come from ``quantiles.percentile_frame``, which ranks
+distinct values with bounded memory per task; everything else is one
+aggregation, so the input is read twice however many statistics a report
+needs.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.functions.numeric import RESULT_TYPE, dec2, mean2, round2
+from retailscope.operators.quantiles import exact_percentiles, percentile_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
 STATISTICS = (
@@ -29,11 +32,6 @@ STATISTICS = (
 )
 
 
-def exact_quartiles(c: Column) -> Column:
-    """Array of the exact 25th, 50th and 75th percentiles as doubles."""
-    return F.percentile(c, list(QUARTILES))
-
-
 def approx_quartiles(c: Column, accuracy: int = 10000) -> Column:
     """Array of approximate quartiles with rank error at most ``n / accuracy``.
     The sketch has a fixed size, so memory does not grow with the data."""
@@ -55,35 +53,40 @@ def describe_measures(
     """Seven rows (``statistic`` then one column per measure): Mean, Median,
     Standard Deviation, Minimum, 25th and 75th percentile and Maximum.
 
-    With ``approximate``, the three percentiles come from a fixed-size sketch
-    (``percentile_approx``) instead of the exact distribution; the other
-    statistics stay exact.
+    Percentiles are exact by default.  With ``approximate`` they come from a
+    fixed-size sketch (``percentile_approx``) in the same aggregation as the
+    other statistics, which stay exact.
     """
     aggs = []
     for m in measures:
         c = F.col(m)
-        q = approx_quartiles(c, accuracy) if approximate else exact_quartiles(c)
         aggs += [
             mean2(c).alias(f"{m}__mean"),
-            q.alias(f"{m}__q"),
             stddev2(c).alias(f"{m}__sd"),
             _decimal(F.min(c)).alias(f"{m}__min"),
             _decimal(F.max(c)).alias(f"{m}__max"),
         ]
+        if approximate:
+            aggs.append(approx_quartiles(c, accuracy).alias(f"{m}__q"))
     one = df.agg(*aggs)
+    if not approximate:
+        one = one.withColumn("_exact", exact_percentiles(df, measures, QUARTILES))
+
+    def quartile(m: str, i: int) -> Column:
+        if approximate:
+            return dec2(F.col(f"{m}__q")[i])
+        return round2(F.col("_exact")[m]["q"][i])
 
     def row(label: str, pick) -> Column:
-        return F.struct(
-            F.lit(label).alias("statistic"), *[pick(m).alias(m) for m in measures]
-        )
+        return F.struct(F.lit(label).alias("statistic"), *[pick(m).alias(m) for m in measures])
 
     rows = [
         row("Mean", lambda m: F.col(f"{m}__mean")),
-        row("Median", lambda m: dec2(F.col(f"{m}__q")[1])),
+        row("Median", lambda m: quartile(m, 1)),
         row("Standard Deviation", lambda m: F.col(f"{m}__sd")),
         row("Minimum", lambda m: F.col(f"{m}__min")),
-        row("25th Percentile (Q1)", lambda m: dec2(F.col(f"{m}__q")[0])),
-        row("75th Percentile (Q3)", lambda m: dec2(F.col(f"{m}__q")[2])),
+        row("25th Percentile (Q1)", lambda m: quartile(m, 0)),
+        row("75th Percentile (Q3)", lambda m: quartile(m, 2)),
         row("Maximum", lambda m: F.col(f"{m}__max")),
     ]
     return one.select(F.inline(F.array(*rows)))
@@ -91,7 +94,8 @@ def describe_measures(
 
 def medians(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row: ``median_<m>``, the exact interpolated median of each measure."""
-    return df.agg(*[dec2(F.percentile(F.col(m), 0.5)).alias(f"median_{m}") for m in measures])
+    frame = percentile_frame(df, measures, [0.5])
+    return frame.select(*[round2(F.col(m)["q"][0]).alias(f"median_{m}") for m in measures])
 
 
 def stddevs(df: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -101,12 +105,12 @@ def stddevs(df: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def mean_median_gap(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row: ``diff_<m>_mean_median``, the exact mean minus the exact
-    median, rounded once after subtracting."""
+    median, rounded once after subtracting.  Both come from the same ranked
+    distinct values."""
+    frame = percentile_frame(df, measures, [0.5])
     out = []
     for m in measures:
-        c = F.col(m)
-        n = F.count(c)
-        mean = F.sum(c.cast("decimal(20,2)")) / n
-        median = F.percentile(c, 0.5).cast("decimal(20,6)")
-        out.append(F.when(n > 0, round2(mean - median)).alias(f"diff_{m}_mean_median"))
-    return df.agg(*out)
+        s = F.col(m)
+        mean = s["total"] / s["n"]
+        out.append(F.when(s["n"] > 0, round2(mean - s["q"][0])).alias(f"diff_{m}_mean_median"))
+    return frame.select(*out)
