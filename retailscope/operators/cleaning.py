@@ -52,18 +52,20 @@ def drop_duplicated_keys(df: DataFrame, key: str) -> DataFrame:
     """Remove **every** row whose ``key`` value occurs more than once, keeping
     no copy.  NULL never equals another key, so rows with a NULL key stay.
 
-    Rows are grouped by key with the row itself carried as a struct; Spark
-    combines each group on the map side, so a key held by many rows sends one
-    partial result per task through the shuffle instead of all its rows.
+    The repeated keys come from a key-only count (partial counts per task
+    before the shuffle, so a key held by many rows costs one row per task),
+    and the rows are then anti-joined against them.  Only keys cross the
+    network for the count; when few keys repeat, adaptive execution
+    broadcasts them and the rows are never shuffled, otherwise it splits
+    skewed join partitions.
     """
-    columns = df.columns
-    payload = [c for c in columns if c != key]
-    grouped = df.filter(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.any_value(F.struct(*payload)).alias("_row"),
+    repeated = (
+        df.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .filter((F.col("_copies") > 1) & F.col(key).isNotNull())
+        .select(key)
     )
-    unique = grouped.filter(F.col("_copies") == 1).select(key, "_row.*")
-    return unique.select(*columns).unionByName(df.filter(F.col(key).isNull()))
+    return df.join(repeated, on=key, how="left_anti").select(*df.columns)
 
 
 def keep_first_per_key(df: DataFrame, key: str, order_by: Sequence[str | Column]) -> DataFrame:
