@@ -12,6 +12,25 @@ from retailscope.functions.parse import or_fail
 Parser = Callable[[Column], Column]
 
 
+def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but every new value is computed exactly once per row.
+
+    Catalyst substitutes a projected expression wherever it is referenced:
+    into filters pushed below the projection and into every use of an alias.
+    For cheap expressions that is harmless.  For text parsing it repeats
+    regular expressions per reference and can grow generated code past the
+    JVM's method size limit, which silently falls back to interpreted
+    evaluation.  Producing the values from a generator (``inline`` of a
+    one-element array) keeps them as real columns: filters that use them
+    stay above the generator, filters on other columns still reach the scan.
+    Replaced columns keep their position.
+    """
+    order = df.columns + [c for c in columns if c not in df.columns]
+    kept = [c for c in df.columns if c not in columns]
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select(*kept, F.inline(F.array(packed))).select(*order)
+
+
 def cast_columns(
     df: DataFrame, parsers: Mapping[str, Parser], *, strict: bool = True
 ) -> DataFrame:
@@ -19,14 +38,15 @@ def cast_columns(
 
     With ``strict`` (the default) a non-NULL value that does not parse fails
     the job when the value is computed; otherwise it becomes NULL.  Columns
-    not named in ``parsers`` stay as they are.
+    not named in ``parsers`` stay as they are.  Each value is parsed once per
+    row (see ``with_columns_once``).
     """
     typed = {}
     for name, parse in parsers.items():
         raw = F.col(name)
         value = parse(raw)
         typed[name] = or_fail(raw, value, name) if strict else value
-    return df.withColumns(typed)
+    return with_columns_once(df, typed)
 
 
 def add_product(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.functions.csv_record import field_value, is_well_formed, split_record
+from retailscope.operators.casting import with_columns_once
 from retailscope.schemas import WEB
 
 FIELD_COUNT = len(WEB.columns)
@@ -22,14 +23,12 @@ def web_records(lines: DataFrame) -> DataFrame:
 
     Returns the load-order columns, ``well_formed`` (the line is one valid
     CSV record of exactly 14 fields) and one text column per field, NULL
-    throughout when the record is malformed.
+    throughout when the record is malformed.  The line is split once per
+    row, however many fields later steps read.
     """
-    data = lines.filter(F.col("line_no") != 1)
-    fields = split_record(F.col("line"))
-    with_fields = data.select(
-        *ORDER_COLUMNS,
-        F.when(is_well_formed(F.col("line")), fields).alias("_fields"),
-    ).withColumn(
+    data = lines.filter(F.col("line_no") != 1).select(*ORDER_COLUMNS, "line")
+    fields = F.when(is_well_formed(F.col("line")), split_record(F.col("line")))
+    with_fields = with_columns_once(data, {"_fields": fields}).withColumn(
         "well_formed", F.coalesce(F.size("_fields") == FIELD_COUNT, F.lit(False))
     )
     values = [

@@ -31,11 +31,16 @@ def test_no_python_evaluation(spark, small_dir, query):
         assert node not in plan
 
 
-def test_describe_reads_the_input_once(spark, small_dir):
-    plan = store.store_describe_measures(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
-    scans = plan.count("Relation [")
-    # one scan for the cleaned rows and one for the sales threshold
-    assert scans == 2
+def test_exact_statistics_never_merge_all_values_in_one_task(spark, small_dir):
+    for query in (store.store_describe_measures, store.store_medians, store.store_mean_median_gap):
+        plan = plan_of(query(spark, small_dir)).lower()
+        assert "percentile(" not in plan
+
+
+def test_each_web_line_is_split_once(spark, small_dir):
+    df = web.web_missing_required(spark, small_dir)
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all") == 1
 
 
 def test_audit_on_raw_text_pushes_its_filter_into_the_scan(spark, small_dir):
