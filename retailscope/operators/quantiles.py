@@ -59,7 +59,8 @@ def bucket_bits(data_type: T.DataType) -> int:
 def ranked_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per measure ``m`` (index into ``columns``) and distinct
     non-NULL value: ``u`` (the unscaled value), ``c`` (its count), ``start``
-    (rank of its first copy, from 0) and ``n`` (the measure's count)."""
+    (rank of its first copy, from 0), ``n`` (the measure's count) and
+    ``mean_u`` (the measure's mean, unscaled, as a double)."""
     stacked = []
     for i, column in enumerate(columns):
         data_type = df.schema[column].dataType
@@ -83,10 +84,14 @@ def ranked_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     in_order = per_measure.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     buckets = (
         counts.groupBy("m", "b")
-        .agg(F.sum("c").alias("bucket_rows"))
+        .agg(
+            F.sum("c").alias("bucket_rows"),
+            F.sum(F.col("u").cast("decimal(38,0)") * F.col("c")).alias("bucket_total"),
+        )
         .withColumn("bucket_start", F.sum("bucket_rows").over(in_order) - F.col("bucket_rows"))
         .withColumn("n", F.sum("bucket_rows").over(per_measure))
-        .select("m", "b", "bucket_start", "n")
+        .withColumn("mean_u", (F.sum("bucket_total").over(per_measure) / F.col("n")).cast("double"))
+        .select("m", "b", "bucket_start", "n", "mean_u")
     )
     in_bucket = (
         Window.partitionBy("m", "b").orderBy("u").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -94,7 +99,7 @@ def ranked_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return (
         counts.join(buckets, ["m", "b"])
         .withColumn("start", F.col("bucket_start") + F.sum("c").over(in_bucket) - F.col("c"))
-        .select("m", "u", "c", "start", "n")
+        .select("m", "u", "c", "start", "n", "mean_u")
     )
 
 
@@ -107,9 +112,12 @@ def _value_at(m: int, rank: Column) -> Column:
 def percentile_frame(df: DataFrame, columns: Sequence[str], ps: Sequence[float]) -> DataFrame:
     """One row with a struct per column of ``columns``: ``q``, the array of
     exact percentiles ``ps`` of its non-NULL values, linearly interpolated at
-    rank ``p * (n - 1)`` (ranks from 0); ``n``, the number of values; and
-    ``total``, their exact sum.  Percentiles are exact decimals (the
-    column's scale plus six digits); NULL when the column has no values."""
+    rank ``p * (n - 1)`` (ranks from 0); ``n``, the number of values;
+    ``total``, their exact sum; ``minimum`` and ``maximum``; and ``sd``, the
+    sample standard deviation (a double, NULL below two values), summed
+    around the mean so large values do not cancel.  Percentiles are exact
+    decimals (the column's scale plus six digits); NULL when the column has
+    no values.  The input is read once for all of it."""
     ranked = ranked_values(df, columns)
     fields = []
     for i, column in enumerate(columns):
@@ -124,12 +132,19 @@ def percentile_frame(df: DataFrame, columns: Sequence[str], ps: Sequence[float])
             frac = F.max(F.when(mine, rank - lo))
             value = (x_lo + frac * (x_hi - x_lo)) / F.lit(10**scale)
             values.append(value.cast(f"decimal(38,{scale + EXTRA_SCALE})"))
-        total = F.sum(F.when(mine, F.col("u").cast("decimal(38,0)") * F.col("c"))) / F.lit(10**scale)
+        unit = F.lit(10**scale)
+        total = F.sum(F.when(mine, F.col("u").cast("decimal(38,0)") * F.col("c"))) / unit
+        squares = F.sum(F.when(mine, F.col("c") * F.pow(F.col("u") - F.col("mean_u"), 2)))
+        n = F.max(F.when(mine, F.col("n")))
+        sd = F.when(n > 1, F.sqrt(squares / (n - 1)) / unit)
         fields.append(
             F.struct(
                 F.array(*values).alias("q"),
-                F.coalesce(F.max(F.when(mine, F.col("n"))), F.lit(0).cast("bigint")).alias("n"),
+                F.coalesce(n, F.lit(0).cast("bigint")).alias("n"),
                 total.cast(f"decimal(38,{scale})").alias("total"),
+                (F.min(F.when(mine, F.col("u"))) / unit).cast(f"decimal(38,{scale})").alias("minimum"),
+                (F.max(F.when(mine, F.col("u"))) / unit).cast(f"decimal(38,{scale})").alias("maximum"),
+                sd.alias("sd"),
             ).alias(column)
         )
     return ranked.agg(*fields)

@@ -4,10 +4,9 @@ Means are exact decimal ``sum / count``; percentiles interpolate linearly at
 rank ``p * (n - 1)`` between the sorted non-NULL values; the standard
 deviation is the sample one.  Every result is rounded once to two places.
 
-Exact percentiles come from ``quantiles.percentile_frame``, which ranks
-distinct values with bounded memory per task; everything else is one
-aggregation, so the input is read twice however many statistics a report
-needs.
+Exact statistics come from ``quantiles.percentile_frame``, which ranks
+distinct values with bounded memory per task and reads its input once for
+all measures and statistics.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailscope.functions.numeric import RESULT_TYPE, dec2, mean2, round2
-from retailscope.operators.quantiles import exact_percentiles, percentile_frame
+from retailscope.operators.quantiles import percentile_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
 STATISTICS = (
@@ -53,41 +52,57 @@ def describe_measures(
     """Seven rows (``statistic`` then one column per measure): Mean, Median,
     Standard Deviation, Minimum, 25th and 75th percentile and Maximum.
 
-    Percentiles are exact by default.  With ``approximate`` they come from a
-    fixed-size sketch (``percentile_approx``) in the same aggregation as the
-    other statistics, which stay exact.
+    Exact by default: every statistic comes from one ranking of the distinct
+    values (``quantiles.percentile_frame``), so the input is read once.  With
+    ``approximate`` the percentiles come from a fixed-size sketch
+    (``percentile_approx``) in one plain aggregation, and the other
+    statistics stay exact.
     """
-    aggs = []
-    for m in measures:
-        c = F.col(m)
-        aggs += [
-            mean2(c).alias(f"{m}__mean"),
-            stddev2(c).alias(f"{m}__sd"),
-            _decimal(F.min(c)).alias(f"{m}__min"),
-            _decimal(F.max(c)).alias(f"{m}__max"),
-        ]
-        if approximate:
-            aggs.append(approx_quartiles(c, accuracy).alias(f"{m}__q"))
-    one = df.agg(*aggs)
-    if not approximate:
-        one = one.withColumn("_exact", exact_percentiles(df, measures, QUARTILES))
-
-    def quartile(m: str, i: int) -> Column:
-        if approximate:
+    if approximate:
+        aggs = []
+        for m in measures:
+            c = F.col(m)
+            aggs += [
+                mean2(c).alias(f"{m}__mean"),
+                stddev2(c).alias(f"{m}__sd"),
+                _decimal(F.min(c)).alias(f"{m}__min"),
+                _decimal(F.max(c)).alias(f"{m}__max"),
+                approx_quartiles(c, accuracy).alias(f"{m}__q"),
+            ]
+        one = df.agg(*aggs)
+
+        def stat(m: str, name: str) -> Column:
+            return F.col(f"{m}__{name}")
+
+        def quartile(m: str, i: int) -> Column:
             return dec2(F.col(f"{m}__q")[i])
-        return round2(F.col("_exact")[m]["q"][i])
+
+    else:
+        one = percentile_frame(df, measures, QUARTILES)
+
+        def stat(m: str, name: str) -> Column:
+            s = F.col(m)
+            return {
+                "mean": F.when(s["n"] > 0, round2(s["total"].cast("decimal(30,10)") / s["n"])),
+                "sd": round2(s["sd"].cast("decimal(30,12)")),
+                "min": _decimal(s["minimum"]),
+                "max": _decimal(s["maximum"]),
+            }[name]
+
+        def quartile(m: str, i: int) -> Column:
+            return round2(F.col(m)["q"][i])
 
     def row(label: str, pick) -> Column:
         return F.struct(F.lit(label).alias("statistic"), *[pick(m).alias(m) for m in measures])
 
     rows = [
-        row("Mean", lambda m: F.col(f"{m}__mean")),
+        row("Mean", lambda m: stat(m, "mean")),
         row("Median", lambda m: quartile(m, 1)),
-        row("Standard Deviation", lambda m: F.col(f"{m}__sd")),
-        row("Minimum", lambda m: F.col(f"{m}__min")),
+        row("Standard Deviation", lambda m: stat(m, "sd")),
+        row("Minimum", lambda m: stat(m, "min")),
         row("25th Percentile (Q1)", lambda m: quartile(m, 0)),
         row("75th Percentile (Q3)", lambda m: quartile(m, 2)),
-        row("Maximum", lambda m: F.col(f"{m}__max")),
+        row("Maximum", lambda m: stat(m, "max")),
     ]
     return one.select(F.inline(F.array(*rows)))
 
