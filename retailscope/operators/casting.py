@@ -38,15 +38,15 @@ def cast_columns(
 
     With ``strict`` (the default) a non-NULL value that does not parse fails
     the job when the value is computed; otherwise it becomes NULL.  Columns
-    not named in ``parsers`` stay as they are.  Each value is parsed once per
-    row (see ``with_columns_once``).
+    not named in ``parsers`` stay as they are.  Plain projections keep column
+    pruning: a query that reads two typed columns parses only those two.
     """
     typed = {}
     for name, parse in parsers.items():
         raw = F.col(name)
         value = parse(raw)
         typed[name] = or_fail(raw, value, name) if strict else value
-    return with_columns_once(df, typed)
+    return df.withColumns(typed)
 
 
 def add_product(
