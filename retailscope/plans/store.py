@@ -285,6 +285,32 @@ def ship_mode_share(clean: DataFrame) -> DataFrame:
     return reports.row_share(clean, "ship_mode")
 
 
+def measure_profile(clean: DataFrame) -> DataFrame:
+    """The one-row distinct-value profile of the four measures that serves
+    the exact describe, medians and mean–median gap."""
+    return stats.profile(clean, STORE_MEASURES)
+
+
+def medians_of_profile(profile: DataFrame) -> DataFrame:
+    return stats.medians_from_profile(profile, STORE_MEASURES)
+
+
+def mean_median_gap_of_profile(profile: DataFrame) -> DataFrame:
+    return stats.gap_from_profile(profile, STORE_MEASURES)
+
+
+def describe_of_profile(profile: DataFrame) -> DataFrame:
+    return stats.describe_from_profile(profile, STORE_MEASURES)
+
+
+# Reports that are selections from ``measure_profile``.
+PROFILE_REPORTS = {
+    "store_medians": medians_of_profile,
+    "store_mean_median_gap": mean_median_gap_of_profile,
+    "store_describe_measures": describe_of_profile,
+}
+
+
 PRODUCT = ["category", "sub_category", "product_name"]
 
 
