@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +50,10 @@ LINES_SCHEMA = T.StructType(
 )
 
 
+# Broadcast a batch's order ids to the history scan up to this many ids
+# (8 bytes each); larger batches shuffle them instead.
+BROADCAST_IDS = 2_000_000
+
 BATCH = T.StructField("batch_id", T.IntegerType(), True)
 TOTAL = T.StructField("total_sales", T.DecimalType(20, 2), True)
 # Layout of each result table, the batch id being the partition column.
@@ -103,18 +108,39 @@ def _latest_before(spark: SparkSession, output_dir: str, table: str, batch_id: i
     return earlier.filter(F.col("batch_id") == last).drop("batch_id")
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None:
+def _not_seen(orders: DataFrame, seen: DataFrame, broadcast_limit: int) -> DataFrame:
+    """The batch's orders whose id no earlier batch wrote; NULL is one id.
+
+    History only grows, so it is never shuffled.  Its id column is
+    semi-joined against the batch's own ids, which are broadcast when their
+    measured number is at most ``broadcast_limit`` and shuffled otherwise.
+    That finds the ids already written, and the batch then anti-joins that
+    small result.
+    """
+    ids = orders.select("order_id")
+    if ids.count() <= broadcast_limit:
+        ids = F.broadcast(ids)
+    history = seen.select(F.col("order_id").alias("_seen"))
+    already = history.join(ids, history["_seen"].eqNullSafe(ids["order_id"]), "left_semi")
+    return orders.join(already, orders["order_id"].eqNullSafe(already["_seen"]), "left_anti")
+
+
+def ingest_batch(
+    batch: DataFrame, batch_id: int, output_dir: str, *, broadcast_limit: int = BROADCAST_IDS
+) -> None:
     """Clean one micro-batch of web order lines and update the result tables.
 
     Re-running the same batch id with the same lines gives the same tables.
+    The cleaned batch is kept (memory, then disk) while it is checked against
+    earlier batches and written; a lost executor recomputes its part from
+    the batch's files.
     """
     spark = batch.sparkSession
-    orders = clean_lines(batch)
+    orders = clean_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
     seen = _before(spark, output_dir, "orders", batch_id)
-    if seen is not None:
-        seen_ids = seen.select(F.col("order_id").alias("_seen"))
-        orders = orders.join(seen_ids, orders["order_id"].eqNullSafe(seen_ids["_seen"]), "left_anti")
-    orders.write.mode("overwrite").parquet(_path(output_dir, "orders", batch_id))
+    fresh = orders if seen is None else _not_seen(orders, seen, broadcast_limit)
+    fresh.write.mode("overwrite").parquet(_path(output_dir, "orders", batch_id))
+    orders.unpersist()
     appended = _read(spark, output_dir, "orders", batch_id)
 
     monthly = appended.select(F.month("order_date").alias("month"), F.col("sales").alias("total_sales"))

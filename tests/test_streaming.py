@@ -158,3 +158,18 @@ def test_many_files_per_batch_give_the_same_result(spark, scratch):
         land(spark, landing, i)
     run(spark, landing, output, checkpoint, files_per_batch=10)
     check_final(spark, output)
+
+
+def test_history_check_without_broadcast_gives_the_same_result(spark, scratch):
+    landing, output, checkpoint = (os.path.join(scratch, d) for d in ("in", "out", "cp"))
+    for i in range(len(FILES)):
+        land(spark, landing, i)
+    query = (
+        landing_stream(spark, landing, 1)
+        .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, output, broadcast_limit=0))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    check_final(spark, output)
