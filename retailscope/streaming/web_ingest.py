@@ -7,27 +7,28 @@ table).  A file stream reads the folder in landing order, a few files per
 micro-batch, and every batch is cleaned exactly as the batch job cleans web
 orders.  The ingest keeps three result tables below ``output_dir``:
 
-``orders/batch_id=N``
-    the cleaned orders that batch ``N`` appended: the first record of each
-    order id not already written, by ``(landed_at, source_file, line_no)``;
-``monthly_sales/batch_id=N``
-    total sales per calendar month of all orders written up to batch ``N``;
-``customer_totals/batch_id=N``
-    total sales per customer name of all orders written up to batch ``N``;
+``orders``
+    the cleaned orders each batch appended: the first record of each order
+    id not already written, by ``(landed_at, source_file, line_no)``;
+``monthly_sales``
+    per batch, total sales per calendar month of all orders written so far;
+``customer_totals``
+    per batch, total sales per customer name of all orders written so far;
 
-plus ``commits/batch_id=N``, written last, marking batch ``N`` complete.
+and ``commits``, written last, which marks a batch complete.
 
 Exactly-once: the stream's checkpoint records which files each batch read,
 and a restarted query re-runs an unfinished batch with the same files.
-Every write of batch ``N`` replaces the folder ``batch_id=N``, and the
-dedup and running totals only read batches before ``N``, so re-running a
-batch gives the same result and never counts a file twice.  Readers only
-look at committed batches.
+Every run of a batch writes to its own ``batch_id=N/attempt=<id>`` folders
+and commits that attempt at the end; readers and later batches only see
+committed attempts, so a batch that failed half-way is ignored rather than
+deleted, and a re-run never counts a file twice.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -49,34 +50,54 @@ LINES_SCHEMA = T.StructType(
     ]
 )
 
-
 # Broadcast a batch's order ids to the history scan up to this many ids
 # (8 bytes each); larger batches shuffle them instead.
 BROADCAST_IDS = 2_000_000
 
-BATCH = T.StructField("batch_id", T.IntegerType(), True)
+PARTS = [
+    T.StructField("batch_id", T.IntegerType(), True),
+    T.StructField("attempt", T.StringType(), True),
+]
 TOTAL = T.StructField("total_sales", T.DecimalType(20, 2), True)
-# Layout of each result table, the batch id being the partition column.
+# Columns of each result table; batch id and attempt come from the folders.
 TABLES = {
-    "orders": T.StructType([*WEB.typed_schema().fields, BATCH]),
-    "monthly_sales": T.StructType([T.StructField("month", T.IntegerType(), True), TOTAL, BATCH]),
-    "customer_totals": T.StructType([T.StructField("customer_name", T.StringType(), True), TOTAL, BATCH]),
-    "commits": T.StructType([T.StructField("batch", T.LongType(), True), BATCH]),
+    "orders": list(WEB.typed_schema().fields),
+    "monthly_sales": [T.StructField("month", T.IntegerType(), True), TOTAL],
+    "customer_totals": [T.StructField("customer_name", T.StringType(), True), TOTAL],
+    "commits": [T.StructField("batch", T.LongType(), True)],
 }
 
 
-def _read(spark: SparkSession, output_dir: str, table: str, batch_id: int | None = None) -> DataFrame:
-    """Read a result table (or one batch of it) with its declared layout, so
-    an empty batch reads as an empty table."""
-    schema = TABLES[table]
+def _path(output_dir: str, table: str, batch_id: int | None = None, attempt: str | None = None) -> str:
+    path = os.path.join(output_dir, table)
     if batch_id is not None:
-        schema = T.StructType([f for f in schema.fields if f.name != "batch_id"])
-    return spark.read.schema(schema).parquet(_path(output_dir, table, batch_id))
+        path = os.path.join(path, f"batch_id={batch_id}", f"attempt={attempt}")
+    return path
+
+
+def _read(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """All rows of a result table, with ``batch_id`` and ``attempt``."""
+    schema = T.StructType(TABLES[table] + PARTS)
+    return spark.read.schema(schema).parquet(_path(output_dir, table))
+
 
+def _read_attempt(spark: SparkSession, output_dir: str, table: str, batch_id: int, attempt: str) -> DataFrame:
+    schema = T.StructType(TABLES[table])
+    return spark.read.schema(schema).parquet(_path(output_dir, table, batch_id, attempt))
 
-def _path(output_dir: str, table: str, batch_id: int | None = None) -> str:
-    base = os.path.join(output_dir, table)
-    return base if batch_id is None else os.path.join(base, f"batch_id={batch_id}")
+
+def _committed(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    """Rows of ``table`` from committed attempts, one attempt per batch.
+
+    A batch re-run after its commit but before the stream recorded it has two
+    committed attempts with the same rows; the largest attempt id is used.
+    """
+    commits = (
+        _read(spark, output_dir, "commits")
+        .groupBy("batch_id")
+        .agg(F.max("attempt").alias("attempt"))
+    )
+    return _read(spark, output_dir, table).join(commits, ["batch_id", "attempt"], "left_semi")
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 20) -> DataFrame:
@@ -92,20 +113,20 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
 
 
 def _before(spark: SparkSession, output_dir: str, table: str, batch_id: int) -> DataFrame | None:
-    """Rows of ``table`` written by batches before ``batch_id``; ``None``
+    """Committed rows of ``table`` from batches before ``batch_id``; ``None``
     for the first batch."""
     if batch_id == 0:
         return None
-    return _read(spark, output_dir, table).filter(F.col("batch_id") < batch_id)
+    return _committed(spark, output_dir, table).filter(F.col("batch_id") < batch_id)
 
 
 def _latest_before(spark: SparkSession, output_dir: str, table: str, batch_id: int) -> DataFrame | None:
-    """The snapshot of ``table`` written by the last batch before ``batch_id``."""
+    """The committed snapshot of ``table`` of the last batch before ``batch_id``."""
     earlier = _before(spark, output_dir, table, batch_id)
     if earlier is None:
         return None
     last = earlier.agg(F.max("batch_id")).scalar()
-    return earlier.filter(F.col("batch_id") == last).drop("batch_id")
+    return earlier.filter(F.col("batch_id") == last).drop("batch_id", "attempt")
 
 
 def _not_seen(orders: DataFrame, seen: DataFrame, broadcast_limit: int) -> DataFrame:
@@ -125,30 +146,36 @@ def _not_seen(orders: DataFrame, seen: DataFrame, broadcast_limit: int) -> DataF
     return orders.join(already, orders["order_id"].eqNullSafe(already["_seen"]), "left_anti")
 
 
+def _write(df: DataFrame, output_dir: str, table: str, batch_id: int, attempt: str) -> None:
+    df.write.mode("errorifexists").parquet(_path(output_dir, table, batch_id, attempt))
+
+
 def ingest_batch(
     batch: DataFrame, batch_id: int, output_dir: str, *, broadcast_limit: int = BROADCAST_IDS
 ) -> None:
     """Clean one micro-batch of web order lines and update the result tables.
 
-    Re-running the same batch id with the same lines gives the same tables.
-    The cleaned batch is kept (memory, then disk) while it is checked against
+    Each call writes a new attempt of batch ``batch_id`` and commits it last;
+    re-running a batch with the same lines commits the same rows.  The
+    cleaned batch is kept (memory, then disk) while it is checked against
     earlier batches and written; a lost executor recomputes its part from
     the batch's files.
     """
     spark = batch.sparkSession
+    attempt = uuid.uuid4().hex
     orders = clean_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
     seen = _before(spark, output_dir, "orders", batch_id)
     fresh = orders if seen is None else _not_seen(orders, seen, broadcast_limit)
-    fresh.write.mode("overwrite").parquet(_path(output_dir, "orders", batch_id))
+    _write(fresh, output_dir, "orders", batch_id, attempt)
     orders.unpersist()
-    appended = _read(spark, output_dir, "orders", batch_id)
+    appended = _read_attempt(spark, output_dir, "orders", batch_id, attempt)
 
     monthly = appended.select(F.month("order_date").alias("month"), F.col("sales").alias("total_sales"))
     previous = _latest_before(spark, output_dir, "monthly_sales", batch_id)
     if previous is not None:
         monthly = monthly.unionByName(previous)
     monthly = monthly.groupBy("month").agg(F.sum("total_sales").cast("decimal(20,2)").alias("total_sales"))
-    monthly.write.mode("overwrite").parquet(_path(output_dir, "monthly_sales", batch_id))
+    _write(monthly, output_dir, "monthly_sales", batch_id, attempt)
 
     totals = appended.filter(F.col("customer_name").isNotNull()).select(
         "customer_name", F.col("sales").alias("total_sales")
@@ -159,10 +186,10 @@ def ingest_batch(
     totals = totals.groupBy("customer_name").agg(
         F.sum("total_sales").cast("decimal(20,2)").alias("total_sales")
     )
-    totals.write.mode("overwrite").parquet(_path(output_dir, "customer_totals", batch_id))
+    _write(totals, output_dir, "customer_totals", batch_id, attempt)
 
-    marker = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch"))
-    marker.write.mode("overwrite").parquet(_path(output_dir, "commits", batch_id))
+    marker = spark.createDataFrame([(batch_id,)], T.StructType(TABLES["commits"]))
+    _write(marker, output_dir, "commits", batch_id, attempt)
 
 
 def start_web_ingest(
@@ -191,28 +218,26 @@ def start_web_ingest(
     return writer.start()
 
 
-def _last_committed(spark: SparkSession, output_dir: str):
-    return _read(spark, output_dir, "commits").agg(F.max("batch_id")).scalar()
-
-
 def read_orders(spark: SparkSession, output_dir: str) -> DataFrame:
     """All cleaned orders appended by committed batches, one row per order id."""
-    orders = _read(spark, output_dir, "orders")
-    return orders.filter(F.col("batch_id") <= _last_committed(spark, output_dir)).drop("batch_id")
+    return _committed(spark, output_dir, "orders").drop("batch_id", "attempt")
+
+
+def _latest(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
+    committed = _committed(spark, output_dir, table)
+    last = _read(spark, output_dir, "commits").agg(F.max("batch_id")).scalar()
+    return committed.filter(F.col("batch_id") == last).drop("batch_id", "attempt")
 
 
 def read_monthly_sales(spark: SparkSession, output_dir: str) -> DataFrame:
     """Monthly sales totals as of the last committed batch, highest first."""
-    snapshots = _read(spark, output_dir, "monthly_sales")
-    latest = snapshots.filter(F.col("batch_id") == _last_committed(spark, output_dir))
-    return latest.drop("batch_id").orderBy(*descending("total_sales", ["month"]))
+    return _latest(spark, output_dir, "monthly_sales").orderBy(*descending("total_sales", ["month"]))
 
 
 def read_customer_tiers(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per customer name: running total sales and spending tier as of the
     last committed batch."""
-    snapshots = _read(spark, output_dir, "customer_totals")
-    latest = snapshots.filter(F.col("batch_id") == _last_committed(spark, output_dir))
+    latest = _latest(spark, output_dir, "customer_totals")
     return latest.select(
         "customer_name", "total_sales", spending_tier(F.col("total_sales")).alias("spending_category")
     )
