@@ -12,18 +12,24 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+# Scans with at least this many splits are never spread: they are already
+# parallel, and spreading a large table would shuffle all of it.
+SPREAD_LIMIT = 64
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Make sure the CPU-heavy text parsing after a scan runs on every core.
+    """Make sure the CPU-heavy text parsing after a small scan runs on every core.
 
     A Parquet scan splits its input at row-group boundaries, so a small table
     written as one row group is read by a single task.  When the scan yields
     fewer partitions than ``min_partitions`` (default: the session's
-    parallelism), rows are dealt round-robin over that many partitions;
-    round-robin keeps every partition the same size whatever the key
-    distribution.  Large inputs already have many splits and pass through
-    unchanged, so they pay no shuffle.
+    parallelism, at most ``SPREAD_LIMIT``), rows are dealt round-robin over
+    that many partitions; round-robin keeps every partition the same size
+    whatever the key distribution.  Only inputs of a few row groups are ever
+    spread; larger inputs pass through unchanged and pay no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    target = min_partitions or min(parallelism, SPREAD_LIMIT)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
