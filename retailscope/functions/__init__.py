@@ -14,6 +14,7 @@ from retailscope.functions.parse import (
     or_fail,
 )
 from retailscope.functions.text import (
+    canonical_label,
     collapse_spaces,
     strip_to_alnum,
     title_case,
@@ -21,6 +22,7 @@ from retailscope.functions.text import (
 )
 
 __all__ = [
+    "canonical_label",
     "collapse_spaces",
     "day_first_date",
     "dec2",

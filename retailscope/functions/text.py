@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,6 +49,16 @@ def strip_to_alnum(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, "[^A-Za-z0-9 ]", " "))
 
 
+def canonical_label(c: Column, forms: Mapping[str, Sequence[str]]) -> Column:
+    """Replace a value found among ``forms[label]`` by ``label``; any other
+    value, NULL included, passes through unchanged.  Matching is exact, so
+    callers normalise case and spaces first."""
+    mapped = None
+    for label, texts in forms.items():
+        mapped = (F.when if mapped is None else mapped.when)(c.isin(*texts), F.lit(label))
+    return c if mapped is None else F.coalesce(mapped, c)
+
+
 def upper_trim(c: Column) -> Column:
     """Upper-case text without outer spaces (only U+0020 counts as a space)."""
     return F.upper(F.trim(c))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from retailscope.functions.numeric import keep, percent_of
 from retailscope.functions.parse import day_first_date, decimal_text, integer_text
-from retailscope.functions.text import upper_trim
+from retailscope.functions.text import canonical_label, upper_trim
 from retailscope.operators import audits
 from retailscope.operators import predicates as P
 from retailscope.operators.casting import add_product, cast_columns
@@ -51,8 +51,7 @@ PARSERS = {
 }
 
 # Upper-cased gender texts that stand for the two canonical labels.
-MALE_FORMS = ("M", "MALE")
-FEMALE_FORMS = ("F", "FEMALE")
+GENDER_FORMS = {"MALE": ("M", "MALE"), "FEMALE": ("F", "FEMALE")}
 
 STEPS = (
     "missing_required",
@@ -76,9 +75,7 @@ def type_mall(raw: DataFrame) -> DataFrame:
 def standardise_gender(df: DataFrame) -> DataFrame:
     """Upper-case gender without outer spaces, then map the short and long
     forms of the two values to ``MALE`` and ``FEMALE``; others stay."""
-    g = upper_trim(F.col("gender"))
-    mapped = F.when(g.isin(*MALE_FORMS), F.lit("MALE")).when(g.isin(*FEMALE_FORMS), F.lit("FEMALE"))
-    return df.withColumn("gender", F.coalesce(mapped, g))
+    return df.withColumn("gender", canonical_label(upper_trim(F.col("gender")), GENDER_FORMS))
 
 
 def _unique_invoices(typed: DataFrame) -> DataFrame:
