@@ -84,7 +84,7 @@ def _unique_invoices(typed: DataFrame) -> DataFrame:
     return drop_duplicated_keys(complete, "invoice_no")
 
 
-def _row_checks(df: DataFrame, as_of) -> DataFrame:
+def _row_level_removals(df: DataFrame, as_of) -> DataFrame:
     """Steps 3, 4 and 6 (row-level) applied to the survivors of step 2."""
     df = df.filter(keep(P.out_of_range("age", *AGE_RANGE)))
     df = df.filter(keep(P.negative_any(["price", "quantity"])))
@@ -94,7 +94,7 @@ def _row_checks(df: DataFrame, as_of) -> DataFrame:
 
 def before_price_cut(typed: DataFrame, as_of=None) -> DataFrame:
     """The cleaned rows just before the price outlier cut."""
-    return _row_checks(_unique_invoices(typed), as_of)
+    return _row_level_removals(_unique_invoices(typed), as_of)
 
 
 def clean_mall(typed: DataFrame, as_of=None) -> DataFrame:

@@ -5,17 +5,22 @@ a Parquet file of its lines with the columns ``source_file``, ``line_no``,
 ``landed_at`` and ``line`` (the same layout as the ``web_order_lines``
 table).  A file stream reads the folder in landing order, a few files per
 micro-batch, and every batch is cleaned exactly as the batch job cleans web
-orders.  The ingest keeps three result tables below ``output_dir``:
+orders.  The ingest keeps these tables below ``output_dir``:
 
 ``orders``
     the cleaned orders each batch appended: the first record of each order
     id not already written, by ``(landed_at, source_file, line_no)``;
 ``monthly_sales``
     per batch, total sales per calendar month of all orders written so far;
+``customer_deltas``
+    per batch, total sales per customer name of the orders it appended;
 ``customer_totals``
-    per batch, total sales per customer name of all orders written so far;
+    every ``SNAPSHOT_EVERY`` batches, total sales per customer name of all
+    orders written so far (the last snapshot plus the deltas since);
 
-and ``commits``, written last, which marks a batch complete.
+and ``commits``, written last, which marks a batch complete.  A batch's
+work is proportional to the batch, except for the periodic snapshot; the
+running customer totals are the last snapshot plus the deltas after it.
 
 Exactly-once: the stream's checkpoint records which files each batch read,
 and a restarted query re-runs an unfinished batch with the same files.
@@ -50,6 +55,8 @@ LINES_SCHEMA = T.StructType(
     ]
 )
 
+# Customer totals are compacted into a full snapshot every this many batches.
+SNAPSHOT_EVERY = 10
 # Broadcast a batch's order ids to the history scan up to this many ids
 # (8 bytes each); larger batches shuffle them instead.
 BROADCAST_IDS = 2_000_000
@@ -64,6 +71,7 @@ TABLES = {
     "orders": list(WEB.typed_schema().fields),
     "monthly_sales": [T.StructField("month", T.IntegerType(), True), TOTAL],
     "customer_totals": [T.StructField("customer_name", T.StringType(), True), TOTAL],
+    "customer_deltas": [T.StructField("customer_name", T.StringType(), True), TOTAL],
     "commits": [T.StructField("batch", T.LongType(), True)],
 }
 
@@ -146,12 +154,40 @@ def _not_seen(orders: DataFrame, seen: DataFrame, broadcast_limit: int) -> DataF
     return orders.join(already, orders["order_id"].eqNullSafe(already["_seen"]), "left_anti")
 
 
+def _by_customer(rows: DataFrame) -> DataFrame:
+    """Sum ``total_sales`` per customer name; NULL when all are NULL."""
+    return rows.groupBy("customer_name").agg(
+        F.sum("total_sales").cast("decimal(20,2)").alias("total_sales")
+    )
+
+
+def _customer_totals(spark: SparkSession, output_dir: str, *, before: int) -> DataFrame | None:
+    """Rows whose per-customer sums are the running totals after all
+    committed batches before ``before``: the last snapshot before it plus
+    the deltas of the batches after that snapshot.  ``None`` before the
+    first batch."""
+    if before == 0:
+        return None
+    snapshots = _committed(spark, output_dir, "customer_totals").filter(F.col("batch_id") < before)
+    last = snapshots.agg(F.max("batch_id")).scalar()
+    deltas = _committed(spark, output_dir, "customer_deltas").filter(
+        (F.col("batch_id") < before) & (F.col("batch_id") > F.coalesce(last, F.lit(-1)))
+    )
+    latest = snapshots.filter(F.col("batch_id") == last)
+    return latest.unionByName(deltas).select("customer_name", "total_sales")
+
+
 def _write(df: DataFrame, output_dir: str, table: str, batch_id: int, attempt: str) -> None:
     df.write.mode("errorifexists").parquet(_path(output_dir, table, batch_id, attempt))
 
 
 def ingest_batch(
-    batch: DataFrame, batch_id: int, output_dir: str, *, broadcast_limit: int = BROADCAST_IDS
+    batch: DataFrame,
+    batch_id: int,
+    output_dir: str,
+    *,
+    broadcast_limit: int = BROADCAST_IDS,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> None:
     """Clean one micro-batch of web order lines and update the result tables.
 
@@ -177,16 +213,18 @@ def ingest_batch(
     monthly = monthly.groupBy("month").agg(F.sum("total_sales").cast("decimal(20,2)").alias("total_sales"))
     _write(monthly, output_dir, "monthly_sales", batch_id, attempt)
 
-    totals = appended.filter(F.col("customer_name").isNotNull()).select(
-        "customer_name", F.col("sales").alias("total_sales")
-    )
-    previous = _latest_before(spark, output_dir, "customer_totals", batch_id)
-    if previous is not None:
-        totals = totals.unionByName(previous)
-    totals = totals.groupBy("customer_name").agg(
-        F.sum("total_sales").cast("decimal(20,2)").alias("total_sales")
+    delta = _by_customer(
+        appended.filter(F.col("customer_name").isNotNull()).select(
+            "customer_name", F.col("sales").alias("total_sales")
+        )
     )
-    _write(totals, output_dir, "customer_totals", batch_id, attempt)
+    _write(delta, output_dir, "customer_deltas", batch_id, attempt)
+    if batch_id % snapshot_every == 0:
+        since = _customer_totals(spark, output_dir, before=batch_id)
+        current = delta if since is None else since.unionByName(_read_attempt(
+            spark, output_dir, "customer_deltas", batch_id, attempt
+        ))
+        _write(_by_customer(current), output_dir, "customer_totals", batch_id, attempt)
 
     marker = spark.createDataFrame([(batch_id,)], T.StructType(TABLES["commits"]))
     _write(marker, output_dir, "commits", batch_id, attempt)
@@ -201,6 +239,7 @@ def start_web_ingest(
     files_per_batch: int = 20,
     available_now: bool = True,
     processing_time: str | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Start the ingest stream.  With ``available_now`` it processes every
     file present and stops; otherwise it polls every ``processing_time``.
@@ -208,7 +247,9 @@ def start_web_ingest(
     ``output_dir``."""
     writer = (
         landing_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, output_dir))
+        .writeStream.foreachBatch(
+            lambda df, batch_id: ingest_batch(df, batch_id, output_dir, snapshot_every=snapshot_every)
+        )
         .option("checkpointLocation", checkpoint_dir)
     )
     if available_now:
@@ -236,8 +277,9 @@ def read_monthly_sales(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def read_customer_tiers(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per customer name: running total sales and spending tier as of the
-    last committed batch."""
-    latest = _latest(spark, output_dir, "customer_totals")
+    last committed batch (the last snapshot plus the deltas after it)."""
+    last = _read(spark, output_dir, "commits").agg(F.max("batch_id")).collect()[0][0]
+    latest = _by_customer(_customer_totals(spark, output_dir, before=last + 1))
     return latest.select(
         "customer_name", "total_sales", spending_tier(F.col("total_sales")).alias("spending_category")
     )

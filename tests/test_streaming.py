@@ -160,6 +160,17 @@ def test_many_files_per_batch_give_the_same_result(spark, scratch):
     check_final(spark, output)
 
 
+def test_customer_snapshots_every_other_batch_give_the_same_result(spark, scratch):
+    landing, output, checkpoint = (os.path.join(scratch, d) for d in ("in", "out", "cp"))
+    for i in range(len(FILES)):
+        land(spark, landing, i)
+    query = start_web_ingest(spark, landing, output, checkpoint, files_per_batch=1, snapshot_every=2)
+    query.awaitTermination()
+    check_final(spark, output)
+    snapshots = {r[0] for r in spark.read.parquet(os.path.join(output, "customer_totals")).select("batch_id").collect()}
+    assert snapshots == {0, 2}
+
+
 def test_history_check_without_broadcast_gives_the_same_result(spark, scratch):
     landing, output, checkpoint = (os.path.join(scratch, d) for d in ("in", "out", "cp"))
     for i in range(len(FILES)):
