@@ -64,6 +64,7 @@ STEPS = (
 
 
 def raw_mall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw mall invoice lines, every business value still text."""
     return read_table(spark, data_dir, MALL.name)
 
 
@@ -145,6 +146,7 @@ def cleaning_summary(typed: DataFrame, as_of=None) -> DataFrame:
 
 
 def typed_mall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed mall invoices: no row removed, gender unchanged."""
     return type_mall(raw_mall(spark, data_dir))
 
 
@@ -165,34 +167,42 @@ def mall_iterative_price_outliers(spark: SparkSession, data_dir: str, as_of=None
 
 
 def mall_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed invoices missing an invoice number, customer, quantity, price or date."""
     return audits.find_nulls(typed_mall(spark, data_dir), MALL_REQUIRED)
 
 
 def mall_duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice numbers held by more than one typed row, with their counts (NULL is one value)."""
     return audits.find_duplicate_keys(typed_mall(spark, data_dir), "invoice_no")
 
 
 def mall_age_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed invoices whose age lies below 0 or above 100; NULL ages are not listed."""
     return audits.find_out_of_range(typed_mall(spark, data_dir), "age", *AGE_RANGE)
 
 
 def mall_negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed invoices with a negative price or quantity."""
     return audits.find_negatives(typed_mall(spark, data_dir), ["price", "quantity"])
 
 
 def mall_gender_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct raw gender texts, NULL included."""
     return audits.distinct_values(typed_mall(spark, data_dir), "gender")
 
 
 def mall_padded_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed invoices whose gender starts or ends with a space."""
     return audits.find_padded(typed_mall(spark, data_dir), "gender")
 
 
 def mall_future_invoices(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Typed invoices dated after ``as_of`` (default today)."""
     return audits.find_future_dates(typed_mall(spark, data_dir), ["invoice_date"], as_of)
 
 
 def mall_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed invoices priced above mean + 3 sample standard deviations of all prices."""
     return audits.find_upper_outliers(typed_mall(spark, data_dir), "price", OUTLIER_SIGMAS)
 
 
@@ -207,6 +217,7 @@ def validate_mall_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _revenue_by(clean: DataFrame, key: str) -> DataFrame:
+    """Invoices, units and revenue per value of ``key``."""
     return clean.groupBy(key).agg(
         F.count(F.lit(1)).alias("invoices"),
         F.sum("quantity").alias("units"),
@@ -261,6 +272,7 @@ REPORTS = {
 
 
 def _on_clean(report):
+    """Turn a report over the cleaned invoices into a query over ``data_dir``."""
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
         return report(clean_mall_invoices(spark, data_dir))
 

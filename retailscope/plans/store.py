@@ -56,6 +56,7 @@ STEPS = ("sales_outlier", "shipped_before_ordered", "repeated_order")
 
 
 def raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw store order lines, every business value still text."""
     return read_table(spark, data_dir, STORE.name)
 
 
@@ -112,6 +113,7 @@ def cleaning_summary(typed: DataFrame) -> DataFrame:
 
 
 def typed_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed store lines: no row removed, text unchanged."""
     return type_store(raw_store(spark, data_dir))
 
 
@@ -121,6 +123,7 @@ def clean_store_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in, removed and out for each removal step of the store cleaning."""
     return cleaning_summary(typed_store(spark, data_dir))
 
 
@@ -130,30 +133,37 @@ def validate_store_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines missing an order id, a date, a customer id, a postal code or a product id."""
     return audits.find_nulls(typed_store(spark, data_dir), STORE_REQUIRED)
 
 
 def store_duplicate_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed row ids held by more than one line, with their counts."""
     return audits.find_duplicate_keys(typed_store(spark, data_dir), "row_id")
 
 
 def store_duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids held by more than one line, with their counts."""
     return audits.find_duplicate_keys(typed_store(spark, data_dir), "order_id")
 
 
 def store_future_dates(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Typed lines ordered or shipped after ``as_of`` (default today)."""
     return audits.find_future_dates(typed_store(spark, data_dir), ["order_date", "ship_date"], as_of)
 
 
 def store_negative_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines with negative sales, quantity or discount; profit may be negative."""
     return audits.find_negatives(typed_store(spark, data_dir), ["sales", "quantity", "discount"])
 
 
 def store_sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines whose sales lie above mean + 3 sample standard deviations."""
     return audits.find_upper_outliers(typed_store(spark, data_dir), "sales", OUTLIER_SIGMAS)
 
 
 def store_profit_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines whose profit lies above mean + 3 sample standard deviations."""
     return audits.find_upper_outliers(typed_store(spark, data_dir), "profit", OUTLIER_SIGMAS)
 
 
@@ -163,23 +173,28 @@ def store_profit_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_averages(clean: DataFrame) -> DataFrame:
+    """Exact average sales, profit, quantity and discount per region."""
     return reports.averages_by(clean, "region", STORE_MEASURES)
 
 
 def category_averages(clean: DataFrame) -> DataFrame:
+    """Exact average sales and profit per category."""
     return reports.averages_by(clean, "category", ["sales", "profit"])
 
 
 def ship_mode_averages(clean: DataFrame) -> DataFrame:
+    """Exact average sales and profit per shipping mode."""
     return reports.averages_by(clean, "ship_mode", ["sales", "profit"])
 
 
 def yearly_performance(clean: DataFrame) -> DataFrame:
+    """Sales and profit per order year, earliest first."""
     sums = {"total_sales": "sales", "total_profit": "profit"}
     return reports.period_totals(clean, "year", "order_date", sums).orderBy(F.asc_nulls_last("year"))
 
 
 def monthly_profit(clean: DataFrame) -> DataFrame:
+    """Profit per calendar month with all years pooled."""
     sums = {"total_profit": "profit"}
     return reports.period_totals(clean, "month", "order_date", sums).orderBy(
         F.asc_nulls_last("month")
@@ -187,10 +202,12 @@ def monthly_profit(clean: DataFrame) -> DataFrame:
 
 
 def region_profit_margin(clean: DataFrame) -> DataFrame:
+    """Sales, profit and margin percent per region, best margin first."""
     return reports.margin_by(clean, "region")
 
 
 def discount_impact(clean: DataFrame) -> DataFrame:
+    """Sales and profit of orders with a discount above 0.2 against all others."""
     return reports.band_totals(
         clean,
         "discount",
@@ -203,27 +220,33 @@ def discount_impact(clean: DataFrame) -> DataFrame:
 
 
 def segment_performance(clean: DataFrame) -> DataFrame:
+    """Sales and profit per segment, most profitable first."""
     return reports.performance_by(clean, "segment", with_quantity=False)
 
 
 def country_performance(clean: DataFrame) -> DataFrame:
+    """Sales, quantity and profit per country."""
     sums = {"total_sales": "sales", "total_quantity": "quantity", "total_profit": "profit"}
     return reports.sums_by(clean, "country", sums)
 
 
 def state_performance(clean: DataFrame) -> DataFrame:
+    """Sales, quantity and profit per state, most profitable first."""
     return reports.performance_by(clean, "state")
 
 
 def city_performance(clean: DataFrame) -> DataFrame:
+    """Sales, quantity and profit per city name, most profitable first."""
     return reports.performance_by(clean, "city")
 
 
 def category_performance(clean: DataFrame) -> DataFrame:
+    """Sales, quantity and profit per category, most profitable first."""
     return reports.performance_by(clean, "category")
 
 
 def sub_category_performance(clean: DataFrame) -> DataFrame:
+    """Sales, quantity and profit per sub-category, most profitable first."""
     return reports.performance_by(clean, "sub_category")
 
 
@@ -238,50 +261,62 @@ def overall_kpis(clean: DataFrame) -> DataFrame:
 
 
 def totals(clean: DataFrame) -> DataFrame:
+    """Total sales and profit."""
     return reports.totals(clean, {"total_sales": "sales", "total_profit": "profit"})
 
 
 def medians(clean: DataFrame) -> DataFrame:
+    """Exact medians of the four measures."""
     return stats.medians(clean, STORE_MEASURES)
 
 
 def stddevs(clean: DataFrame) -> DataFrame:
+    """Sample standard deviations of the four measures."""
     return stats.stddevs(clean, STORE_MEASURES)
 
 
 def mean_median_gap(clean: DataFrame) -> DataFrame:
+    """Exact mean minus exact median of each measure."""
     return stats.mean_median_gap(clean, STORE_MEASURES)
 
 
 def describe_measures(clean: DataFrame) -> DataFrame:
+    """The seven-row description of the four measures, exact."""
     return stats.describe_measures(clean, STORE_MEASURES)
 
 
 def approx_describe_measures(clean: DataFrame) -> DataFrame:
+    """The seven-row description with sketched percentiles, for very large inputs."""
     return stats.describe_measures(clean, STORE_MEASURES, approximate=True)
 
 
 def approx_distinct_customers(clean: DataFrame) -> DataFrame:
+    """Estimated number of distinct customer names (within about 1 percent)."""
     return clean.agg(F.approx_count_distinct("customer_name", 0.01).alias("customers"))
 
 
 def sales_value_frequency(clean: DataFrame) -> DataFrame:
+    """How many orders carry each exact sales value."""
     return reports.value_frequency(clean, "sales")
 
 
 def category_share(clean: DataFrame) -> DataFrame:
+    """Orders per category and their share of all orders."""
     return reports.row_share(clean, "category")
 
 
 def segment_share(clean: DataFrame) -> DataFrame:
+    """Orders per segment and their share of all orders."""
     return reports.row_share(clean, "segment")
 
 
 def region_share(clean: DataFrame) -> DataFrame:
+    """Orders per region and their share of all orders."""
     return reports.row_share(clean, "region")
 
 
 def ship_mode_share(clean: DataFrame) -> DataFrame:
+    """Orders per shipping mode and their share of all orders."""
     return reports.row_share(clean, "ship_mode")
 
 
@@ -292,14 +327,17 @@ def measure_profile(clean: DataFrame) -> DataFrame:
 
 
 def medians_of_profile(profile: DataFrame) -> DataFrame:
+    """Medians from a measure profile."""
     return stats.medians_from_profile(profile, STORE_MEASURES)
 
 
 def mean_median_gap_of_profile(profile: DataFrame) -> DataFrame:
+    """Mean minus median from a measure profile."""
     return stats.gap_from_profile(profile, STORE_MEASURES)
 
 
 def describe_of_profile(profile: DataFrame) -> DataFrame:
+    """The seven-row description from a measure profile."""
     return stats.describe_from_profile(profile, STORE_MEASURES)
 
 
@@ -315,10 +353,12 @@ PRODUCT = ["category", "sub_category", "product_name"]
 
 
 def top_products(clean: DataFrame) -> DataFrame:
+    """The five products with the highest total profit."""
     return reports.top_k(clean, PRODUCT, "profit", "total_profit", TOP_K, highest=True)
 
 
 def bottom_products(clean: DataFrame) -> DataFrame:
+    """The five products with the lowest total profit."""
     return reports.top_k(clean, PRODUCT, "profit", "total_profit", TOP_K, highest=False)
 
 
@@ -356,6 +396,7 @@ REPORTS = {
 
 
 def _on_clean(report):
+    """Turn a report over the cleaned orders into a query over ``data_dir``."""
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
         return report(clean_store_lines(spark, data_dir))
 

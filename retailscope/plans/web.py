@@ -42,6 +42,7 @@ PARSERS = {
 
 
 def raw_web_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of the web shop's order files."""
     return read_table(spark, data_dir, WEB.name)
 
 
@@ -72,6 +73,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 
 def typed_web_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line parsed and typed: no record removed, text unchanged."""
     return type_web(parse_web_lines(raw_web_lines(spark, data_dir)))
 
 
@@ -119,10 +121,12 @@ def validation_of(lines: DataFrame) -> DataFrame:
 
 
 def web_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed records missing an order id, date, category, region, sales, profit or product."""
     return audits.find_nulls(typed_web_records(spark, data_dir), WEB_REQUIRED)
 
 
 def web_duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed order ids held by more than one record, with their counts."""
     return audits.find_duplicate_keys(typed_web_records(spark, data_dir), "order_id")
 
 
@@ -130,46 +134,57 @@ def web_duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_sales(clean: DataFrame) -> DataFrame:
+    """Total sales of the cleaned orders."""
     return reports.totals(clean, {"total_sales": "sales"})
 
 
 def total_profit(clean: DataFrame) -> DataFrame:
+    """Total profit of the cleaned orders."""
     return reports.totals(clean, {"total_profit": "profit"})
 
 
 def profit_margin(clean: DataFrame) -> DataFrame:
+    """Overall profit margin percent."""
     return reports.profit_margin(clean)
 
 
 def avg_order_value(clean: DataFrame) -> DataFrame:
+    """Exact mean sales per order."""
     return clean.agg(mean2(F.col("sales")).alias("avg_order_value"))
 
 
 def total_orders(clean: DataFrame) -> DataFrame:
+    """Number of orders with an order id."""
     return clean.agg(F.count("order_id").alias("total_orders"))
 
 
 def repeat_customers(clean: DataFrame) -> DataFrame:
+    """Customer names with more than one order, with their order counts."""
     return reports.key_counts(clean, "customer_name", "order_count")
 
 
 def high_spender_count(clean: DataFrame) -> DataFrame:
+    """Number of customer names whose sales exceed 2600."""
     return customers.high_spender_count(clean, "customer_name", "sales", HIGH_SPENDER)
 
 
 def top_region_by_sales(clean: DataFrame) -> DataFrame:
+    """The region with the highest sales."""
     return reports.top_k(clean, ["region"], "sales", "total_sales", 1)
 
 
 def top_category_by_quantity(clean: DataFrame) -> DataFrame:
+    """The category with the most units sold."""
     return reports.top_k(clean, ["category"], "quantity", "total_quantity", 1)
 
 
 def top_category_by_profit(clean: DataFrame) -> DataFrame:
+    """The category with the highest profit."""
     return reports.top_k(clean, ["category"], "profit", "total_profit", 1)
 
 
 def monthly_sales_ranked(clean: DataFrame) -> DataFrame:
+    """Sales per calendar month with all years pooled, highest first."""
     sums = {"total_sales": "sales"}
     return reports.period_totals(clean, "month", "order_date", sums).orderBy(
         *reports.descending("total_sales", ["month"])
@@ -177,14 +192,17 @@ def monthly_sales_ranked(clean: DataFrame) -> DataFrame:
 
 
 def order_spending_tiers(clean: DataFrame) -> DataFrame:
+    """Every order with its customer's spending tier."""
     return customers.assign_spending_tier(clean, "customer_name", "sales")
 
 
 def spending_tier_share(clean: DataFrame) -> DataFrame:
+    """Distinct customers per spending tier and their share."""
     return customers.tier_share(customers.customer_tiers(clean, "customer_name", "sales"))
 
 
 def approx_distinct_customers(clean: DataFrame) -> DataFrame:
+    """Estimated number of distinct customer names (within about 1 percent)."""
     return clean.agg(F.approx_count_distinct("customer_name", 0.01).alias("customers"))
 
 
@@ -208,6 +226,7 @@ REPORTS = {
 
 
 def _on_clean(report):
+    """Turn a report over the cleaned orders into a query over ``data_dir``."""
     def query(spark: SparkSession, data_dir: str) -> DataFrame:
         return report(clean_web_orders(spark, data_dir))
 
