@@ -103,9 +103,9 @@ def ranked_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _value_at(m: int, rank: Column) -> Column:
-    """The unscaled value of measure ``m`` whose ranks cover ``rank``."""
-    covers = (F.col("m") == m) & (F.col("start") <= rank) & (rank < F.col("start") + F.col("c"))
+def _covering(rank: Column) -> Column:
+    """The unscaled value whose ranks cover ``rank`` (each row's own measure)."""
+    covers = (F.col("start") <= rank) & (rank < F.col("start") + F.col("c"))
     return F.max(F.when(covers, F.col("u")))
 
 
@@ -117,37 +117,57 @@ def percentile_frame(df: DataFrame, columns: Sequence[str], ps: Sequence[float])
     sample standard deviation (a double, NULL below two values), summed
     around the mean so large values do not cancel.  Percentiles are exact
     decimals (the column's scale plus six digits); NULL when the column has
-    no values.  The input is read once for all of it."""
+    no values.  The input is read once for all of it.
+
+    The distinct values are aggregated per measure first (one small group per
+    measure), then the few measure rows are laid out side by side.
+    """
     ranked = ranked_values(df, columns)
+    u, c = F.col("u"), F.col("c")
+    aggs = []
+    for j, p in enumerate(ps):
+        rank = F.lit(Decimal(str(p))).cast("decimal(10,6)") * (F.col("n") - 1)
+        lo, hi = F.floor(rank), F.ceil(rank)
+        aggs += [
+            _covering(lo).alias(f"lo{j}"),
+            _covering(hi).alias(f"hi{j}"),
+            F.max(rank - lo).alias(f"frac{j}"),
+        ]
+    aggs += [
+        F.max("n").alias("n"),
+        F.sum(u.cast("decimal(38,0)") * c).alias("total_u"),
+        F.min(u).alias("min_u"),
+        F.max(u).alias("max_u"),
+        F.sum(c * F.pow(u - F.col("mean_u"), 2)).alias("squares"),
+    ]
+    per_measure = ranked.groupBy("m").agg(*aggs)
+
     fields = []
     for i, column in enumerate(columns):
         scale, _ = _scale_and_digits(df.schema[column].dataType)
-        mine = F.col("m") == i
-        values = []
-        for p in ps:
-            rank = F.lit(Decimal(str(p))).cast("decimal(10,6)") * (F.col("n") - 1)
-            lo, hi = F.floor(rank), F.ceil(rank)
-            x_lo = _value_at(i, F.when(mine, lo))
-            x_hi = _value_at(i, F.when(mine, hi))
-            frac = F.max(F.when(mine, rank - lo))
-            value = (x_lo + frac * (x_hi - x_lo)) / F.lit(10**scale)
-            values.append(value.cast(f"decimal(38,{scale + EXTRA_SCALE})"))
         unit = F.lit(10**scale)
-        total = F.sum(F.when(mine, F.col("u").cast("decimal(38,0)") * F.col("c"))) / unit
-        squares = F.sum(F.when(mine, F.col("c") * F.pow(F.col("u") - F.col("mean_u"), 2)))
-        n = F.max(F.when(mine, F.col("n")))
-        sd = F.when(n > 1, F.sqrt(squares / (n - 1)) / unit)
+
+        def mine(name: str) -> Column:
+            return F.max(F.when(F.col("m") == i, F.col(name)))
+
+        values = [
+            ((mine(f"lo{j}") + mine(f"frac{j}") * (mine(f"hi{j}") - mine(f"lo{j}"))) / unit).cast(
+                f"decimal(38,{scale + EXTRA_SCALE})"
+            )
+            for j in range(len(ps))
+        ]
+        n = mine("n")
         fields.append(
             F.struct(
                 F.array(*values).alias("q"),
                 F.coalesce(n, F.lit(0).cast("bigint")).alias("n"),
-                total.cast(f"decimal(38,{scale})").alias("total"),
-                (F.min(F.when(mine, F.col("u"))) / unit).cast(f"decimal(38,{scale})").alias("minimum"),
-                (F.max(F.when(mine, F.col("u"))) / unit).cast(f"decimal(38,{scale})").alias("maximum"),
-                sd.alias("sd"),
+                (mine("total_u") / unit).cast(f"decimal(38,{scale})").alias("total"),
+                (mine("min_u") / unit).cast(f"decimal(38,{scale})").alias("minimum"),
+                (mine("max_u") / unit).cast(f"decimal(38,{scale})").alias("maximum"),
+                F.when(n > 1, F.sqrt(mine("squares") / (n - 1)) / unit).alias("sd"),
             ).alias(column)
         )
-    return ranked.agg(*fields)
+    return per_measure.agg(*fields)
 
 
 def exact_percentiles(df: DataFrame, columns: Sequence[str], ps: Sequence[float]) -> Column:
