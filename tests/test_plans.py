@@ -51,3 +51,13 @@ def test_audit_on_raw_text_pushes_its_filter_into_the_scan(spark, small_dir):
 def test_reports_read_only_the_columns_they_need(spark, small_dir):
     plan = plan_of(web.web_total_sales(spark, small_dir))
     assert "ReadSchema: struct<source_file:string,line_no:bigint,landed_at:timestamp,line:string>" in plan
+
+
+def test_spread_only_touches_scans_with_few_splits(spark):
+    from retailscope.sources.tables import SPREAD_LIMIT, spread
+
+    one_split = spark.range(0, 1000, numPartitions=1)
+    spread_plan = spread(one_split)._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning" in spread_plan
+    many = spark.range(0, 1000, numPartitions=SPREAD_LIMIT)
+    assert spread(many) is many
