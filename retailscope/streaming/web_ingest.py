@@ -140,16 +140,28 @@ def _latest_before(spark: SparkSession, output_dir: str, table: str, batch_id: i
 def _not_seen(orders: DataFrame, seen: DataFrame, broadcast_limit: int) -> DataFrame:
     """The batch's orders whose id no earlier batch wrote; NULL is one id.
 
-    History only grows, so it is never shuffled.  Its id column is
-    semi-joined against the batch's own ids, which are broadcast when their
-    measured number is at most ``broadcast_limit`` and shuffled otherwise.
-    That finds the ids already written, and the batch then anti-joins that
-    small result.
+    History only grows, so it is never shuffled and is read only where it
+    can match: its id column is filtered to the batch's id range, a literal
+    filter that lets Parquet skip every earlier file whose ids lie outside
+    it.  What is left is semi-joined against the batch's own ids, which are
+    broadcast when their measured number is at most ``broadcast_limit`` and
+    shuffled otherwise.  That finds the ids already written, and the batch
+    then anti-joins that small result.
     """
+    order_id = F.col("order_id")
+    shape = orders.agg(
+        F.count(F.lit(1)).alias("ids"),
+        F.min(order_id).alias("lo"),
+        F.max(order_id).alias("hi"),
+        F.max(order_id.isNull().cast("int")).alias("has_null"),
+    ).first()
     ids = orders.select("order_id")
-    if ids.count() <= broadcast_limit:
+    if shape["ids"] <= broadcast_limit:
         ids = F.broadcast(ids)
-    history = seen.select(F.col("order_id").alias("_seen"))
+    reachable = order_id.between(shape["lo"], shape["hi"]) if shape["lo"] is not None else F.lit(False)
+    if shape["has_null"]:
+        reachable = reachable | order_id.isNull()
+    history = seen.filter(reachable).select(order_id.alias("_seen"))
     already = history.join(ids, history["_seen"].eqNullSafe(ids["order_id"]), "left_semi")
     return orders.join(already, orders["order_id"].eqNullSafe(already["_seen"]), "left_anti")
 

@@ -27,7 +27,8 @@ HEADER = (
 )
 
 # Web order files made up for the test: a re-sent order, a zero-padded id,
-# a NULL customer, two copies of one order inside a file and a late file.
+# a NULL customer, two copies of one order inside a file, an order without
+# an id sent twice and a late file.
 FILES = [
     (
         "f1.csv",
@@ -54,6 +55,7 @@ FILES = [
             "5,01/03/2021,Cup,Home,North,1,,2.00,X,cy,S,Cups,0,Consumer",
             "6,02/03/2021,Mug,Home,North,1,8.00,2.00,X,cy,S,Cups,0,Consumer",
             "6,02/03/2021,Mug,Home,North,4,9.00,2.00,X,cy,S,Cups,0,Consumer",
+            ",04/03/2021,Vase,Home,North,1,3.00,1.00,X,cy,S,Vases,0,Consumer",
         ],
     ),
     (
@@ -62,6 +64,7 @@ FILES = [
         [
             "7,28/02/2021,Fan,Home,East,1,30.00,3.00,X,bo,S,Fans,0,Corporate",
             "3,03/01/2021,Pen,Office,East,3,6.00,1.00,X,dee,S,Pens,0,",
+            ",05/03/2021,Vase,Home,East,2,4.00,1.00,X,dee,S,Vases,0,Consumer",
         ],
     ),
 ]
@@ -121,7 +124,8 @@ def test_restart_resumes_after_last_batch(spark, scratch):
     land(spark, landing, 3)
     run(spark, landing, output, checkpoint)
     orders = {r[0]: r for r in read_orders(spark, output).collect()}
-    assert sorted(orders, key=lambda k: (k is None, k)) == [1, 2, 3, 4, 5, 6, 7]
+    assert sorted(orders, key=lambda k: (k is None, k or 0)) == [1, 2, 3, 4, 5, 6, 7, None]
+    assert orders[None]["quantity"] == 1
     assert orders[2]["quantity"] == 2
     assert orders[6]["quantity"] == 1
     assert orders[3]["customer_name"] is None
