@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailscope.llm.tables import corpus_table
 from retailscope.llm.words import row_blocks, utf8, window_hashes, word_bounds, word_hashes
@@ -35,6 +36,7 @@ SPANS = pa.schema(
     [("doc", pa.int64()), ("start", pa.int32()), ("length", pa.int32())]
     + [("source", pa.int64()), ("source_start", pa.int32())]
 )
+KEPT = T.StructType().add("n_words", T.LongType()).add("n_removed", T.LongType()).add("kept", T.StringType())
 PATHS_DDL = "key long, doc long, start int, windows binary, length int, source long, source_start int"
 SPANS_DDL = "doc long, start int, length int, source long, source_start int"
 
@@ -169,7 +171,7 @@ def digest(words: list[bytes], start: int, length: int) -> bytes:
     return hashlib.blake2b(b" ".join(words[start : start + length]), digest_size=16).digest()
 
 
-@F.arrow_udf("array<binary>")
+@F.arrow_udf(T.ArrayType(T.BinaryType()))
 def digests(text: pa.Array, spans: pa.Array) -> pa.Array:
     """Digest of each span (``start``, ``length``) of a text."""
     out = []
@@ -182,7 +184,7 @@ def digests(text: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, pa.list_(pa.binary()))
 
 
-@F.arrow_udf("n_words long, n_removed long, kept string")
+@F.arrow_udf(KEPT)
 def without_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
     """The words of a text that no verified span covers."""
     rows = []
