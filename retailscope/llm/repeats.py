@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailscope.llm.tables import corpus_table
+from retailscope.llm.tables import corpus_table, settled
 from retailscope.llm.words import row_blocks, utf8, window_hashes, word_bounds, word_hashes
 
 #: Bytes of text whose windows are compared before any are sent.
@@ -218,7 +218,7 @@ def remove_repeats(docs: DataFrame, size: int = 20) -> DataFrame:
     """
     first = F.lit(-(2**63))
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), first).alias("doc"), "text")
-    spans = repeated_spans(texts, size)
+    spans = settled(repeated_spans(texts, size))
     asked = spans.select("source", "source_start", "length").distinct().groupBy("source")
     asked = asked.agg(F.collect_list(F.struct(F.col("source_start").alias("start"), "length")).alias("spans"))
     sources = texts.join(asked, texts["doc"] == asked["source"], "left").where("spans is not null")
