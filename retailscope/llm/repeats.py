@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +27,7 @@ from retailscope.llm.words import row_blocks, utf8, window_hashes, word_bounds,
 #: Bytes of text whose windows are compared before any are sent.
 BLOCK = 8 << 20
 #: Words of the inner k-mers by which windows are grouped.
-KMER = 8
+KMER = 5
 
 PATHS = pa.schema(
     [("key", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("windows", pa.binary())]
@@ -106,7 +107,7 @@ def paths_of(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
                 pa.array(doc[head]),
                 pa.array(place[head].astype(np.int32)),
                 pa.Array.from_buffers(pa.binary(), len(head), [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(packed)]),
-                pa.array(length.astype(np.int32)),
+                pa.nulls(len(head), pa.int32()),
                 pa.nulls(len(head), pa.int64()),
                 pa.nulls(len(head), pa.int32()),
             ],
@@ -126,7 +127,7 @@ def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         paths = batch.filter(batch.column("source").is_null())
         if not len(paths):
             continue
-        length = paths.column("length").to_numpy()
+        length = pc.binary_length(paths.column("windows")).to_numpy() // 4
         windows = np.frombuffer(b"".join(paths.column("windows").to_pylist()), "<u4")
         step = np.arange(len(windows)) - np.repeat(np.cumsum(length) - length, length)
         spread = [np.repeat(paths.column(c).to_numpy(), length) for c in ("key", "doc", "start")]
