@@ -39,7 +39,7 @@ def golomb_encode(values: np.ndarray) -> tuple[int, int, bytes]:
 def golomb_decode(first: int, width: int, coded: bytes, count: int) -> np.ndarray:
     """The ``count`` values that ``golomb_encode`` packed."""
     bits = np.unpackbits(np.frombuffer(coded, np.uint8))
-    ends = np.flatnonzero(bits[: 2 * count + 1] == 0)[:count]
+    ends = np.flatnonzero(bits[: 3 * count] == 0)[:count]
     upper = np.diff(ends, prepend=-1) - 1
     lower = bits[ends[-1] + 1 :][: count * width].reshape(count, width).astype(np.uint64)
     gaps = (upper.astype(np.uint64) << np.uint64(width)) + (lower << np.arange(width, dtype=np.uint64)).sum(
