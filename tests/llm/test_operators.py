@@ -1,0 +1,203 @@
+"""Each corpus operator against a brute-force version or an exact round trip,
+and on odd rows.  All texts and values are made up for these tests."""
+
+from __future__ import annotations
+
+import os
+import random
+import re
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
+import pytest
+import tokenizers
+
+from retailscope.llm import bpe, exact, leaks, private, quality, repeats, shards, simhash, tokens, toxicity, webtext
+from retailscope.llm.components import connected_components
+
+WHITE = re.compile(r"[\x20\x09-\x0D]+")
+PASSAGE = " ".join(f"w{i}" for i in range(30))
+TEXTS = [
+    (1, f"start {PASSAGE} end"),
+    (2, f"other {PASSAGE} words"),
+    (3, f"other {PASSAGE}  words\n"),
+    (4, None),
+    (5, ""),
+    (6, "  \t"),
+    (7, PASSAGE + " " + PASSAGE),
+    (8, "one"),
+    (9, "x" * 5000 + " " + "same " * 3000),
+]
+
+
+def documents(spark, rows):
+    """The rows with columns whose names operators also use."""
+    rows = [(*row, f"p{i}", i, None) for i, row in enumerate(rows)]
+    return spark.createDataFrame(rows, "doc_id long, text string, plain string, print int, key string")
+
+
+def test_tokens_equal_the_tokenizer_library(spark):
+    file = tokens.tokenizer_file()
+    ours, theirs = bpe.Bpe(spark, file), tokenizers.Tokenizer.from_file(file)
+    draw = random.Random(1)
+    texts = [t for _, t in TEXTS] + ["Don't WE'LL", "ΑΣ ΣΑΣ", "<|startoftext|>a<|endoftext|>", "aaaaaaa ababab é½²漢字😀!!"]
+    texts += ["".join(draw.choice("abTh é.,!?12\n'ßñ") for _ in range(60)) for _ in range(200)]
+    df = documents(spark, list(enumerate(texts)))
+    rows = df.select("doc_id", ours.encode("text").alias("t")).withColumn("d", ours.decode("t")).collect()
+    for row in rows:
+        ids = theirs.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
+        assert np.frombuffer(row.t, "<u4").tolist() == ids
+        assert row.d == theirs.decode(ids, skip_special_tokens=False)
+
+
+def test_repeated_passages_equal_a_plain_scan(spark):
+    seen, expected = set(), {}
+    for doc, text in TEXTS:
+        words = (text or "").split()
+        keep = [True] * len(words)
+        for i in range(len(words) - 19):
+            window = tuple(words[i : i + 20])
+            if window in seen:
+                keep[i : i + 20] = [False] * 20
+            seen.add(window)
+        expected[doc] = " ".join(w for w, k in zip(words, keep, strict=True) if k)
+    got = repeats.remove_repeats(documents(spark, TEXTS)).collect()
+    assert {r.doc_id: r.kept for r in got} == expected
+    assert all(r.n_words - r.n_removed == len(r.kept.split()) for r in got)
+
+
+def test_exact_groups(spark):
+    rows = TEXTS + [(10, "a b"), (11, "a  b"), (12, "ab"), (None, "one")]
+    groups = defaultdict(list)
+    for doc, text in rows:
+        groups[WHITE.sub("", text or "")].append((-len(text or ""), doc is not None, doc))
+    got = exact.exact_groups(documents(spark, rows)).collect()
+    assert len(got) == len(rows)
+    for members in groups.values():
+        for _, _, doc in members:
+            row = next(r for r in got if r.doc_id == doc)
+            assert (row.keep_id, row.group_size) == (min(members)[2], len(members))
+    kept = exact.keep_one_per_text(documents(spark, rows))
+    assert kept.columns == ["doc_id", "text", "plain", "print", "key"]
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in got if r.kept or r.doc_id is None}
+
+
+@pytest.mark.parametrize("top", [2**64 - 1, 2**30, 4000])
+def test_golomb_codes_round_trip(top):
+    values = np.unique(np.random.default_rng(0).integers(0, top, 1500, dtype=np.uint64))
+    assert (exact.golomb_decode(*exact.golomb_encode(values), len(values)) == values).all()
+
+
+def test_shards_are_balanced_and_numbered(spark):
+    draw = random.Random(2)
+    rows = [(i, "z" * draw.randrange(400)) for i in range(500)] + [(501, None), (None, "zz"), (3, "zz")]
+    got = shards.balanced_shards(documents(spark, rows), 8).toPandas()
+    sizes = got.groupby("shard")["size"].sum()
+    assert len(got) == len(rows) and sizes.max() - sizes.min() <= 600
+    for _, part in got.groupby("shard"):
+        assert sorted(part["slot"]) == list(range(len(part)))
+    assert (got.groupby(["size", "text_crc32"])["shard"].nunique() == 1).all()
+
+
+def test_masks_leave_out_any_two_bits():
+    masks = simhash.covering_masks(2)
+    assert all(any(not m >> a & 1 and not m >> b & 1 for m in masks) for a in range(64) for b in range(64))
+
+
+def test_near_links_connect_what_brute_force_connects(spark):
+    draw = random.Random(3)
+    values = [draw.getrandbits(64) for _ in range(60)]
+    values += [v ^ (1 << draw.randrange(64)) ^ (1 << draw.randrange(64)) for v in values[:40] for _ in range(3)] + [0, 3, 7]
+    parent = {v: v for v in values}
+
+    def root(v):
+        while parent[v] != v:
+            v = parent[v]
+        return v
+
+    for a in parent:
+        for b in parent:
+            if (a ^ b).bit_count() <= 2:
+                parent[root(a)] = root(b)
+    prints = spark.createDataFrame([(simhash.signed(v),) for v in values], "print long")
+    got = {r.node: r.root for r in connected_components(simhash.near_links(prints)).collect()}
+    group = {v: got.get(simhash.signed(v), simhash.signed(v)) for v in parent}
+    assert all((group[a] == group[b]) == (root(a) == root(b)) for a in parent for b in parent)
+
+
+def test_near_groups_on_odd_rows(spark):
+    rows = {r.doc_id: r for r in simhash.near_groups(documents(spark, TEXTS)).collect()}
+    assert rows[4].print == rows[5].print == rows[6].print == 0
+    assert rows[4].component_id == rows[6].component_id == 4
+    assert rows[2].component_id == rows[3].component_id == 2
+
+
+def test_leaks_with_other_numbers_and_names(spark):
+    item = "if the driver called Anna walks 12 km in 3 hours how far does the friend of Anna walk in 9 hours"
+    changed = item.replace("Anna", "Berta").replace("12", "40").replace("3 hours", "5 hours")
+    mixed = changed.replace("friend of Berta", "friend of Clara")
+    docs = [(1, f"before it. {item} and after"), (2, f"before {changed}"), (3, f"before {mixed}"), (4, None), (5, "nothing of it")]
+    bench = spark.createDataFrame([(7, item), (8, None), (9, "short"), (None, item)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in leaks.leaked_items(documents(spark, docs), bench).collect()}
+    assert got == {(1, 7), (2, 7)}
+    assert [r.doc_id for r in leaks.drop_leaks(documents(spark, docs), bench).orderBy("doc_id").collect()] == [3, 4, 5]
+
+
+def test_surrogates_keep_type_and_identity(spark):
+    text = "Mrs Anna Miller (anna.m@mail.example.com, 10.20.30.40) met Mr Miller. Card 4952935900253052."
+    docs = [(1, text), (2, "write to anna.m@mail.example.com"), (3, None), (4, "version 2.0 of the text"), (4, "Mr Miller")]
+    got = private.replace_personal(documents(spark, docs), "key").collect()
+    new = {(r.doc_id, r.n_replaced): r.text for r in got}
+    assert new[3, 0] is None and new[4, 0] == docs[3][1]
+    assert not any(old in new[1, 6] for old in ("Anna", "Miller", "anna.m", "10.20.30.40", "4952935900253052"))
+    surname = re.match(r"Mrs \w+na (\w+sen) \(", new[1, 6])[1]
+    assert f"met Mr {surname}." in new[1, 6] and new[4, 1] == f"Mr {surname}"
+    assert new[2, 1].split()[-1] in new[1, 6]
+
+
+def test_page_text(spark):
+    page = (
+        "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav>menu</nav><div class='cookie-notice'>x</div>"
+        "<article><h1>Head &amp; more</h1><p>One\n two<br>three<p><b>Bold &copy; </b>text</p><div id=comments><div>c</div>said</div></article>"
+        "<footer>f</footer></body></html>"
+    )
+    plain = [f"<div>all pages of this host begin with these ten words</div><p>{i} is the number of my own text</p>" for i in range(3)]
+    rows = [(1, "http://a/1", page), (2, None, None), (3, "http://a/3", "<article><p>cut of")]
+    rows += [(10 + i, f"http://b/{i}", p) for i, p in enumerate(plain)]
+    df = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string")
+    got = {r.page_id: r.text for r in webtext.main_text(df).collect()}
+    assert got[1] == "Head & more\nOne two three\nBold © text"
+    assert got[2] == "" and got[3] == "cut of"
+    assert [got[10 + i] for i in range(3)] == [f"{i} is the number of my own text" for i in range(3)]
+
+
+def test_classifiers_on_held_out_labels(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
+    for query, label, least in ((quality.document_quality, "quality", 0.95), (toxicity.document_toxicity, "toxic", 0.9)):
+        rows = query(spark, folder).where("held_out").join(labels, "doc_id").toPandas()
+        assert (rows["predicted"] == rows[label]).mean() >= least
+
+
+def test_scores_of_odd_texts():
+    model = quality.Embeddings(epochs=1).fit(["good text", "###"], np.array([1, 0]))
+    scores = quality.text_scores(pa.array([None, "", "a", "b" * 9000]), *model.margins())
+    assert ((scores >= 0) & (scores <= 1)).all()
+    assert toxicity.text_scores(["", "a b"], np.zeros(toxicity.CLASSES**3)).tolist() == [-np.inf, 0]
+
+
+def test_empty_tables(spark):
+    empty = documents(spark, [])
+    bench = spark.createDataFrame([], "item_id long, text string")
+    for result in (
+        repeats.remove_repeats(empty),
+        exact.exact_groups(empty),
+        shards.balanced_shards(empty),
+        simhash.near_groups(empty),
+        leaks.leaked_items(empty, bench),
+        private.replace_personal(empty, "key"),
+        tokens.encoded(empty),
+        webtext.main_text(spark.createDataFrame([], "page_id long, url string, html string")),
+    ):
+        assert result.count() == 0
