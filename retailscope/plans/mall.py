@@ -262,12 +262,21 @@ def repeat_customers(clean: DataFrame) -> DataFrame:
     )
 
 
+def age_band_revenue(clean: DataFrame) -> DataFrame:
+    """Invoices and revenue per ten-year age band, named by its lowest age,
+    and gender.  Unknown ages are a band of their own."""
+    return clean.groupBy((F.floor(F.col("age") / 10) * 10).cast("int").alias("age_band"), "gender").agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("total_amount").cast("decimal(20,2)").alias("revenue")
+    )
+
+
 REPORTS = {
     "mall_revenue_by_mall": revenue_by_mall,
     "mall_revenue_by_category": revenue_by_category,
     "mall_payment_method_share": payment_method_share,
     "mall_monthly_revenue": monthly_revenue,
     "mall_repeat_customers": repeat_customers,
+    "mall_age_band_revenue": age_band_revenue,
 }
 
 
@@ -286,3 +295,4 @@ mall_revenue_by_category = _on_clean(revenue_by_category)
 mall_payment_method_share = _on_clean(payment_method_share)
 mall_monthly_revenue = _on_clean(monthly_revenue)
 mall_repeat_customers = _on_clean(repeat_customers)
+mall_age_band_revenue = _on_clean(age_band_revenue)

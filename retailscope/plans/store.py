@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from retailscope.functions.numeric import keep
 from retailscope.functions.parse import decimal_text, integer_text, month_first_or_serial_date
 from retailscope.functions.text import collapse_spaces, strip_to_alnum, title_case
+from retailscope.functions.numeric import mean2
 from retailscope.operators import audits, reports, stats
 from retailscope.operators import predicates as P
 from retailscope.operators.casting import cast_columns
@@ -363,8 +364,20 @@ def bottom_products(clean: DataFrame) -> DataFrame:
 
 
 # Reports in the order the store analysis presents them.
+def ship_delay(clean: DataFrame) -> DataFrame:
+    """Days from order to shipment per ship mode and region: how many orders
+    have both dates, and their mean and exact median delay."""
+    days = F.datediff("ship_date", "order_date")
+    return clean.groupBy("ship_mode", "region").agg(
+        F.count(days).alias("orders"),
+        mean2(days).cast("decimal(20,2)").alias("average_days"),
+        F.percentile(days, 0.5).cast("decimal(20,2)").alias("median_days"),
+    )
+
+
 REPORTS = {
     "store_overall_kpis": overall_kpis,
+    "store_ship_delay": ship_delay,
     "store_totals": totals,
     "store_region_averages": region_averages,
     "store_medians": medians,
@@ -433,3 +446,4 @@ store_region_share = _on_clean(region_share)
 store_ship_mode_share = _on_clean(ship_mode_share)
 store_top_products = _on_clean(top_products)
 store_bottom_products = _on_clean(bottom_products)
+store_ship_delay = _on_clean(ship_delay)

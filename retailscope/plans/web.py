@@ -206,6 +206,15 @@ def approx_distinct_customers(clean: DataFrame) -> DataFrame:
     return clean.agg(F.approx_count_distinct("customer_name", 0.01).alias("customers"))
 
 
+def customer_first_orders(clean: DataFrame) -> DataFrame:
+    """First and last order date and number of orders per customer name."""
+    return clean.groupBy("customer_name").agg(
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
+        F.count(F.lit(1)).alias("order_count"),
+    )
+
+
 # Reports in the order the web analysis presents them.
 REPORTS = {
     "web_total_sales": total_sales,
@@ -222,6 +231,7 @@ REPORTS = {
     "web_order_spending_tiers": order_spending_tiers,
     "web_spending_tier_share": spending_tier_share,
     "web_approx_distinct_customers": approx_distinct_customers,
+    "web_customer_first_orders": customer_first_orders,
 }
 
 
@@ -249,3 +259,4 @@ web_monthly_sales_ranked = _on_clean(monthly_sales_ranked)
 web_order_spending_tiers = _on_clean(order_spending_tiers)
 web_spending_tier_share = _on_clean(spending_tier_share)
 web_approx_distinct_customers = _on_clean(approx_distinct_customers)
+web_customer_first_orders = _on_clean(customer_first_orders)

@@ -12,31 +12,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-# Scans with at least this many splits are never spread: they are already
-# parallel, and spreading a large table would shuffle all of it.
-SPREAD_LIMIT = 64
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Make sure the CPU-heavy text parsing after a small scan runs on every core.
-
-    A Parquet scan splits its input at row-group boundaries, so a small table
-    written as one row group is read by a single task.  When the scan yields
-    fewer partitions than ``min_partitions`` (default: the session's
-    parallelism, at most ``SPREAD_LIMIT``), rows are dealt round-robin over
-    that many partitions; round-robin keeps every partition the same size
-    whatever the key distribution.  Only inputs of a few row groups are ever
-    spread; larger inputs pass through unchanged and pay no shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    target = min_partitions or min(parallelism, SPREAD_LIMIT)
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table, spread over the cores if it has few splits.
-    Spark prunes columns and pushes filters into the scan, so callers select
-    only what they use."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+def read_table(spark: SparkSession, data_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """Read one Parquet table.  Spark prunes columns and pushes filters into
+    the scan, so callers select only what they use.
+
+    A scan reads each row group in one task.  ``min_partitions`` deals the
+    rows of a small table over at least so many tasks, at the cost of
+    shuffling it."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df

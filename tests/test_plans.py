@@ -53,11 +53,9 @@ def test_reports_read_only_the_columns_they_need(spark, small_dir):
     assert "ReadSchema: struct<source_file:string,line_no:bigint,landed_at:timestamp,line:string>" in plan
 
 
-def test_spread_only_touches_scans_with_few_splits(spark):
-    from retailscope.sources.tables import SPREAD_LIMIT, spread
-
-    one_split = spark.range(0, 1000, numPartitions=1)
-    spread_plan = spread(one_split)._jdf.queryExecution().executedPlan().toString()
-    assert "RoundRobinPartitioning" in spread_plan
-    many = spark.range(0, 1000, numPartitions=SPREAD_LIMIT)
-    assert spread(many) is many
+def test_small_tables_are_spread_only_on_request(spark, small_dir):
+    from retailscope.sources.tables import read_table
+
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning" not in plan(read_table(spark, small_dir, "mall_invoices"))
+    assert "RoundRobinPartitioning" in plan(read_table(spark, small_dir, "mall_invoices", min_partitions=7))

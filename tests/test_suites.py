@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from retailscope.functions.parse import decimal_text, integer_text
-from retailscope.plans import suites, web
+from retailscope.plans import mall, store, suites, web
 from retailscope.schemas import WEB
 from retailscope.sources import load_csv
 
@@ -45,3 +45,31 @@ def test_existing_output_is_refused(spark, small_dir, scratch):
     suites.run_mall_job(spark, small_dir, out)
     with pytest.raises((PySparkException, Py4JJavaError)):
         suites.run_mall_job(spark, small_dir, out)
+
+
+@pytest.mark.parametrize(
+    ("table", "column", "condition", "job"),
+    [
+        ("mall_invoices", "age", "customer_id is null", suites.mall_cleaning_job),
+        ("store_order_lines", "profit", "order_id is null or row_id = (select min(row_id) from t)", suites.store_cleaning_job),
+    ],
+)
+def test_unreadable_value_fails_the_cleaning_job(spark, small_dir, scratch, table, column, condition, job):
+    """The bad value is made up and stands in rows that cleaning may drop."""
+    raw = spark.read.parquet(os.path.join(small_dir, f"{table}.parquet"))
+    raw.createOrReplaceTempView("t")
+    bad = spark.sql(f"select * except ({column}), if({condition}, 'abc', {column}) as {column} from t").select(*raw.columns)
+    bad.write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        job(spark, scratch)
+
+
+def test_cleaning_jobs_return_the_cleaned_rows(spark, small_dir):
+    jobs = [
+        (suites.mall_cleaning_job, mall.clean_mall_invoices),
+        (suites.store_cleaning_job, store.clean_store_lines),
+        (suites.web_cleaning_job, web.clean_web_orders),
+    ]
+    for job, query in jobs:
+        rows = [collections.Counter(map(tuple, f(spark, small_dir).collect())) for f in (job, query)]
+        assert rows[0] == rows[1] and rows[0]
