@@ -23,9 +23,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Words whose tokens a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 #: Bytes of text split into words at once.
-SLICE = 4 << 20
+SLICE = 1 << 20
 NO_RANK = np.iinfo(np.int64).max
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
