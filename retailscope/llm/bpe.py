@@ -14,14 +14,17 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from retailscope.llm.words import row_blocks
+
 #: Words whose tokens a task remembers before it starts afresh.
 REMEMBERED = 200_000
 #: Bytes of text split into words at once.
@@ -107,13 +110,13 @@ class Vocabulary:
         # each character is lowered alone, so a final sigma is as any other
         return WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
-    def encode(self, texts: list[str], known: dict[str, bytes]) -> list[bytes]:
+    def encode(self, texts: list[str | None], known: dict[str, bytes]) -> list[bytes]:
         """The packed token ids of each text; ``known`` remembers words."""
         if len(known) > REMEMBERED:
             known.clear()
         if not known:
             known.update({t: np.array([i], "<u4").tobytes() for t, i in self.special.items()})
-        split = [self.split(text) for text in texts]
+        split = [self.split(text or "") for text in texts]
         new = list({w for words in split for w in words if w not in known})
         if new:
             known.update(zip(new, self.merge([w.encode() for w in new]), strict=True))
@@ -123,6 +126,19 @@ class Vocabulary:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
+@lru_cache(maxsize=1)
+def vocabulary_of(content: str) -> Vocabulary:
+    """The vocabulary of a tokenizer file's content, read once per worker."""
+    return Vocabulary(content)
+
+
+def slices(column: pa.Array) -> Iterator[list]:
+    """The values of a text or binary column, about ``SLICE`` bytes at a time."""
+    sizes = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    for start, end in row_blocks(np.concatenate(([0], sizes)), SLICE):
+        yield column[start:end].to_pylist()
+
+
 class Bpe:
     """Column functions that encode and decode with one tokenizer file.
 
@@ -136,27 +152,28 @@ class Bpe:
 
         @F.arrow_udf("binary")
         def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary, known = Vocabulary(shared.value), {}
+            vocabulary, known = vocabulary_of(shared.value), {}
             for column in columns:
-                out: list[bytes] = []
-                texts: list[str] = []
-                size = 0
-                for text in column:
-                    texts.append(text.as_py() or "")
-                    size += len(texts[-1])
-                    if size > SLICE:
-                        out += vocabulary.encode(texts, known)
-                        texts, size = [], 0
-                out += vocabulary.encode(texts, known)
-                yield pa.array(out, pa.binary())
+                for texts in slices(column):
+                    yield pa.array(vocabulary.encode(texts, known), pa.binary())
 
         @F.arrow_udf("string")
         def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = Vocabulary(shared.value)
+            vocabulary = vocabulary_of(shared.value)
+            for column in columns:
+                for packed in slices(column):
+                    yield pa.array([vocabulary.decode(ids or b"") for ids in packed], pa.string())
+
+        @F.arrow_udf("tokens binary, decoded string")
+        def round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocabulary, known = vocabulary_of(shared.value), {}
             for column in columns:
-                yield pa.array((vocabulary.decode(ids.as_py() or b"") for ids in column), pa.string())
+                for texts in slices(column):
+                    packed = vocabulary.encode(texts, known)
+                    decoded = pa.array(map(vocabulary.decode, packed), pa.string())
+                    yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), decoded], ["tokens", "decoded"])
 
-        self._encode, self._decode = encode, decode
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column | str) -> Column:
         """Token ids of each text, packed as little-endian unsigned 32-bit
@@ -167,6 +184,11 @@ class Bpe:
         """The tokens of packed ids, joined with spaces; null gives ''."""
         return self._decode(packed)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """``tokens`` as by ``encode`` and what ``decode`` makes of them, as
+        one struct: a single Python worker does both, with one vocabulary."""
+        return self._round_trip(text)
+
 
 def count_tokens(packed: Column | str) -> Column:
     """Number of tokens in packed ids."""

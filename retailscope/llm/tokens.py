@@ -22,7 +22,7 @@ def encoded(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """``doc_id``, ``tokens`` (packed ids) and ``decoded`` text of each row.
     Null texts count as empty; other columns are not read."""
     bpe = Bpe(docs.sparkSession, tokenizer or tokenizer_file())
-    return docs.select("doc_id", bpe.encode("text").alias("tokens")).withColumn("decoded", bpe.decode("tokens"))
+    return docs.select("doc_id", bpe.round_trip("text").alias("coded")).select("doc_id", "coded.*")
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,11 +44,12 @@ def test_tokens_equal_the_tokenizer_library(spark):
     texts = [t for _, t in TEXTS] + ["Don't WE'LL", "ΑΣ ΣΑΣ", "<|startoftext|>a<|endoftext|>", "aaaaaaa ababab é½²漢字😀!!"]
     texts += ["".join(draw.choice("abTh é.,!?12\n'ßñ") for _ in range(60)) for _ in range(200)]
     df = documents(spark, list(enumerate(texts)))
-    rows = df.select("doc_id", ours.encode("text").alias("t")).withColumn("d", ours.decode("t")).collect()
+    rows = df.select("doc_id", ours.encode("text").alias("t"), ours.round_trip("text").alias("both")).withColumn("d", ours.decode("t")).collect()
     for row in rows:
         ids = theirs.encode(texts[row.doc_id] or "", add_special_tokens=False).ids
         assert np.frombuffer(row.t, "<u4").tolist() == ids
         assert row.d == theirs.decode(ids, skip_special_tokens=False)
+        assert tuple(row.both) == (row.t, row.d)
 
 
 def test_repeated_passages_equal_a_plain_scan(spark):
