@@ -12,7 +12,7 @@ from retailscope.functions.parse import or_fail
 Parser = Callable[[Column], Column]
 
 
-def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def with_columns_once(df: DataFrame, columns: Mapping[str, Column], *, every_row: bool = False) -> DataFrame:
     """Like ``withColumns``, but every new value is computed exactly once per row.
 
     Catalyst substitutes a projected expression wherever it is referenced:
@@ -23,11 +23,17 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     evaluation.  Producing the values from a generator (``inline`` of a
     one-element array) keeps them as real columns: filters that use them
     stay above the generator, filters on other columns still reach the scan.
+    With ``every_row`` no filter passes the generator, so the values of all
+    rows are computed, also of rows that a later step drops.
     Replaced columns keep their position.
     """
     order = df.columns + [c for c in columns if c not in df.columns]
     kept = [c for c in df.columns if c not in columns]
-    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    values = [expr.alias(name) for name, expr in columns.items()]
+    if every_row:
+        # Catalyst moves no filter below a non-deterministic expression.
+        values.append(F.monotonically_increasing_id().alias("_row"))
+    packed = F.struct(*values)
     return df.select(*kept, F.inline(F.array(packed))).select(*order)
 
 
@@ -37,16 +43,15 @@ def cast_columns(
     """Replace each column named in ``parsers`` by its parsed value, in place.
 
     With ``strict`` (the default) a non-NULL value that does not parse fails
-    the job when the value is computed; otherwise it becomes NULL.  Columns
-    not named in ``parsers`` stay as they are.  Plain projections keep column
-    pruning: a query that reads two typed columns parses only those two.
+    the job, whichever columns and rows the job goes on to use: all parsers
+    run on every row, once.  Otherwise such a value becomes NULL, and only
+    the columns in use are parsed.  Columns not named in ``parsers`` stay as
+    they are.
     """
-    typed = {}
-    for name, parse in parsers.items():
-        raw = F.col(name)
-        value = parse(raw)
-        typed[name] = or_fail(raw, value, name) if strict else value
-    return df.withColumns(typed)
+    if not strict:
+        return df.withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
+    typed = {name: or_fail(F.col(name), parse(F.col(name)), name) for name, parse in parsers.items()}
+    return with_columns_once(df, typed, every_row=True)
 
 
 def add_product(

@@ -9,7 +9,7 @@ totals are small, and splits a skewed customer partition otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailscope.functions.numeric import percent_of
@@ -74,8 +74,10 @@ def tier_share(tiers: DataFrame, customer: str = "customer_name") -> DataFrame:
     customer: distinct non-NULL customers per tier over all of them.  The
     NULL tier, present when a customer is NULL, has 0 and 0.00."""
     counts = tiers.groupBy("spending_category").agg(F.count(customer).alias("total_customers"))
-    everyone = tiers.select(F.count(customer)).scalar()
-    return counts.withColumn("percentage", percent_of(F.col("total_customers"), everyone))
+    # one task suffices for the window: there is one row per tier
+    everyone = F.sum("total_customers").over(Window.partitionBy())
+    share = F.coalesce(percent_of(F.col("total_customers"), everyone), F.lit(0).cast("decimal(20,2)"))
+    return counts.withColumn("percentage", share)
 
 
 def high_spender_count(

@@ -33,6 +33,9 @@ from pyspark.sql import types as T
 
 # A measure never has more than 2**MAX_BUCKET_BITS buckets of distinct values.
 MAX_BUCKET_BITS = 20
+# A bucket never spans more than 2**MAX_LOW_BITS distinct values.  Types wider
+# than both limits together may have more buckets, as far as values spread.
+MAX_LOW_BITS = 20
 # Digits kept after the measure's own scale in an interpolated percentile.
 EXTRA_SCALE = 6
 
@@ -50,10 +53,10 @@ def _scale_and_digits(data_type: T.DataType) -> tuple[int, int]:
 
 def bucket_bits(data_type: T.DataType) -> int:
     """Low bits dropped to form a bucket: enough that the type's whole range
-    fits in ``2**MAX_BUCKET_BITS`` buckets."""
+    fits in ``2**MAX_BUCKET_BITS`` buckets, but at most ``MAX_LOW_BITS``."""
     _, digits = _scale_and_digits(data_type)
     range_bits = math.ceil(math.log2(2 * 10**digits))
-    return max(0, range_bits - MAX_BUCKET_BITS)
+    return min(MAX_LOW_BITS, max(0, range_bits - MAX_BUCKET_BITS))
 
 
 def ranked_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -175,3 +178,24 @@ def exact_percentiles(df: DataFrame, columns: Sequence[str], ps: Sequence[float]
     column, each holding ``q``, ``n`` and ``total``."""
     frame = percentile_frame(df, columns, ps)
     return frame.select(F.struct(*columns).alias("percentiles")).scalar()
+
+
+def fifth_scores(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Per column of ``columns`` a score from 1 to 5 for the rows of ``df``:
+    ``1 + floor(5 * b / n)``, where ``b`` of the ``n`` values are strictly
+    smaller, so equal values get equal scores.
+
+    A score only needs the smallest value that reaches it, so four values per
+    column go back to the rows, as a scalar subquery."""
+    ranked = ranked_values(df, columns)
+    reached = [F.min(F.when(F.col("start") * 5 >= F.col("n") * k, F.col("u"))) for k in range(1, 5)]
+    per_measure = ranked.groupBy("m").agg(F.array(*reached).alias("cuts"))
+    cuts = per_measure.agg(F.map_from_entries(F.collect_list(F.struct("m", "cuts")))).scalar()
+    scores = {}
+    for i, column in enumerate(columns):
+        scale, _ = _scale_and_digits(df.schema[column].dataType)
+        value = (F.col(column) * F.lit(10**scale)).cast("bigint")
+        own = F.element_at(cuts, F.lit(i))
+        passed = [F.when(value >= own[k], 1).otherwise(0) for k in range(4)]
+        scores[column] = sum(passed, F.lit(1))
+    return scores

@@ -24,7 +24,7 @@ Every function taking ``(spark, data_dir)`` reads ``mall_invoices`` from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailscope.functions.numeric import keep, percent_of
@@ -34,9 +34,11 @@ from retailscope.operators import audits
 from retailscope.operators import predicates as P
 from retailscope.operators.casting import add_product, cast_columns
 from retailscope.operators.cleaning import drop_duplicated_keys, upper_outlier_passes
+from retailscope.operators.quantiles import fifth_scores
 from retailscope.operators.steps import as_bool, step_counts, summarise_steps
 from retailscope.operators.validation import validation_counts
 from retailscope.schemas import MALL, MALL_REQUIRED
+from retailscope.session import checkpoint_base
 from retailscope.sources.tables import read_table
 
 AGE_RANGE = (0, 100)
@@ -136,7 +138,8 @@ def cleaning_summary(typed: DataFrame, as_of=None) -> DataFrame:
 
     survivors = before_price_cut(typed, as_of)
     threshold = P.upper_outlier_threshold(survivors, "price", OUTLIER_SIGMAS)
-    outliers = step_counts(survivors, {6: F.count_if(as_bool(P.above("price", threshold)))})
+    above = survivors.select(as_bool(P.above("price", threshold)).alias("above"))
+    outliers = step_counts(above, {6: F.count_if("above")})
 
     parts = input_and_missing.unionByName(repeated).unionByName(row_level).unionByName(outliers)
     return summarise_steps(parts, STEPS)
@@ -270,6 +273,43 @@ def age_band_revenue(clean: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(clean: DataFrame) -> DataFrame:
+    """Per month of first purchase and months since: how many customers of
+    that cohort bought in the month, and their share of the cohort."""
+    active = clean.select("customer_id", F.trunc("invoice_date", "month").alias("month")).distinct()
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = (
+        active.withColumn("cohort_month", first)
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    # everyone buys in month 0, so the cohort's largest count is its size
+    size = F.max("customers").over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_customers", size).withColumn(
+        "retention_percent", percent_of(F.col("customers"), F.col("cohort_customers"))
+    )
+
+
+def customer_scores(clean: DataFrame) -> DataFrame:
+    """Recency, frequency and revenue of every customer, each scored from 1
+    to 5 by the share of customers with a strictly smaller value."""
+    checkpoint_base(clean.sparkSession)
+    customers = (
+        clean.groupBy("customer_id")
+        .agg(
+            F.max("invoice_date").alias("last_invoice_date"),
+            F.count(F.lit(1)).alias("invoices"),
+            F.sum("total_amount").cast("decimal(20,2)").alias("revenue"),
+        )
+        .checkpoint()
+    )
+    values = customers.withColumn("last_day", F.unix_date("last_invoice_date"))
+    measures = {"recency_score": "last_day", "frequency_score": "invoices", "revenue_score": "revenue"}
+    scores = fifth_scores(values, list(measures.values()))
+    return values.select(*customers.columns, *[scores[m].alias(name) for name, m in measures.items()])
+
+
 REPORTS = {
     "mall_revenue_by_mall": revenue_by_mall,
     "mall_revenue_by_category": revenue_by_category,
@@ -277,6 +317,8 @@ REPORTS = {
     "mall_monthly_revenue": monthly_revenue,
     "mall_repeat_customers": repeat_customers,
     "mall_age_band_revenue": age_band_revenue,
+    "mall_customer_retention": customer_retention,
+    "mall_customer_scores": customer_scores,
 }
 
 
@@ -296,3 +338,5 @@ mall_payment_method_share = _on_clean(payment_method_share)
 mall_monthly_revenue = _on_clean(monthly_revenue)
 mall_repeat_customers = _on_clean(repeat_customers)
 mall_age_band_revenue = _on_clean(age_band_revenue)
+mall_customer_retention = _on_clean(customer_retention)
+mall_customer_scores = _on_clean(customer_scores)

@@ -136,3 +136,27 @@ validate_mall_raw_sql = "\nUNION ALL\n".join(
 FROM mall_invoices"""
     for c in _RAW
 )
+
+mall_customer_retention_sql = f"""WITH {CLEAN_MALL},
+cohorts AS (
+  SELECT customer_id, date_trunc('month', min(invoice_date))::DATE AS cohort_month
+  FROM clean GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*)::BIGINT AS cohort_customers FROM cohorts GROUP BY cohort_month),
+active AS (
+  SELECT cohort_month, datediff('month', cohort_month, invoice_date)::INTEGER AS months_since,
+         count(DISTINCT customer_id)::BIGINT AS customers
+  FROM clean JOIN cohorts USING (customer_id) GROUP BY 1, 2)
+SELECT cohort_month, months_since, customers, cohort_customers,
+       {Q.percent('customers', 'cohort_customers')} AS retention_percent
+FROM active JOIN sizes USING (cohort_month)"""
+
+mall_customer_scores_sql = f"""WITH {CLEAN_MALL},
+customers AS (
+  SELECT customer_id, max(invoice_date) AS last_invoice_date, count(*)::BIGINT AS invoices,
+         sum(total_amount)::DECIMAL(20,2) AS revenue
+  FROM clean GROUP BY customer_id)
+SELECT *,
+       (1 + 5 * (rank() OVER (ORDER BY last_invoice_date) - 1) // count(*) OVER ())::INTEGER AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY invoices) - 1) // count(*) OVER ())::INTEGER AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER ())::INTEGER AS revenue_score
+FROM customers"""

@@ -33,8 +33,10 @@ from retailscope.operators import predicates as P
 from retailscope.operators.casting import cast_columns
 from retailscope.operators.cleaning import keep_first_per_key
 from retailscope.operators.steps import as_bool, step_counts, summarise_steps
-from retailscope.operators.validation import validation_counts
+from retailscope.operators.validation import refuse_over_length, validation_counts
 from retailscope.schemas import STORE, STORE_LABELS, STORE_MEASURES, STORE_REQUIRED
+from retailscope.session import checkpoint_base
+from retailscope.sources.csv_io import load_csv
 from retailscope.sources.tables import read_table
 
 OUTLIER_SIGMAS = 3.0
@@ -61,6 +63,14 @@ def raw_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STORE.name)
 
 
+def load_store_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw store order lines from CSV files with a header row, in the
+    order of the files.  A record without exactly 21 fields or with a value
+    over its column's length fails the load."""
+    lines = load_csv(spark, path, STORE.names, multi_line=True, line_order=True)
+    return refuse_over_length(lines, STORE)
+
+
 def type_store(raw: DataFrame, *, with_load_order: bool = False) -> DataFrame:
     """The 21 business columns typed; an unreadable value fails the job.
     ``with_load_order`` also keeps ``source_file`` and ``source_line``."""
@@ -92,7 +102,8 @@ def cleaning_summary(typed: DataFrame) -> DataFrame:
     one, i.e. the surviving lines minus the number of distinct order ids
     among them (NULL counting as one id)."""
     threshold = P.upper_outlier_threshold(typed, "sales", OUTLIER_SIGMAS)
-    outlier = as_bool(P.above("sales", threshold))
+    typed = typed.withColumn("outlier", as_bool(P.above("sales", threshold)))
+    outlier = F.col("outlier")
     inverted = ~outlier & as_bool(P.shipped_before_ordered())
     alive = ~outlier & ~inverted
     order_ids = F.count_distinct(F.when(alive, F.col("order_id"))) + F.max(
@@ -168,6 +179,40 @@ def store_profit_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.find_upper_outliers(typed_store(spark, data_dir), "profit", OUTLIER_SIGMAS)
 
 
+def bought_together(typed: DataFrame) -> DataFrame:
+    """Every pair of products found in the same order, with the orders that
+    hold both or either, and the lift: how many times more often they meet
+    than if products were spread over orders at random.
+
+    Orders are first reduced to their distinct products, so a pair costs one
+    row per order that really holds it, and pairs are counted per task before
+    they are shuffled."""
+    checkpoint_base(typed.sparkSession)
+    baskets = typed.select("order_id", "product_id").dropna().distinct().checkpoint()
+    left = baskets.withColumnRenamed("product_id", "product_a")
+    right = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = (
+        left.join(right, "order_id")
+        .filter("product_a < product_b")
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("orders_with_both"))
+    )
+    orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    for side in ("a", "b"):
+        pairs = pairs.join(orders.toDF(f"product_{side}", f"orders_with_{side}"), f"product_{side}")
+    n = baskets.select(F.count_distinct("order_id")).scalar().cast("double")
+    lift = F.col("orders_with_both") * n / (F.col("orders_with_a").cast("double") * F.col("orders_with_b"))
+    return pairs.select(
+        "product_a", "product_b", "orders_with_both", "orders_with_a", "orders_with_b", lift.alias("lift")
+    )
+
+
+def store_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought in the same order, from all typed lines: cleaning would
+    keep only one line of each order."""
+    return bought_together(typed_store(spark, data_dir))
+
+
 # -- reports over the cleaned store orders --------------------------------------
 # Each report has a form taking the cleaned table, used by the report suite,
 # and a query form that cleans the lines first.

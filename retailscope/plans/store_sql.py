@@ -243,3 +243,17 @@ validate_store_raw_sql = "\nUNION ALL\n".join(
 FROM store_order_lines"""
     for c in [x.strip() for x in _COLUMNS.split(",")]
 )
+
+store_bought_together_sql = f"""WITH {TYPED_STORE},
+baskets AS (
+  SELECT DISTINCT order_id, product_id FROM typed
+  WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+products AS (SELECT product_id, count(*)::BIGINT AS orders FROM baskets GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*)::BIGINT AS orders_with_both
+  FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+  GROUP BY 1, 2)
+SELECT product_a, product_b, orders_with_both, a.orders AS orders_with_a, b.orders AS orders_with_b,
+       orders_with_both * (SELECT count(DISTINCT order_id) FROM baskets)::DOUBLE
+         / (a.orders::DOUBLE * b.orders) AS lift
+FROM pairs JOIN products a ON a.product_id = product_a JOIN products b ON b.product_id = product_b"""

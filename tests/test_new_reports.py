@@ -27,3 +27,18 @@ def test_first_orders(spark):
     df = spark.createDataFrame(rows, "customer_name string, order_date date")
     got = {tuple(r) for r in web.customer_first_orders(df).collect()}
     assert got == {("Ann", date(2020, 1, 2), date(2021, 1, 1), 3), (None, None, None, 1)}
+
+
+def test_scores_of_equal_customers_are_equal(spark):
+    """Six customers made up for the test; b / n is 0, 1/6, 1/6, 1/2, 2/3, 5/6."""
+    revenue = [1, 2, 2, 3, 4, 5]
+    rows = [(f"c{i}", date(2020, 1, 1), Decimal(r)) for i, r in enumerate(revenue)]
+    df = spark.createDataFrame(rows, "customer_id string, invoice_date date, total_amount decimal(10,2)")
+    got = sorted((r.customer_id, r.recency_score, r.frequency_score, r.revenue_score) for r in mall.customer_scores(df).collect())
+    assert [g[1:] for g in got] == [(1, 1, s) for s in (1, 1, 1, 3, 4, 5)]
+
+
+def test_pairs_ignore_repeated_lines(spark):
+    rows = [("1", "x"), ("1", "x"), ("1", "y"), ("2", "x"), ("3", "y"), ("4", "z"), (None, "x"), (None, "y"), ("2", None)]
+    df = spark.createDataFrame(rows, "order_id string, product_id string")
+    assert [tuple(r) for r in store.bought_together(df).collect()] == [("x", "y", 1, 2, 2, 1.0)]

@@ -1,5 +1,5 @@
 """Physical plans: no Python in the hot path, one read of the input for the
-seven-row description, filters and column pruning reaching the scan."""
+seven-row description, every row typed, column pruning reaching the scan."""
 
 from __future__ import annotations
 
@@ -43,9 +43,11 @@ def test_each_web_line_is_split_once(spark, small_dir):
     assert plan.count("regexp_extract_all") == 1
 
 
-def test_audit_on_raw_text_pushes_its_filter_into_the_scan(spark, small_dir):
+def test_no_filter_spares_rows_from_typing(spark, small_dir):
+    """A filter in the scan would hide unreadable values of the rows it drops."""
     plan = plan_of(mall.mall_padded_gender(spark, small_dir))
-    assert "PushedFilters: [Or(StringStartsWith(gender, ),StringEndsWith(gender, ))]" in plan
+    assert "PushedFilters: []" in plan
+    assert plan.index("Filter") < plan.index("Generate inline") < plan.index("FileScan")
 
 
 def test_reports_read_only_the_columns_they_need(spark, small_dir):
