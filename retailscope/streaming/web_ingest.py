@@ -60,6 +60,8 @@ SNAPSHOT_EVERY = 10
 # Broadcast a batch's order ids to the history scan up to this many ids
 # (8 bytes each); larger batches shuffle them instead.
 BROADCAST_IDS = 2_000_000
+# Ranges of order ids by which a batch looks up earlier orders.
+ID_RANGES = 64
 
 PARTS = [
     T.StructField("batch_id", T.IntegerType(), True),
@@ -137,30 +139,43 @@ def _latest_before(spark: SparkSession, output_dir: str, table: str, batch_id: i
     return earlier.filter(F.col("batch_id") == last).drop("batch_id", "attempt")
 
 
+def id_ranges(orders: DataFrame) -> list[tuple[int, int]]:
+    """At most ``ID_RANGES`` ranges that cover the order ids of a batch.
+
+    Most ids of a batch are new and close together; a few old orders are sent
+    again.  The span of the ids is cut into equal parts, and each part that
+    holds ids gives the range from its lowest to its highest, so an old order
+    adds a narrow range instead of stretching one over the whole history."""
+    order_id = F.col("order_id").cast("bigint")
+    lo, hi = orders.agg(F.min(order_id), F.max(order_id)).first()
+    if lo is None:
+        return []
+    part = F.floor((order_id - lo) / ((hi - lo) // ID_RANGES + 1))
+    parts = orders.filter(order_id.isNotNull()).groupBy(part).agg(F.min("order_id"), F.max("order_id"))
+    return sorted((low, high) for _, low, high in parts.collect())
+
+
 def _not_seen(orders: DataFrame, seen: DataFrame, broadcast_limit: int) -> DataFrame:
     """The batch's orders whose id no earlier batch wrote; NULL is one id.
 
     History only grows, so it is never shuffled and is read only where it
-    can match: its id column is filtered to the batch's id range, a literal
-    filter that lets Parquet skip every earlier file whose ids lie outside
-    it.  What is left is semi-joined against the batch's own ids, which are
-    broadcast when their measured number is at most ``broadcast_limit`` and
-    shuffled otherwise.  That finds the ids already written, and the batch
-    then anti-joins that small result.
+    can match: its id column is filtered to the batch's ``id_ranges``, a
+    literal filter that lets Parquet skip every earlier file whose ids lie
+    outside them.  What is left is semi-joined against the batch's own ids,
+    which are broadcast when their measured number is at most
+    ``broadcast_limit`` and shuffled otherwise.  That finds the ids already
+    written, and the batch then anti-joins that small result.
     """
     order_id = F.col("order_id")
     shape = orders.agg(
-        F.count(F.lit(1)).alias("ids"),
-        F.min(order_id).alias("lo"),
-        F.max(order_id).alias("hi"),
-        F.max(order_id.isNull().cast("int")).alias("has_null"),
+        F.count(F.lit(1)).alias("ids"), F.max(order_id.isNull().cast("int")).alias("has_null")
     ).first()
     ids = orders.select("order_id")
     if shape["ids"] <= broadcast_limit:
         ids = F.broadcast(ids)
-    reachable = order_id.between(shape["lo"], shape["hi"]) if shape["lo"] is not None else F.lit(False)
-    if shape["has_null"]:
-        reachable = reachable | order_id.isNull()
+    reachable = order_id.isNull() if shape["has_null"] else F.lit(False)
+    for lo, hi in id_ranges(orders):
+        reachable = reachable | order_id.between(lo, hi)
     history = seen.filter(reachable).select(order_id.alias("_seen"))
     already = history.join(ids, history["_seen"].eqNullSafe(ids["order_id"]), "left_semi")
     return orders.join(already, orders["order_id"].eqNullSafe(already["_seen"]), "left_anti")

@@ -19,6 +19,7 @@ from retailscope.streaming import (
     read_orders,
     start_web_ingest,
 )
+from retailscope.streaming import web_ingest
 from retailscope.streaming.web_ingest import LINES_SCHEMA
 
 HEADER = (
@@ -89,8 +90,8 @@ def land(spark, landing, index):
     os.utime(target, (stamp, stamp))
 
 
-def all_lines(spark):
-    rows = [r for name, landed, lines in FILES for r in file_rows(name, landed, lines)]
+def all_lines(spark, files=FILES):
+    rows = [r for name, landed, lines in files for r in file_rows(name, landed, lines)]
     return spark.createDataFrame(rows, LINES_SCHEMA)
 
 
@@ -98,8 +99,8 @@ def bag(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def check_final(spark, output):
-    batch = web.clean_lines(all_lines(spark))
+def check_final(spark, output, files=FILES):
+    batch = web.clean_lines(all_lines(spark, files))
     assert bag(read_orders(spark, output)) == bag(batch)
     assert [tuple(r) for r in read_monthly_sales(spark, output).collect()] == [
         tuple(r) for r in web.monthly_sales_ranked(batch).collect()
@@ -188,3 +189,33 @@ def test_history_check_without_broadcast_gives_the_same_result(spark, scratch):
     )
     query.awaitTermination()
     check_final(spark, output)
+
+
+def test_results_after_every_batch_equal_the_batch_job(spark, scratch):
+    for i in range(len(FILES)):
+        ingest_batch(all_lines(spark, FILES[i : i + 1]), i, scratch)
+        check_final(spark, scratch, FILES[: i + 1])
+
+
+def test_batch_that_fails_before_its_commit_is_ignored(spark, scratch, monkeypatch):
+    write = web_ingest._write
+
+    def fail_at_commit(df, output_dir, table, *rest):
+        if table == "commits":
+            raise RuntimeError("simulated failure before the commit")
+        write(df, output_dir, table, *rest)
+
+    ingest_batch(all_lines(spark, FILES[:1]), 0, scratch)
+    monkeypatch.setattr(web_ingest, "_write", fail_at_commit)
+    with pytest.raises(RuntimeError):
+        ingest_batch(all_lines(spark, FILES[1:]), 1, scratch)
+    check_final(spark, scratch, FILES[:1])
+    monkeypatch.undo()
+    ingest_batch(all_lines(spark, FILES[1:]), 1, scratch)
+    check_final(spark, scratch)
+
+
+def test_an_old_order_adds_only_a_narrow_range(spark):
+    ids = spark.createDataFrame([(i,) for i in [7, None, *range(90_000, 90_500)]], "order_id int")
+    assert web_ingest.id_ranges(ids) == [(7, 7), (90_000, 90_499)]
+    assert web_ingest.id_ranges(ids.filter("order_id is null")) == []
