@@ -57,20 +57,54 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def consistent(pairs: DataFrame, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` (``doc_id``, ``item_id``, ``shift``, ``places``)
-    whose slots are filled one to one.  ``places`` lists the first words of
-    the shared windows in the item; in the document they lie ``shift`` later."""
+def one_to_one(filled: Column) -> Column:
+    """Whether no value of either side stands for two of the other."""
+    return (F.size(F.array_distinct(filled["a"])) == F.size(filled)) & (F.size(F.array_distinct(filled["b"])) == F.size(filled))
+
+
+def largest_copy(parts: Column) -> Column:
+    """The most places that parts of one copy cover together.
+
+    ``parts`` have ``places`` and ``filled``, the largest first.  An edited
+    copy has parts at several shifts, and a document can hold several copies
+    with other values, or stray windows.  So each part in turn is joined by
+    all others whose slots agree with those taken before."""
+    everything = F.size(F.array_distinct(F.flatten(parts["places"])))
+
+    def join(copy: Column, part: Column) -> Column:
+        filled = F.array_union(copy["filled"], part["filled"])
+        both = F.struct(F.array_union(copy["places"], part["places"]).alias("places"), filled.alias("filled"))
+        return F.when(one_to_one(filled), both).otherwise(copy)
+
+    def better(most: Column, part: Column) -> Column:
+        copy = F.aggregate(parts, F.struct(part["places"].alias("places"), part["filled"].alias("filled")), join)
+        return F.when(most == everything, most).otherwise(F.greatest(most, F.size(copy["places"])))
+
+    return F.aggregate(parts, F.lit(0), better)
+
+
+def consistent(pairs: DataFrame, docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, ``item_id`` and ``shared``: how many windows of the item
+    the document has with slots that are filled one to one.
+
+    ``pairs`` has ``doc_id``, ``item_id``, ``shift`` and ``places``, the first
+    words of the shared windows in the item; in the document they lie
+    ``shift`` later.  Only slots within these windows count."""
     items = benchmark.select("item_id", template_words(F.col("text")).alias("item_words"))
     texts = docs.select("doc_id", "text").join(small(pairs), "doc_id").join(small(items), "item_id")
     texts = texts.withColumn("words", template_words(F.col("text")))
+    within = lambda i: F.exists("places", lambda place: (place <= i) & (i < place + size))
     slot = lambda word, i: F.when(
-        slot_kind(word, F.get("item_words", i - 1)).isNotNull(), F.struct(word.alias("a"), F.get("words", i + F.col("shift")).alias("b"))
+        slot_kind(word, F.get("item_words", i - 1)).isNotNull() & within(i),
+        F.struct(word.alias("a"), F.get("words", i + F.col("shift")).alias("b")),
     )
     filled = F.array_distinct(F.array_compact(F.transform("item_words", slot)))
-    texts = texts.withColumn("filled", F.filter(filled, lambda s: s["b"].isNotNull()))
-    alike = [F.size(F.array_distinct(F.col(f"filled.{side}"))) == F.size("filled") for side in ("a", "b")]
-    return texts.where(alike[0] & alike[1]).select(*pairs.columns).distinct()
+    # of rows that repeat an id, only those with the shared windows have all values
+    parts = texts.select("doc_id", "item_id", F.array_sort("places").alias("places"), filled.alias("filled"))
+    parts = parts.where(one_to_one(F.col("filled")) & ~F.exists("filled", lambda s: s["b"].isNull()))
+    part = F.struct((-F.size("places")).alias("order"), "places", "filled")
+    copies = parts.groupBy("doc_id", "item_id").agg(F.array_sort(F.collect_set(part)).alias("parts"))
+    return copies.select("doc_id", "item_id", largest_copy(F.col("parts")).cast("long").alias("shared"))
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, share: float = 0.8) -> DataFrame:
@@ -90,14 +124,15 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, share: fl
     copies = met.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
     copies = copies.agg(F.collect_set("item_place").alias("places"))
 
-    def covered(parts: DataFrame) -> DataFrame:
-        shared = F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long")
-        counts = parts.groupBy("doc_id", "item_id").agg(shared.alias("shared")).join(sizes, "item_id")
-        return counts.where(F.col("shared") >= share * F.col("windows")).select("doc_id", "item_id", "shared", "windows")
+    def enough(counts: DataFrame) -> DataFrame:
+        counts = counts.join(sizes, "item_id").where(F.col("shared") >= share * F.col("windows"))
+        return counts.select("doc_id", "item_id", "shared", "windows")
 
     copies = settled(copies)
-    likely = settled(copies.join(covered(copies).select("doc_id", "item_id"), ["doc_id", "item_id"]))
-    return covered(consistent(likely, docs, benchmark))
+    shared = F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("shared")
+    likely = enough(copies.groupBy("doc_id", "item_id").agg(shared)).select("doc_id", "item_id")
+    likely = settled(copies.join(likely, ["doc_id", "item_id"]))
+    return enough(consistent(likely, docs, benchmark, size))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

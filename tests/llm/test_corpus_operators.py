@@ -145,6 +145,19 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert [r.doc_id for r in leaks.drop_leaks(documents(spark, docs), bench).orderBy("doc_id").collect()] == [3, 4, 5]
 
 
+def test_leaks_in_edited_copies(spark):
+    words = [f"w{chr(97 + i)}" for i in range(26)]
+    item = " ".join([*words[:8], "5", *words[8:18], "5", *words[18:], "then", "12"])
+    inserted = item.replace("wm", "wm really")
+    renumbered = inserted.replace("5", "7")
+    mixed = inserted.replace("5", "7", 1)
+    docs = [(1, inserted), (2, renumbered), (3, mixed), (4, item.removesuffix(" then 12") + " 5 others")]
+    docs += [(5, f"{renumbered} and again {inserted}"), (6, f"{mixed} and {words[0]}")]
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = {r.doc_id: (r.shared, r.windows) for r in leaks.leaked_items(documents(spark, docs), bench).collect()}
+    assert got == {1: (22, 26), 2: (22, 26), 4: (24, 26), 5: (22, 26)}
+
+
 def test_surrogates_keep_type_and_identity(spark):
     text = "Mrs Anna Miller (anna.m@mail.example.com, 10.20.30.40) met Mr Miller. Card 4952935900253052."
     docs = [(1, text), (2, "write to anna.m@mail.example.com"), (3, None), (4, "version 2.0 of the text"), (4, "Mr Miller")]
