@@ -58,18 +58,21 @@ def digits(digest: Column, place: Column, below: int) -> Column:
     return (F.conv(pair, 16, 10).cast("int") % below).cast("int")
 
 
-def same_layout(value: Column, digest: Column, fixed: Column) -> Column:
+def same_layout(value: Column, kind: Column, digest: Column, fixed: Column) -> Column:
     """``value`` with every digit and letter from place ``fixed`` on replaced
-    by one of its kind, up to the last dot of an e-mail address."""
+    by one of its kind, up to the last dot of an e-mail address.  Letters
+    without case become small ones, and so does every character of a value
+    that has neither letters nor digits."""
     pick = lambda letters, i: F.substring(F.lit(letters), digits(digest, i, len(letters)) + 1, F.lit(1))
     hexadecimal = value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")
     low = lambda i: F.when(hexadecimal, pick("abcdef", i)).otherwise(pick("abcdefghijklmnopqrstuvwxyz", i))
-    last = F.when(value.contains("@"), F.length(F.substring_index(value, ".", -1))).otherwise(0)
+    bare = ~value.rlike(r"[\p{L}\p{N}]")
+    last = F.when(kind == "email", F.length(F.substring_index(value, ".", -1))).otherwise(0)
     swap = lambda c, i: (
         F.when((i < fixed) | (i >= F.length(value) - last), c)
-        .when(c.rlike("[0-9]"), pick("0123456789", i))
-        .when(c.rlike(r"\p{Ll}"), low(i))
+        .when(c.rlike(r"\p{N}"), pick("0123456789", i))
         .when(c.rlike(r"\p{Lu}"), F.upper(low(i)))
+        .when(bare | c.rlike(r"\p{L}"), low(i))
         .otherwise(c)
     )
     return F.array_join(F.transform(F.split(value, ""), swap), "")
@@ -87,11 +90,14 @@ def surrogate(value: Column, kind: Column, secret: str, attempt: Column) -> Colu
         .otherwise(F.when(cyrillic, "ский").otherwise("sen"))
     )
     octets = F.concat_ws(".", *[digits(digest, F.lit(i), 256).cast("string") for i in range(4)])
-    country = F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0))
+    country = F.when(kind == "phone", F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0))).otherwise(0)
+    # short formats run out of forms, so later attempts are longer
+    more = F.when(kind.isin("email", "other"), (attempt / 5).cast("int")).otherwise(0)
+    longer = F.substring(F.translate(digest, "0123456789", "ghijklmnop"), F.lit(101), more)
     return (
         F.when(kind == "name", F.initcap(F.concat(F.array_join(syllables, ""), ending)))
         .when(kind == "address", octets)
-        .otherwise(same_layout(value, digest, country))
+        .otherwise(F.concat(longer, same_layout(value, kind, digest, country)))
     )
 
 

@@ -170,6 +170,15 @@ def test_surrogates_keep_type_and_identity(spark):
     assert new[2, 1].split()[-1] in new[1, 6]
 
 
+def test_surrogates_of_secrets_without_cased_letters(spark):
+    # invented secrets
+    secrets = ["********", "密码密码密码", "p@ssword", "!?!?!?", "+12-***", *(f"{i}*****" for i in range(10))]
+    docs = [(i, f"password: {secret}") for i, secret in enumerate(secrets)]
+    new = {r.doc_id: r.text.removeprefix("password: ") for r in private.replace_personal(documents(spark, docs), "key").collect()}
+    assert len(set(new.values())) == len(secrets) and not set(new.values()) & set(secrets)
+    assert re.fullmatch("[a-z]{8}", new[0]) and re.fullmatch("[a-z]{6}", new[1])
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav>menu</nav><div class='cookie-notice'>x</div>"
