@@ -4,7 +4,9 @@ Every detected value gets an invented one of the same type and format, made
 from a keyed digest of the value: the same value always becomes the same
 surrogate (so references stay intact), and different values never share one.
 Given names keep their gender, names keep their script, addresses and numbers
-keep their layout.
+keep their layout.  Persons are found by a title, a common given name or the
+words around their name; each part of the name is then replaced wherever the
+same text has it.
 """
 
 from __future__ import annotations
@@ -15,16 +17,51 @@ from pyspark.sql import functions as F
 from retailscope.llm.tables import corpus_table, settled
 
 # Given names by gender, in Latin and Cyrillic script.
-WOMEN = "Anna Maria Sophie Emma Laura Julia Sarah Elena Lucia Carmen Claire Marie Mary Linda Susan Emily Jane Анна Мария Елена Ольга".split()
-MEN = "John James Peter Paul Thomas Michael David Hans Karl Jean Pierre Luis Carlos Jose Juan Robert William Иван Пётр Сергей Алексей".split()
+WOMEN = (
+    "Anna Maria Sophie Emma Laura Julia Sarah Elena Lucia Carmen Claire Marie Mary Linda Susan Emily Jane Patricia Jennifer "
+    "Elizabeth Barbara Jessica Karen Lisa Nancy Betty Margaret Sandra Ashley Kimberly Donna Michelle Carol Amanda Melissa "
+    "Deborah Stephanie Rebecca Sharon Cynthia Kathleen Amy Angela Helen Alice Olivia Hannah Lucy Katherine Catherine Rachel "
+    "Ana Isabel Sofia Valentina Camila Gabriela Paula Marta Rosa Teresa Beatriz Giulia Chiara Francesca Petra Ursula Monika "
+    "Sabine Ingrid Astrid Freya Camille Chloe Nathalie Isabelle Katarzyna Agnieszka Magdalena Irina Olga Natalia Svetlana "
+    "Tatiana Ekaterina Priya Ananya Aisha Lakshmi Deepa Kavita Sunita Anjali Neha Pooja Divya Fatima Amina Khadija Zainab "
+    "Layla Maryam Noor Yasmin Leila Ayse Elif Zeynep Yuki Sakura Yoko Keiko Haruka Akiko Mei Xiu Ngozi Chioma Amara Wanjiru "
+    "Анна Мария Елена Ольга Наталья Ирина Татьяна Светлана Екатерина Юлия"
+).split()
+MEN = (
+    "John James Peter Paul Thomas Michael David Hans Karl Jean Pierre Luis Carlos Jose Juan Robert William Richard Joseph "
+    "Charles Christopher Daniel Matthew Anthony Mark Donald Steven Andrew Kenneth Joshua Kevin Brian George Edward Ronald "
+    "Timothy Jason Jeffrey Ryan Jacob Gary Nicholas Eric Jonathan Stephen Larry Justin Scott Brandon Benjamin Samuel Gregory "
+    "Alexander Patrick Jack Dennis Henry Oliver Harry Tom Simon Martin Miguel Antonio Manuel Francisco Javier Diego Pedro "
+    "Pablo Fernando Rafael Joao Paulo Marco Luca Giovanni Giuseppe Klaus Jürgen Wolfgang Stefan Andreas Matthias Lars Erik "
+    "Sven Jan Piotr Tomasz Krzysztof Ivan Sergei Dmitri Vladimir Alexei Nikolai Raj Rahul Amit Sanjay Vijay Arjun Ravi "
+    "Suresh Anil Rajesh Vikram Mohammed Muhammad Mohamed Ahmed Ahmad Ali Omar Hassan Hussein Ibrahim Yusuf Khalid Abdullah "
+    "Mustafa Mehmet Emre Hiroshi Takeshi Kenji Haruto Satoshi Wei Jun Ming Kwame Kofi Chukwuemeka Emeka Tunde Juma "
+    "Иван Пётр Сергей Алексей Дмитрий Александр Андрей Михаил Владимир Николай"
+).split()
 # Forms of address by gender; a name follows them.
 MADAM = ["Mrs", "Ms", "Miss", "Frau", "Mme", "Sra"]
 SIR = ["Mr", "Herr", "Monsieur", "Sr"]
 
 _end = r"(?![\p{L}\p{N}_])"
-_name = r"\p{Lu}[\p{Ll}'’-]+"
+_name = r"\p{Lu}\p{Ll}*(?:['’-]?\p{Lu}\p{Ll}+|['’-]?\p{Ll}{2,}|\p{Ll})++"
 _given = "|".join(WOMEN + MEN)
 _title = "|".join([*MADAM, *SIR, "Dr", "Prof"])
+# What follows the first name of a person: more names and initials, also after a small word.
+_more = rf"(?: (?:de|del|della|di|da|dos|la|le|van|von|der|den|ten|bin|ibn|al|el|y)){{0,3}} (?:{_name}|\p{{Lu}}\.)"
+# Words next to which a run of names is a person.
+_before = "[Nn]ame is|[Nn]ame:|[Nn]amed|Dear|Hi|Hello|Regards,|regards,|Sincerely,|I am|I'm|[Ss]igned|[Cc]ontact|[Ww]ritten by|[Pp]osted by|[Aa]uthor:"
+_after = "said|says|told|asked|replied|wrote|writes|explained|added|lives|lived|works|worked|was born|married|died"
+# Words that begin a sentence, not a name.
+_start = (
+    "The|A|An|But|And|Or|So|If|When|While|As|In|On|At|By|For|From|With|To|Of|Then|Yesterday|Today|Later|After|Before|Since|That|This|"
+    "These|Those|He|She|It|We|They|You|I|His|Her|Our|My|Your|Their|Not|No|Yes|How|What|Why|Who|Where|Here|There|Now|Also|However|Because|Although"
+)
+#: Persons by their whole names, with titles.  Repeated parts are possessive,
+#: as Java would otherwise use its stack for each word of a long run.
+PERSONS = (
+    rf"(?<![\p{{L}}\p{{N}}_])(?=\p{{Lu}})(?:(?:(?:{_title})\.? )++{_name}(?:{_more})*+|(?:{_given})(?:{_more})++"
+    rf"|(?<=\b(?:{_before}) ){_name}(?:{_more})++|(?!(?:{_start}) )(?<!\b[Tt]he ){_name}(?:{_more}){{1,6}}+(?=,? (?:(?:{_after}|\(?aged?)\b|\(?[\p{{L}}\p{{N}}_.+%-]++@)))"
+)
 #: What counts as personal data.  All forms start where a word does.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_.+%-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -34,17 +71,30 @@ PATTERNS = {
     "key": rf"(?=[a-fA-F]{{0,31}}\d)(?:[0-9a-f]{{32,64}}|[0-9A-F]{{32,64}}){_end}|AKIA[0-9A-Z]{{16}}{_end}",
     "account": rf"[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?{_end}",
     "secret": r"(?<=[=:\"'] ?)(?<=(?i:password|passwd|token|secret|api_key|apikey) ?[=:] ?[\"']?)[^\s\"']{6,}",
-    "name": rf"(?=\p{{Lu}})(?:(?:{_given})(?= {_name})|(?<=\b(?:{_title})\.? ){_name}|(?<=\b(?:{_given}) ){_name})",
 }
-PERSONAL = r"(?<![\p{L}\p{N}_])(?:" + "|".join(PATTERNS.values()) + ")"
-#: Every form has one of these marks or follows one of these words.
-HINTS = rf"[0-9@=:]|(?=\p{{Lu}})(?:AKIA|{_title}|{_given})"
+#: Every form has one of these marks or is a name of several words.
+HINTS = r"[0-9@=:]|\p{Lu}[\p{L}'’-]*\.?(?: \p{Ll}{1,5}){0,3} \p{Lu}"
 
 LATIN = "ba de fi ko lu ma ne pi ro su ta ve wi zo mi ra".split()
 CYRILLIC = "ба де фи ко лу ма не пи ро су та ве ви зо ми ра".split()
 TRIES = 100
 
 
+def names_in(text: Column) -> Column:
+    """The single names of all persons in a text, as alternatives of a regular
+    expression, or null.  A person is later often mentioned by one of them."""
+    words = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSONS), F.lit(0)), lambda person: F.split(person, " ")))
+    names = F.filter(words, lambda word: word.rlike(rf"^{_name}$") & ~word.rlike(rf"^(?:{_title})$"))
+    return F.nullif(F.array_join(F.sort_array(F.array_distinct(names), asc=False), "|"), F.lit(""))
+
+
+def personal(names: Column) -> Column:
+    """The regular expression for personal data in a text with these names."""
+    forms = "|".join(PATTERNS.values())
+    known = F.coalesce(F.concat(F.lit("|(?:"), names, F.lit(f"){_end}")), F.lit(""))
+    return F.concat(F.lit(rf"(?<![\p{{L}}\p{{N}}_])(?:{forms}"), known, F.lit(")"))
+
+
 def kind_of(value: Column) -> Column:
     """Which type of personal data a detected value is."""
     kinds = [F.when(value.rlike(rf"^{_name}$"), "name")]
@@ -134,12 +184,15 @@ def replace_personal(docs: DataFrame, secret: str) -> DataFrame:
     are not read.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    found = texts.select("row", F.when(F.col("text").rlike(HINTS), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))).alias("found")).where(F.size("found") > 0)
-    found = settled(found.distinct().select("row", F.posexplode("found").alias("place", "value")))
+    hinted = texts.where(F.col("text").rlike(HINTS)).select("row", "text", names_in(F.col("text")).alias("names"))
+    found = hinted.select("row", "names", F.regexp_extract_all("text", personal(F.col("names")), F.lit(0)).alias("found"))
+    found = settled(found.where(F.size("found") > 0).distinct().select("row", "names", F.posexplode("found").alias("place", "value")))
     named = found.join(assign_surrogates(found, secret), "value")
-    lists = named.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
+    lists = named.groupBy("row").agg(
+        F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("new"), F.first("names").alias("names")
+    )
     joined = texts.join(lists, "row", "left")
-    between = F.split("text", PERSONAL, -1)
+    between = F.split("text", personal(F.col("names")), -1)
     pieces = F.zip_with(between, F.col("new.surrogate"), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     return joined.select(
         "doc_id",

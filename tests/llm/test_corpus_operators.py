@@ -179,6 +179,26 @@ def test_surrogates_of_secrets_without_cased_letters(spark):
     assert re.fullmatch("[a-z]{8}", new[0]) and re.fullmatch("[a-z]{6}", new[1])
 
 
+def test_surrogates_of_whole_names_and_later_mentions(spark):
+    # invented persons
+    texts = {
+        "Yesterday Priya Sharma came. Sharma's car broke.": "Yesterday {} {} came. {}'s car broke.",
+        "Ask Dr Ahmed Hassan or Prof. Dr. Uli Ott.": "Ask Dr {} {} or Prof. Dr. {} {}.",
+        "Maria Garcia Lopez and Anna de la Cruz": "{} {} {} and {} de la {}",
+        "Here Anna Miller spoke. Later Miller left New York, and Anna stayed.": "Here {} {} spoke. Later {} left New York, and {} stayed.",
+        "But Quirin Zabel said no. My name is Odalys O'Brien.": "But {} {} said no. My name is {} {}.",
+        "The United States and New York are places.": "The United States and New York are places.",
+        "Long Run " * 20000: "Long Run " * 20000,
+    }
+    got = private.replace_personal(documents(spark, list(enumerate(texts))), "key").collect()
+    for row, (text, form) in zip(sorted(got), texts.items(), strict=True):
+        pattern = re.escape(form).replace(r"\{\}", "([A-Z][a-z]+)")
+        old, new = re.fullmatch(pattern.replace("[a-z]+", "[A-Za-z']+?"), text), re.fullmatch(pattern, row.text)
+        assert new, row.text
+        pairs = set(zip(old.groups(), new.groups(), strict=True))
+        assert all(a != b for a, b in pairs) and len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav>menu</nav><div class='cookie-notice'>x</div>"
