@@ -215,6 +215,21 @@ def test_page_text(spark):
     assert [got[10 + i] for i in range(3)] == [f"{i} is the number of my own text" for i in range(3)]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<main class='no-sidebar'>",
+        "<main class=has-sidebar>",
+        "<article class='post comments-open'>",
+        "<article class='search'>",
+        "<div class='page with-sidebar'><main id=search><article>",
+    ],
+)
+def test_labels_do_not_hide_the_article(start):
+    rest = "<p>text</p><div class='sidebar left'>x</div><ol id=comment-list>y</ol><article class=comment>z</article>"
+    assert webtext.page_blocks(start + rest.replace("<article", "<article" if "<article" in start else "<div")) == ["text"]
+
+
 def test_classifiers_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
