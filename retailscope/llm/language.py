@@ -87,15 +87,17 @@ class Profiler:
                 yield start, end, *self.profiles(texts[start:end])
 
 
-def language_profiles(docs: DataFrame, sample_rows: int) -> dict[str, np.ndarray]:
-    """A unit profile for each ``lang`` of ``docs`` that has text with letters.
+def language_profiles(docs: DataFrame, sample_rows: int, languages: int = 1000) -> dict[str, np.ndarray]:
+    """A unit profile for each ``lang`` of ``docs`` that has text with letters,
+    or for the ``languages`` with most documents if there are more.
 
     Learns from about ``sample_rows`` documents a language, chosen by a hash
     of their ids; of languages with fewer, from all."""
     docs = docs.where("lang is not null and text is not null")
-    counts = docs.groupBy("lang").agg((sample_rows / F.count("*")).alias("share"))
+    counts = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages)
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    chosen = docs.select("lang", "text", place.alias("place")).join(counts, "lang").where("place < share").select("lang", "text")
+    # one short row a language, so texts stay where they are
+    chosen = docs.join(F.broadcast(counts), "lang").where(place * F.col("count") < sample_rows).select("lang", "text")
 
     def profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiler, sums = Profiler(), {}
