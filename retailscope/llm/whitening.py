@@ -14,7 +14,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,21 +23,50 @@ from retailscope.llm.tables import corpus_table
 
 #: Steps per unit in which entries are counted.
 STEPS = 256
-#: Vectors squared at once.
+#: Vectors taken at once.
 ROWS = 2048
-PLACED = T.StructType().add("deviation", T.DecimalType(38, 0)).add("whitened", T.ArrayType(T.DoubleType()))
 
 
-def whole_steps(vector: Column | str) -> Column:
-    """The entries of a vector in whole steps, rounded down; null if the
-    vector or an entry is null or not finite."""
-    finite = F.forall(vector, lambda c: F.coalesce(F.abs(c.cast("double")) < float("inf"), F.lit(False)))
-    return F.when(finite, F.transform(vector, lambda c: F.floor(c.cast("double") * STEPS)))
-
-
-def matrix(column: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+def whole_steps(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The entries of all usable vectors one after another, in whole steps
+    rounded down; the length of each vector; and the rows that they stand in.
+    A vector is unusable if it or an entry is null or not finite."""
+    lengths = pc.list_value_length(column).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    values = column.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False)  # null entries become NaN
+    bad = np.bincount(np.repeat(np.arange(len(column)), lengths)[~np.isfinite(values)], minlength=len(column)) > 0
+    rows = np.flatnonzero((lengths > 0) & ~bad)
+    values = values[np.repeat((lengths > 0) & ~bad, lengths)]
+    return np.floor(values * STEPS).astype(np.int64), lengths[rows], rows
+
+
+def vectors_of(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """Usable vectors of ``size`` entries as the rows of a matrix, with the
+    records that they come from."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            part = batch.slice(start, ROWS)
+            values, lengths, rows = whole_steps(part.column("embedding"))
+            yield values[np.repeat(lengths == size, lengths)].reshape(-1, size), part.take(pa.array(rows[lengths == size]))
+
+
+def entry_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every length of vectors and place in them, the number and the
+    (rounded) sum of the entries."""
+    found: dict[int, tuple[int, np.ndarray]] = {}
+    for batch in batches:
+        values, lengths, _ = whole_steps(batch.column("embedding"))
+        for size in np.unique(lengths).tolist():
+            x = values[np.repeat(lengths == size, lengths)].reshape(-1, size)
+            count, total = found.get(size, (0, 0.0))
+            found[size] = count + len(x), total + x.sum(0, dtype=float)
+    for size, (count, total) in found.items():
+        columns = np.full(size, size), np.arange(size), np.full(size, count), total
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["size", "at", "count", "total"])
+
+
+def listed(x: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a list column."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1]), pa.array(x.ravel()))
 
 
 def wide_enough(values: np.ndarray, terms: int) -> np.ndarray:
@@ -58,7 +88,7 @@ def square_sums(centre: list[int]):
         count, total, squares = 0, np.zeros(size, object), np.zeros((size, size), object)
         for batch in batches:
             for start in range(0, len(batch), ROWS):
-                x = matrix(batch.column("x").slice(start, ROWS)) - np.array(centre)
+                x = batch.column("x").slice(start, ROWS).flatten().to_numpy().reshape(-1, size) - np.array(centre)
                 x = np.ascontiguousarray(wide_enough(x, len(x)).T)
                 count += x.shape[1]
                 total += x.sum(1)
@@ -122,15 +152,22 @@ def covariances(count: int, totals: list[int], squares: dict[tuple[int, int], in
 
 
 def fit(vectors: DataFrame, components: int) -> Whitening | None:
-    """Fit to each distinct vector of ``x`` once; None without vectors.  Only
-    sums come to the driver, as many as there are pairs of dimensions."""
-    sizes = vectors.groupBy(F.size("x").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).first()
-    if not sizes or not sizes["size"]:
+    """Fit to each distinct vector of ``embedding`` once; None without any.
+    Only sums come to the driver, as many as there are pairs of dimensions."""
+    vectors = vectors.select("embedding")
+    sums = vectors.mapInArrow(entry_sums, "size long, at long, count long, total double")
+    sums = sums.groupBy("size", "at").agg(F.sum("count").alias("count"), (F.sum("total") / F.sum("count")).alias("mean"))
+    most = sums.where("at = 0").orderBy(F.desc("count"), F.desc("size")).first()
+    if most is None:
         return None
-    size = sizes["size"]
-    vectors = vectors.where(F.size("x") == size)
-    middle = vectors.select(*(F.round(F.avg(F.col("x")[i])).cast("long") for i in range(size))).first()
-    summed = vectors.distinct().mapInArrow(square_sums(list(middle)), "i int, j int, value decimal(38,0)")
+    size = most["size"]
+    middle = [round(r["mean"]) for r in sums.where(F.col("size") == size).orderBy("at").collect()]
+
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x, _ in vectors_of(batches, size):
+            yield pa.RecordBatch.from_arrays([listed(x)], names=["x"])
+
+    summed = vectors.mapInArrow(steps, "x array<long>").distinct().mapInArrow(square_sums(middle), "i int, j int, value decimal(38,0)")
     found = {(r["i"], r["j"]): int(r["value"]) for r in summed.groupBy("i", "j").agg(F.sum("value").alias("value")).collect()}
     count, moved = found[-2, 0], [found[-1, i] for i in range(size)]
     covariance = covariances(count, moved, found)
@@ -158,24 +195,21 @@ def whitened(vectors: DataFrame, components: int = 4) -> DataFrame:
     ``explained`` and ``identity_error``, how far the covariance of the
     components is from the identity at most.
     """
-    steps = vectors.select("vec_id", whole_steps("embedding").alias("x")).where("x is not null")
-    model = fit(steps.select("x"), components)
-    columns = "vec_id, component int, n long, deviation decimal(38,0), whitened double, explained double, identity_error double"
-    if model is None:
-        empty = steps.select("vec_id", *(F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in columns.split(", ")[1:]))
-        return empty.where(F.lit(False))
-    shared = steps.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf(PLACED)
-    def place(x: pa.Array) -> pa.Array:
-        deviation, values = shared.value.place(matrix(x))
-        offsets = np.arange(len(x) + 1, dtype=np.int32) * values.shape[1]
-        whitened = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.ravel()))
-        return pa.StructArray.from_arrays([pa.array(deviation, pa.decimal128(38, 0)), whitened], names=PLACED.names)
-
-    placed = steps.where(F.size("x") == len(model.totals)).select("vec_id", place("x").alias("p"))
-    explained = F.array(*(F.lit(float(e)) for e in model.explained))
-    return placed.select("vec_id", "p.deviation", F.posexplode("p.whitened").alias("at", "whitened")).select(
+    key = vectors.schema["vec_id"].dataType
+    placed = T.StructType().add("vec_id", key).add("deviation", T.DecimalType(38, 0)).add("whitened", T.ArrayType(T.DoubleType()))
+    vectors = vectors.select("vec_id", "embedding")
+    model = fit(vectors, components) or Whitening(0, [], np.zeros((0, 0)), np.zeros(0), np.zeros(0), 0.0)
+    shared = vectors.sparkSession.sparkContext.broadcast(model)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for x, rows in vectors_of(batches, len(shared.value.totals)) if shared.value.count else ():
+            deviation, values = shared.value.place(x)
+            columns = [rows.column("vec_id"), pa.array(deviation, pa.decimal128(38, 0)), listed(values)]
+            yield pa.RecordBatch.from_arrays(columns, names=placed.names)
+
+    explained = F.array(*(F.lit(float(e)) for e in model.explained)).cast("array<double>")
+    found = vectors.mapInArrow(place, placed)
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id",
         (F.col("at") + 1).alias("component"),
         F.lit(model.count).cast("long").alias("n"),
