@@ -14,7 +14,7 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,33 @@ SLICE = 1 << 20
 NO_RANK = np.iinfo(np.int64).max
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Letters and digits that came with Unicode 17.  Tokenizers follow Unicode 16,
+#: where these are neither.
+NEWER = [
+    (0x558, 0x558), (0x58B, 0x58C), (0x88F, 0x88F), (0xC5C, 0xC5C), (0xCDC, 0xCDC), (0x208F, 0x208F),
+    (0x209D, 0x209F), (0xA7CE, 0xA7CF), (0xA7D2, 0xA7D2), (0xA7D4, 0xA7D4), (0xA7DD, 0xA7DD), (0xA7E2, 0xA7E2),
+    (0xA7F1, 0xA7F1), (0xAB6C, 0xAB6D), (0x107BB, 0x107BF), (0x10940, 0x10959), (0x10EC5, 0x10EC7), (0x10ED9, 0x10EEE),
+    (0x11B0A, 0x11B0A), (0x11DB0, 0x11DDB), (0x11DE0, 0x11DE9), (0x11DF1, 0x11DF1), (0x1246F, 0x1246F), (0x12475, 0x1247F),
+    (0x12550, 0x12686), (0x16EA0, 0x16EB8), (0x16EBB, 0x16ED3), (0x16FF2, 0x16FF6), (0x187F8, 0x187FF), (0x18CD6, 0x18CDA),
+    (0x18D09, 0x18D20), (0x18D80, 0x18DF2), (0x18E00, 0x19191), (0x191A0, 0x191D2), (0x1B123, 0x1B128), (0x1B168, 0x1B168),
+    (0x1D6A6, 0x1D6A6), (0x1DF1F, 0x1DF24), (0x1DF2B, 0x1DF81), (0x1DF90, 0x1DF96), (0x1DFCD, 0x1DFFF), (0x1E6C0, 0x1E6DE),
+    (0x1E6E0, 0x1E6E2), (0x1E6E4, 0x1E6E5), (0x1E6E7, 0x1E6ED), (0x1E6F0, 0x1E6F4), (0x1E6FE, 0x1E6FF), (0x2B73A, 0x2B73F),
+    (0x2B81E, 0x2B81E), (0x2CEA2, 0x2CEAD), (0x323B0, 0x33479), (0x3D000, 0x3FC3F),
+]
+#: Lower case of the capitals that came with Unicode 16 and 17, which Python's
+#: own tables may lack: singly, and for two alphabets by a constant distance.
+LOWER = {
+    **{0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B},
+    **{capital: capital + 32 for capital in range(0x10D50, 0x10D66)},
+    **{capital: capital + 27 for capital in range(0x16EA0, 0x16EB9)},
+}
+#: A text without characters from U+0558 on has none of these.
+LATER = re.compile("[\u0558-\U0010ffff]")
+LATER_WORDS = regex.compile(
+    r"(?V1)'s|'t|'re|'ve|'m|'ll|'d|[\p{L}--[new]]+|[\p{N}--[new]]|[^\s[\p{L}\p{N}--[new]]]+".replace(
+        "new", "".join(f"{chr(low)}-{chr(high)}" for low, high in NEWER)
+    )
+)
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
 
 
@@ -61,6 +88,13 @@ class Vocabulary:
         by_id = {i: t for t, i in ids.items()} | {i: t for t, i in self.special.items()}
         self.tokens = [by_id.get(i, "") for i in range(max(by_id) + 1)]
 
+    @classmethod
+    def restored(cls, state: dict) -> Vocabulary:
+        """A vocabulary from the attributes of another, without parsing."""
+        vocabulary = cls.__new__(cls)
+        vars(vocabulary).update(state)
+        return vocabulary
+
     @cached_property
     def special_pattern(self) -> re.Pattern:
         return re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
@@ -108,7 +142,8 @@ class Vocabulary:
         if text.isascii():
             return ASCII_WORDS.findall(text.lower())
         # each character is lowered alone, so a final sigma is as any other
-        return WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return LATER_WORDS.findall(text.translate(LOWER)) if LATER.search(text) else WORDS.findall(text)
 
     def encode(self, texts: list[str | None], known: dict[str, bytes]) -> list[bytes]:
         """The packed token ids of each text; ``known`` remembers words."""
@@ -126,12 +161,6 @@ class Vocabulary:
         return " ".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
-@lru_cache(maxsize=1)
-def vocabulary_of(content: str) -> Vocabulary:
-    """The vocabulary of a tokenizer file's content, read once per worker."""
-    return Vocabulary(content)
-
-
 def slices(column: pa.Array) -> Iterator[list]:
     """The values of a text or binary column, about ``SLICE`` bytes at a time."""
     sizes = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
@@ -142,31 +171,32 @@ def slices(column: pa.Array) -> Iterator[list]:
 class Bpe:
     """Column functions that encode and decode with one tokenizer file.
 
-    The file is read once where the job is planned and sent to the tasks; its
-    size is that of a vocabulary, whatever the size of the data.
+    The file is read once where the job is planned.  Its tables are sent to
+    the tasks as plain values, which each worker unpacks once; their size is
+    that of a vocabulary, whatever the size of the data.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
         with open(tokenizer_file, encoding="utf-8") as file:
-            shared = spark.sparkContext.broadcast(file.read())
+            shared = spark.sparkContext.broadcast(vars(Vocabulary(file.read())))
 
         @F.arrow_udf("binary")
         def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary, known = vocabulary_of(shared.value), {}
+            vocabulary, known = Vocabulary.restored(shared.value), {}
             for column in columns:
                 for texts in slices(column):
                     yield pa.array(vocabulary.encode(texts, known), pa.binary())
 
         @F.arrow_udf("string")
         def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary = vocabulary_of(shared.value)
+            vocabulary = Vocabulary.restored(shared.value)
             for column in columns:
                 for packed in slices(column):
                     yield pa.array([vocabulary.decode(ids or b"") for ids in packed], pa.string())
 
         @F.arrow_udf("tokens binary, decoded string")
         def round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocabulary, known = vocabulary_of(shared.value), {}
+            vocabulary, known = Vocabulary.restored(shared.value), {}
             for column in columns:
                 for texts in slices(column):
                     packed = vocabulary.encode(texts, known)
