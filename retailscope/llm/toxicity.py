@@ -14,7 +14,9 @@ the word that the machine so far likes most.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,7 +37,10 @@ CLASSES = 64
 LANDMARKS = 300
 #: Weight of the squared length of the separating plane.
 PENALTY = 1e-4
+#: Characters of text scored at once.
 BLOCK = 1 << 20
+#: A place between two strings, after a word of two or more ASCII letters.
+CUT = re.compile(r"(?<=[a-zA-Z]{2})[ \t-\r]")
 
 
 def character_classes() -> np.ndarray:
@@ -117,6 +122,19 @@ def text_scores(texts: list[str], weights: np.ndarray) -> np.ndarray:
     return out
 
 
+def pieces(text: str) -> Iterator[str]:
+    """A long text in pieces, cut after a word of two or more characters, so
+    that no string is cut."""
+    start = 0
+    while start + BLOCK < len(text):
+        cut = CUT.search(text, start + BLOCK)
+        if not cut:
+            break
+        yield text[start : cut.end()]
+        start = cut.end()
+    yield text[start:]
+
+
 def support_vectors(found: Counter[str], clean: Counter[str], random: np.random.Generator) -> np.ndarray:
     """Train on toxic and clean words, each with its number of texts.
     Returns a weight for each subsequence code."""
@@ -155,19 +173,22 @@ def suspicion(bags: list[list[str]], toxic: np.ndarray) -> dict[str, float]:
     return {w: o * np.log1p(seen[1][w]) for w, o in odds.items() if o > np.log(3)}
 
 
-def train(texts: list[str], labels: np.ndarray, turns: int = 5, seed: int = 3) -> tuple[np.ndarray, float, float]:
-    """Weights, slope and constant of the document score.  ``labels`` needs
-    both classes; otherwise every text scores 0.5."""
+def train(texts: list[str], labels: np.ndarray, turns: int = 5, seed: int = 3) -> tuple[np.ndarray, float, float] | None:
+    """Weights, slope and constant of the document score.  None if nothing
+    tells toxic texts apart: labels of one class only, or no word that is more
+    frequent in toxic texts."""
     random, toxic = np.random.default_rng(seed), labels == 1
     bags = [sorted(set(text.lower().split())) for text in texts]
     if toxic.all() or not toxic.any():
-        return np.zeros(CLASSES**3, np.float32), 0.0, 0.0
+        return None
     support = suspicion(bags, toxic)
     suspects = [[w for w in bag if w in support] for bag, t in zip(bags, toxic, strict=True) if t]
     clean = [bag for bag, t in zip(bags, toxic, strict=True) if not t and bag]
     found = Counter(max(bag, key=lambda w: (support[w], w)) for bag in suspects if bag)
     words = sorted({w for bag in clean for w in bag} - set(found))
     known = Counter(words[i] for i in random.permutation(len(words))[:3000])
+    if not found or not known:
+        return None
     for turn in range(turns):
         weights = support_vectors(found, known, random)
         if turn < turns - 1:
@@ -193,16 +214,24 @@ def calibrated(scores: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def toxicity_scorer(spark: SparkSession, sample: pd.DataFrame):
     """A column function that gives texts a score from 0 to 1, trained on
-    ``text`` and ``label`` (0 or 1).  Null and empty texts score 0."""
+    ``text`` and ``label`` (0 or 1).  Null and empty texts score 0, and so does
+    every text if the sample does not tell toxic ones apart."""
     model = spark.sparkContext.broadcast(train(sample["text"].tolist(), sample["label"].to_numpy(int)))
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
+        if model.value is None:
+            return pa.array(np.zeros(len(column)))
         weights, slope, constant = model.value
         sizes = np.concatenate(([0], np.cumsum(pc.binary_length(column.fill_null("")).to_numpy(zero_copy_only=False))))
-        out = [text_scores([t or "" for t in column[a:b].to_pylist()], weights) for a, b in row_blocks(sizes, BLOCK)]
-        odds = np.concatenate(out) * slope + constant if out else np.zeros(0)
-        return pa.array(1 / (1 + np.exp(-np.clip(odds, -50, 50))))
+        out = [np.zeros(0)]
+        for low, high in row_blocks(sizes, BLOCK):
+            texts = [t or "" for t in column[low:high].to_pylist()]
+            if len(texts) > 1:
+                out.append(text_scores(texts, weights))
+            else:  # maybe longer than a block
+                out.append(np.max([text_scores([part], weights) for part in pieces(texts[0])], axis=0))
+        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(out) * slope + constant, -50, 50))))
 
     return score
 
