@@ -6,9 +6,12 @@ from __future__ import annotations
 import os
 import random
 import re
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import tokenizers
@@ -52,6 +55,33 @@ def test_tokens_equal_the_tokenizer_library(spark):
         assert tuple(row.both) == (row.t, row.d)
 
 
+def test_every_character_is_split_as_by_the_tokenizer_library():
+    file = tokens.tokenizer_file()
+    with open(file, encoding="utf-8") as content:
+        ours, theirs = bpe.Vocabulary(content.read()), tokenizers.Tokenizer.from_file(file)
+    starts = [*range(0x80, 0x3400), *range(0xA000, 0xAC00), *range(0xD7A0, 0xD800), *range(0xF900, 0x20000), *range(0x20000, 0x110000, 97)]
+    texts = [f"ab{chr(c)}cd {chr(c)}1" for c in starts]
+    for got, expected in zip(ours.encode(texts, {}), theirs.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(got, "<u4").tolist() == expected.ids
+
+
+def test_executors_need_not_have_the_package(tmp_path):
+    """Run where only the driver finds the package."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    script = tmp_path / "job.py"
+    script.write_text(
+        f"import sys; sys.path.insert(0, {root!r})\n"
+        "from retailscope.llm import language, periods, tokens\n"
+        "from retailscope.session import local_session\n"
+        "df = local_session(cores=1).createDataFrame([(1, 'a b c')], 'doc_id long, text string')\n"
+        f"print('tokens', tokens.encoded(df, {tokens.tokenizer_file()!r}).first().decoded)\n"
+        "print('runs', periods.periodic_runs(df).first().n_words)\n"
+    )
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, str(script)], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert "runs 3" in done.stdout, done.stderr[-2000:]
+
+
 def test_repeated_passages_equal_a_plain_scan(spark):
     seen, expected = set(), {}
     for doc, text in TEXTS:
@@ -230,6 +260,44 @@ def test_labels_do_not_hide_the_article(start):
     assert webtext.page_blocks(start + rest.replace("<article", "<article" if "<article" in start else "<div")) == ["text"]
 
 
+@pytest.mark.parametrize(
+    "html, blocks",
+    [
+        ("<form id=f><article><p>text</p></article><input></form>", ["text"]),
+        ("<form><h1>Head</h1><p>text</p></form>", ["Head", "text"]),
+        ("<form>Name <input></form><p>text</p>", ["text"]),
+        ("<article><p>a<p class=ad>buy<p>b</article>", ["a", "b"]),
+        ("<article><ul><li>a<li class=share>us<li>b</ul>c</article>", ["a", "b", "c"]),
+        ("<article><div><div class=ad>buy</div>a</article>", ["a"]),
+        ("<div><div class=ad>buy</div><p>a</p></div>", ["a"]),
+        ("<div><nav>menu<article><p>a</article></div>", ["a"]),
+        ("<nav>menu<p>a</p>", ["menu", "a"]),
+        ("<article><h2 id='related-work'>a</h2><section id='search-algorithms'>b</section><p class='notice-period'>c</article>", ["a", "b", "c"]),
+        ("<article><h2 id=search>a</h2><p data-id='share'>b</p><div id=comments>c</div></article>", ["a", "b"]),
+        ("<article>a<svg/> b<svg><text>c</text></svg></article>", ["a b"]),
+        ("<article><p>a</p></div></span>b</article>c", ["a", "b"]),
+        ("<main><p>a</p><aside><article>teaser</article></aside></main>", ["a"]),
+        ("<aside><article>teaser</article></aside><p>a</p>", ["a"]),
+        ("<article><table><tr><td class=ad>buy<td>a<tr><td>b</table></article>", ["a", "b"]),
+    ],
+)
+def test_markup_that_keeps_or_ends_the_article(html, blocks):
+    assert webtext.page_blocks(html) == blocks
+
+
+def test_repeats_across_a_host(spark):
+    story = " ".join(f"s{i}" for i in range(40))
+    menu = "these nine words stand at the top of every page"
+    pages = [f"<p>{menu}</p><p>{story}</p>"] * 2 + [f"<p>{menu}</p><p>{i} " + " ".join(f"o{i}x{j}" for j in range(20)) + "</p>" for i in range(3)]
+    quoted = pages[2].replace("o0x5", f"o0x5 {story}")
+    rows = [(i, f"http://h/{i}", p) for i, p in enumerate([*pages, quoted])] + [(9, "http://two/1", pages[0]), (10, "http://two/2", pages[2])]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in webtext.main_text(df).collect()}
+    assert got[0] == got[1] == story  # one article under two addresses, quoted on a third
+    assert story in got[5] and not any(menu in got[i] for i in range(6))
+    assert got[9] == f"{menu}\n{story}"  # two pages do not tell what is boilerplate
+
+
 def test_classifiers_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
@@ -245,6 +313,23 @@ def test_scores_of_odd_texts():
     assert toxicity.text_scores(["", "a b"], np.zeros(toxicity.CLASSES**3)).tolist() == [-np.inf, 0]
 
 
+@pytest.mark.parametrize("sample", [[], [("fine words", 0)], [("bad words", 1)], [("", 1), (" ", 1), ("fine", 0)]])
+def test_toxicity_without_toxic_examples_keeps_all(spark, sample):
+    scorer = toxicity.toxicity_scorer(spark, pd.DataFrame(sample, columns=["text", "label"]))
+    docs = documents(spark, TEXTS)
+    assert {r.s for r in docs.select(scorer("text").alias("s")).collect()} == {0.0}
+    assert toxicity.drop_toxic(docs, scorer).count() == len(TEXTS)
+
+
+def test_long_texts_are_scored_in_pieces(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 50)
+    text = " ".join(["word", "x", "y", "longer"] * 40)
+    parts = list(toxicity.pieces(text))
+    assert len(parts) > 10 and "".join(parts) == text and not any(p.rstrip().endswith(("x", "y")) for p in parts[:-1])
+    weights = np.random.default_rng(1).normal(size=toxicity.CLASSES**3)
+    assert np.allclose(max(toxicity.text_scores([p], weights)[0] for p in parts), toxicity.text_scores([text], weights)[0])
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     bench = spark.createDataFrame([], "item_id long, text string")
