@@ -14,6 +14,7 @@ _COLUMNS = (
     "segment, country, city, state, postal_code, region, product_id, category, "
     "sub_category, product_name, sales, quantity, discount, profit"
 )
+STORE_COLUMNS = _COLUMNS.split(", ")
 _LABELS = (
     "ship_mode",
     "customer_name",
@@ -241,7 +242,7 @@ validate_store_raw_sql = "\nUNION ALL\n".join(
        count(*) FILTER (WHERE {c} IS NOT NULL AND length({c}) > {200 if c == 'product_name' else 25})::BIGINT AS over_length,
        {f"count(*) FILTER (WHERE {c} IS NOT NULL AND ({_RAW_TYPES[c]}) IS NULL)" if c in _RAW_TYPES else "0"}::BIGINT AS unparseable
 FROM store_order_lines"""
-    for c in [x.strip() for x in _COLUMNS.split(",")]
+    for c in STORE_COLUMNS
 )
 
 store_bought_together_sql = f"""WITH {TYPED_STORE},

@@ -12,7 +12,7 @@ from __future__ import annotations
 from retailscope.plans import sql_parts as Q
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
-_NAMES = [
+FIELD_NAMES = [
     "order_id",
     "order_date",
     "product_name",
@@ -54,7 +54,7 @@ _LABELS = {
     "sub_category",
     "segment",
 }
-_TYPES = {
+FIELD_TYPES = {
     "order_id": lambda e: Q.int_text(e, signed=False),
     "quantity": lambda e: Q.int_text(e, signed=False),
     "sales": Q.dec_text,
@@ -80,15 +80,15 @@ records AS (
 fields AS (
   SELECT landed_at, source_file, line_no,
          coalesce(full_match AND len(raw_fields) = 14, false) AS well_formed,
-         {", ".join(f"CASE WHEN full_match AND len(raw_fields) = 14 THEN {_value(f'raw_fields[{i + 1}]')} END AS {n}" for i, n in enumerate(_NAMES))}
+         {", ".join(f"CASE WHEN full_match AND len(raw_fields) = 14 THEN {_value(f'raw_fields[{i + 1}]')} END AS {n}" for i, n in enumerate(FIELD_NAMES))}
   FROM records)"""
 
 TYPED_WEB = f"""{RECORDS},
 typed_records AS (
-  SELECT {", ".join(f"{_TYPES[n](n)} AS {n}" if n in _TYPES else n for n in _NAMES)},
+  SELECT {", ".join(f"{FIELD_TYPES[n](n)} AS {n}" if n in FIELD_TYPES else n for n in FIELD_NAMES)},
          landed_at, source_file, line_no
   FROM fields),
-typed AS (SELECT {", ".join(_NAMES)} FROM typed_records)"""
+typed AS (SELECT {", ".join(FIELD_NAMES)} FROM typed_records)"""
 
 CLEAN_WEB = f"""{TYPED_WEB},
 first_records AS (
@@ -97,7 +97,7 @@ first_records AS (
     FROM typed_records)
   WHERE rn = 1),
 clean AS (
-  SELECT {", ".join(f"{Q.title(Q.collapse(n))} AS {n}" if n in _LABELS else n for n in _NAMES)}
+  SELECT {", ".join(f"{Q.title(Q.collapse(n))} AS {n}" if n in _LABELS else n for n in FIELD_NAMES)}
   FROM first_records)"""
 
 clean_web_orders_sql = f"WITH {CLEAN_WEB} SELECT * FROM clean"
@@ -117,10 +117,10 @@ FROM fields
 """ + "".join(
     f"""UNION ALL
 SELECT '{h}', count(*) FILTER (WHERE well_formed AND {n} IS NOT NULL AND length({n}) > 50)::BIGINT,
-       {f"count(*) FILTER (WHERE well_formed AND {n} IS NOT NULL AND ({_TYPES[n](n)}) IS NULL)" if n in _TYPES else "0"}::BIGINT
+       {f"count(*) FILTER (WHERE well_formed AND {n} IS NOT NULL AND ({FIELD_TYPES[n](n)}) IS NULL)" if n in FIELD_TYPES else "0"}::BIGINT
 FROM fields
 """
-    for n, h in zip(_NAMES, _HEADER)
+    for n, h in zip(FIELD_NAMES, _HEADER)
 )
 
 web_total_sales_sql = f"WITH {CLEAN_WEB} SELECT sum(sales)::DECIMAL(20,2) AS total_sales FROM clean"

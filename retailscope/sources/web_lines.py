@@ -18,13 +18,14 @@ FIELD_COUNT = len(WEB.columns)
 ORDER_COLUMNS = list(WEB.order_columns)
 
 
-def web_records(lines: DataFrame) -> DataFrame:
+def web_records(lines: DataFrame, *, keep_line: bool = False) -> DataFrame:
     """Data lines of ``lines`` split into fields.
 
     Returns the load-order columns, ``well_formed`` (the line is one valid
     CSV record of exactly 14 fields) and one text column per field, NULL
     throughout when the record is malformed.  The line is split once per
-    row, however many fields later steps read.
+    row, however many fields later steps read.  ``keep_line`` keeps the raw
+    ``line`` too.
     """
     data = lines.filter(F.col("line_no") != 1).select(*ORDER_COLUMNS, "line")
     fields = F.when(is_well_formed(F.col("line")), split_record(F.col("line")))
@@ -35,7 +36,7 @@ def web_records(lines: DataFrame) -> DataFrame:
         F.when(F.col("well_formed"), field_value(F.col("_fields")[i])).alias(name)
         for i, name in enumerate(WEB.names)
     ]
-    return with_fields.select(*ORDER_COLUMNS, "well_formed", *values)
+    return with_fields.select(*ORDER_COLUMNS, "well_formed", *(["line"] if keep_line else []), *values)
 
 
 def parse_web_lines(lines: DataFrame) -> DataFrame:
