@@ -10,6 +10,8 @@ orders.  The ingest keeps these tables below ``output_dir``:
 ``orders``
     the cleaned orders each batch appended: the first record of each order
     id not already written, by ``(landed_at, source_file, line_no)``;
+``order_ids``
+    an index of the ids written so far, in blocks of neighbouring ids;
 ``monthly_sales``
     per batch, total sales per calendar month of all orders written so far;
 ``customer_deltas``
@@ -18,25 +20,23 @@ orders.  The ingest keeps these tables below ``output_dir``:
     every ``SNAPSHOT_EVERY`` batches, total sales per customer name of all
     orders written so far (the last snapshot plus the deltas since);
 
-and ``commits``, written last, which marks a batch complete.  A batch's
-work is proportional to the batch, except for the periodic snapshot; the
-running customer totals are the last snapshot plus the deltas after it.
+and ``commits``, written last, which marks a batch complete (see
+``retailscope.streaming.batches``).  A batch's work is proportional to the
+batch, except for the periodic snapshot and merges of the index: it looks up
+earlier orders only in the blocks of ids that it touches.
 
 Exactly-once: the stream's checkpoint records which files each batch read,
 and a restarted query re-runs an unfinished batch with the same files.
-Every run of a batch writes to its own ``batch_id=N/attempt=<id>`` folders
-and commits that attempt at the end; readers and later batches only see
-committed attempts, so a batch that failed half-way is ignored rather than
-deleted, and a re-run never counts a file twice.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -45,6 +45,8 @@ from retailscope.operators.customers import spending_tier
 from retailscope.operators.reports import descending
 from retailscope.plans.web import clean_lines
 from retailscope.schemas import WEB
+from retailscope.streaming.batches import Segment, State, add_segment, commit_record, last_state, part_name, state_before
+from retailscope.streaming.batches import write_part as _write
 
 LINES_SCHEMA = T.StructType(
     [
@@ -60,8 +62,9 @@ SNAPSHOT_EVERY = 10
 # Broadcast a batch's order ids to the history scan up to this many ids
 # (8 bytes each); larger batches shuffle them instead.
 BROADCAST_IDS = 2_000_000
-# Ranges of order ids by which a batch looks up earlier orders.
-ID_RANGES = 64
+# Neighbouring order ids in a block of the index.  Most ids of a batch are new
+# and close together, so a batch touches few blocks.
+BLOCK_IDS = 1 << 20
 
 PARTS = [
     T.StructField("batch_id", T.IntegerType(), True),
@@ -71,43 +74,20 @@ TOTAL = T.StructField("total_sales", T.DecimalType(20, 2), True)
 # Columns of each result table; batch id and attempt come from the folders.
 TABLES = {
     "orders": list(WEB.typed_schema().fields),
+    "order_ids": [T.StructField("order_id", T.IntegerType(), True)],
     "monthly_sales": [T.StructField("month", T.IntegerType(), True), TOTAL],
     "customer_totals": [T.StructField("customer_name", T.StringType(), True), TOTAL],
     "customer_deltas": [T.StructField("customer_name", T.StringType(), True), TOTAL],
-    "commits": [T.StructField("batch", T.LongType(), True)],
 }
 
 
-def _path(output_dir: str, table: str, batch_id: int | None = None, attempt: str | None = None) -> str:
-    path = os.path.join(output_dir, table)
-    if batch_id is not None:
-        path = os.path.join(path, f"batch_id={batch_id}", f"attempt={attempt}")
-    return path
-
-
-def _read(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
-    """All rows of a result table, with ``batch_id`` and ``attempt``."""
-    schema = T.StructType(TABLES[table] + PARTS)
-    return spark.read.schema(schema).parquet(_path(output_dir, table))
-
-
-def _read_attempt(spark: SparkSession, output_dir: str, table: str, batch_id: int, attempt: str) -> DataFrame:
-    schema = T.StructType(TABLES[table])
-    return spark.read.schema(schema).parquet(_path(output_dir, table, batch_id, attempt))
-
-
-def _committed(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
-    """Rows of ``table`` from committed attempts, one attempt per batch.
-
-    A batch re-run after its commit but before the stream recorded it has two
-    committed attempts with the same rows; the largest attempt id is used.
-    """
-    commits = (
-        _read(spark, output_dir, "commits")
-        .groupBy("batch_id")
-        .agg(F.max("attempt").alias("attempt"))
-    )
-    return _read(spark, output_dir, table).join(commits, ["batch_id", "attempt"], "left_semi")
+def _read(spark: SparkSession, output_dir: str, table: str, *parts: str) -> DataFrame:
+    """Rows of a result table: those of ``parts`` of it, or all with their
+    ``batch_id`` and ``attempt``."""
+    if parts:
+        schema = T.StructType(TABLES[table])
+        return spark.read.schema(schema).parquet(*(os.path.join(output_dir, part) for part in parts))
+    return spark.read.schema(T.StructType(TABLES[table] + PARTS)).parquet(os.path.join(output_dir, table))
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 20) -> DataFrame:
@@ -122,65 +102,30 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     )
 
 
-def _before(spark: SparkSession, output_dir: str, table: str, batch_id: int) -> DataFrame | None:
-    """Committed rows of ``table`` from batches before ``batch_id``; ``None``
-    for the first batch."""
-    if batch_id == 0:
-        return None
-    return _committed(spark, output_dir, table).filter(F.col("batch_id") < batch_id)
-
-
-def _latest_before(spark: SparkSession, output_dir: str, table: str, batch_id: int) -> DataFrame | None:
-    """The committed snapshot of ``table`` of the last batch before ``batch_id``."""
-    earlier = _before(spark, output_dir, table, batch_id)
-    if earlier is None:
-        return None
-    last = earlier.agg(F.max("batch_id")).scalar()
-    return earlier.filter(F.col("batch_id") == last).drop("batch_id", "attempt")
-
-
-def id_ranges(orders: DataFrame) -> list[tuple[int, int]]:
-    """At most ``ID_RANGES`` ranges that cover the order ids of a batch.
-
-    Most ids of a batch are new and close together; a few old orders are sent
-    again.  The span of the ids is cut into equal parts, and each part that
-    holds ids gives the range from its lowest to its highest, so an old order
-    adds a narrow range instead of stretching one over the whole history."""
-    order_id = F.col("order_id").cast("bigint")
-    lo, hi = orders.agg(F.min(order_id), F.max(order_id)).first()
-    if lo is None:
-        return []
-    part = F.floor((order_id - lo) / ((hi - lo) // ID_RANGES + 1))
-    parts = orders.filter(order_id.isNotNull()).groupBy(part).agg(F.min("order_id"), F.max("order_id"))
-    return sorted((low, high) for _, low, high in parts.collect())
+def _block(order_id: str, block_ids: int) -> Column:
+    """The block of the index that holds an order id; NULL has its own."""
+    return F.coalesce(F.floor(F.col(order_id) / block_ids), F.lit(-1)).cast("long")
 
 
 def _not_seen(orders: DataFrame, seen: DataFrame, broadcast_limit: int) -> DataFrame:
-    """The batch's orders whose id no earlier batch wrote; NULL is one id.
-
-    History only grows, so it is never shuffled and is read only where it
-    can match: its id column is filtered to the batch's ``id_ranges``, a
-    literal filter that lets Parquet skip every earlier file whose ids lie
-    outside them.  What is left is semi-joined against the batch's own ids,
-    which are broadcast when their measured number is at most
-    ``broadcast_limit`` and shuffled otherwise.  That finds the ids already
-    written, and the batch then anti-joins that small result.
-    """
-    order_id = F.col("order_id")
-    shape = orders.agg(
-        F.count(F.lit(1)).alias("ids"), F.max(order_id.isNull().cast("int")).alias("has_null")
-    ).first()
+    """The batch's orders whose id is not among ``seen``; NULL is one id.
+
+    The ids seen are semi-joined against the batch's own, which are broadcast
+    when their measured number is at most ``broadcast_limit``.  That finds the
+    ids already written, and the batch then anti-joins that small result."""
     ids = orders.select("order_id")
-    if shape["ids"] <= broadcast_limit:
+    if orders.count() <= broadcast_limit:
         ids = F.broadcast(ids)
-    reachable = order_id.isNull() if shape["has_null"] else F.lit(False)
-    for lo, hi in id_ranges(orders):
-        reachable = reachable | order_id.between(lo, hi)
-    history = seen.filter(reachable).select(order_id.alias("_seen"))
-    already = history.join(ids, history["_seen"].eqNullSafe(ids["order_id"]), "left_semi")
+    seen = seen.select(F.col("order_id").alias("_seen"))
+    already = seen.join(ids, seen["_seen"].eqNullSafe(ids["order_id"]), "left_semi")
     return orders.join(already, orders["order_id"].eqNullSafe(already["_seen"]), "left_anti")
 
 
+def _index_parts(segments: list[Segment], blocks: set[int]) -> list[str]:
+    """The folders of the index that hold any of ``blocks``."""
+    return [os.path.join(s["part"], f"block={b}") for s in segments for b in s["blocks"] if b in blocks]
+
+
 def _by_customer(rows: DataFrame) -> DataFrame:
     """Sum ``total_sales`` per customer name; NULL when all are NULL."""
     return rows.groupBy("customer_name").agg(
@@ -188,24 +133,15 @@ def _by_customer(rows: DataFrame) -> DataFrame:
     )
 
 
-def _customer_totals(spark: SparkSession, output_dir: str, *, before: int) -> DataFrame | None:
-    """Rows whose per-customer sums are the running totals after all
-    committed batches before ``before``: the last snapshot before it plus
-    the deltas of the batches after that snapshot.  ``None`` before the
-    first batch."""
-    if before == 0:
-        return None
-    snapshots = _committed(spark, output_dir, "customer_totals").filter(F.col("batch_id") < before)
-    last = snapshots.agg(F.max("batch_id")).scalar()
-    deltas = _committed(spark, output_dir, "customer_deltas").filter(
-        (F.col("batch_id") < before) & (F.col("batch_id") > F.coalesce(last, F.lit(-1)))
-    )
-    latest = snapshots.filter(F.col("batch_id") == last)
-    return latest.unionByName(deltas).select("customer_name", "total_sales")
-
-
-def _write(df: DataFrame, output_dir: str, table: str, batch_id: int, attempt: str) -> None:
-    df.write.mode("errorifexists").parquet(_path(output_dir, table, batch_id, attempt))
+def _customer_parts(spark: SparkSession, output_dir: str, state: State) -> DataFrame | None:
+    """Rows whose per-customer sums are the running totals: the last snapshot
+    and the deltas of the batches after it.  ``None`` before the first batch."""
+    parts = [
+        _read(spark, output_dir, table, *state[table])
+        for table in ("customer_totals", "customer_deltas")
+        if state.get(table)
+    ]
+    return reduce(DataFrame.unionByName, parts) if parts else None
 
 
 def ingest_batch(
@@ -215,6 +151,7 @@ def ingest_batch(
     *,
     broadcast_limit: int = BROADCAST_IDS,
     snapshot_every: int = SNAPSHOT_EVERY,
+    block_ids: int = BLOCK_IDS,
 ) -> None:
     """Clean one micro-batch of web order lines and update the result tables.
 
@@ -226,35 +163,50 @@ def ingest_batch(
     """
     spark = batch.sparkSession
     attempt = uuid.uuid4().hex
+    before = state_before(spark, output_dir, batch_id)
+
+    def write(df: DataFrame, table: str, **options) -> str:
+        _write(df, output_dir, table, batch_id, attempt, **options)
+        return part_name(table, batch_id, attempt)
+
     orders = clean_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-    seen = _before(spark, output_dir, "orders", batch_id)
-    fresh = orders if seen is None else _not_seen(orders, seen, broadcast_limit)
-    _write(fresh, output_dir, "orders", batch_id, attempt)
+    blocks = {row["block"] for row in orders.select(_block("order_id", block_ids).alias("block")).distinct().collect()}
+    known = _index_parts(before.get("order_ids", []), blocks)
+    fresh = _not_seen(orders, _read(spark, output_dir, "order_ids", *known), broadcast_limit) if known else orders
+    written = write(fresh, "orders")
     orders.unpersist()
-    appended = _read_attempt(spark, output_dir, "orders", batch_id, attempt)
+    appended = _read(spark, output_dir, "orders", written)
+
+    def index(ids: DataFrame, table: str, blocks: set[int]) -> Segment:
+        ids = ids.select("order_id", _block("order_id", block_ids).alias("block"))
+        return {"part": write(ids.repartition("block"), table, partition_by="block"), "blocks": sorted(blocks)}
+
+    def merge(segments: list[Segment], level: int) -> Segment:
+        blocks = {b for s in segments for b in s["blocks"]}
+        return index(_read(spark, output_dir, "order_ids", *_index_parts(segments, blocks)), f"order_ids_{level}", blocks)
+
+    added = {row["block"] for row in appended.select(_block("order_id", block_ids).alias("block")).distinct().collect()}
+    order_ids = before.get("order_ids", [])
+    if added:
+        order_ids = add_segment(order_ids, index(appended, "order_ids", added), merge)
 
     monthly = appended.select(F.month("order_date").alias("month"), F.col("sales").alias("total_sales"))
-    previous = _latest_before(spark, output_dir, "monthly_sales", batch_id)
-    if previous is not None:
-        monthly = monthly.unionByName(previous)
+    if before:
+        monthly = monthly.unionByName(_read(spark, output_dir, "monthly_sales", before["monthly_sales"]))
     monthly = monthly.groupBy("month").agg(F.sum("total_sales").cast("decimal(20,2)").alias("total_sales"))
-    _write(monthly, output_dir, "monthly_sales", batch_id, attempt)
 
-    delta = _by_customer(
-        appended.filter(F.col("customer_name").isNotNull()).select(
-            "customer_name", F.col("sales").alias("total_sales")
-        )
-    )
-    _write(delta, output_dir, "customer_deltas", batch_id, attempt)
+    named = appended.filter(F.col("customer_name").isNotNull())
+    delta = write(_by_customer(named.select("customer_name", F.col("sales").alias("total_sales"))), "customer_deltas")
+    state = {
+        "order_ids": order_ids,
+        "monthly_sales": write(monthly, "monthly_sales"),
+        "customer_totals": before.get("customer_totals", []),
+        "customer_deltas": [*before.get("customer_deltas", []), delta],
+    }
     if batch_id % snapshot_every == 0:
-        since = _customer_totals(spark, output_dir, before=batch_id)
-        current = delta if since is None else since.unionByName(_read_attempt(
-            spark, output_dir, "customer_deltas", batch_id, attempt
-        ))
-        _write(_by_customer(current), output_dir, "customer_totals", batch_id, attempt)
-
-    marker = spark.createDataFrame([(batch_id,)], T.StructType(TABLES["commits"]))
-    _write(marker, output_dir, "commits", batch_id, attempt)
+        totals = _by_customer(_customer_parts(spark, output_dir, state))
+        state |= {"customer_totals": [write(totals, "customer_totals")], "customer_deltas": []}
+    write(commit_record(spark, batch_id, attempt, state), "commits")
 
 
 def start_web_ingest(
@@ -288,25 +240,23 @@ def start_web_ingest(
 
 def read_orders(spark: SparkSession, output_dir: str) -> DataFrame:
     """All cleaned orders appended by committed batches, one row per order id."""
-    return _committed(spark, output_dir, "orders").drop("batch_id", "attempt")
-
-
-def _latest(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
-    committed = _committed(spark, output_dir, table)
-    last = _read(spark, output_dir, "commits").agg(F.max("batch_id")).scalar()
-    return committed.filter(F.col("batch_id") == last).drop("batch_id", "attempt")
+    commits = spark.read.schema(T.StructType(PARTS)).parquet(os.path.join(output_dir, "commits"))
+    # of two committed attempts of a batch, which have the same rows, one counts
+    commits = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    orders = _read(spark, output_dir, "orders").join(commits, ["batch_id", "attempt"], "left_semi")
+    return orders.drop("batch_id", "attempt")
 
 
 def read_monthly_sales(spark: SparkSession, output_dir: str) -> DataFrame:
     """Monthly sales totals as of the last committed batch, highest first."""
-    return _latest(spark, output_dir, "monthly_sales").orderBy(*descending("total_sales", ["month"]))
+    monthly = _read(spark, output_dir, "monthly_sales", last_state(spark, output_dir)["monthly_sales"])
+    return monthly.orderBy(*descending("total_sales", ["month"]))
 
 
 def read_customer_tiers(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per customer name: running total sales and spending tier as of the
     last committed batch (the last snapshot plus the deltas after it)."""
-    last = _read(spark, output_dir, "commits").agg(F.max("batch_id")).collect()[0][0]
-    latest = _by_customer(_customer_totals(spark, output_dir, before=last + 1))
+    latest = _by_customer(_customer_parts(spark, output_dir, last_state(spark, output_dir)))
     return latest.select(
         "customer_name", "total_sales", spending_tier(F.col("total_sales")).alias("spending_category")
     )

@@ -19,7 +19,7 @@ from retailscope.streaming import (
     read_orders,
     start_web_ingest,
 )
-from retailscope.streaming import web_ingest
+from retailscope.streaming import batches, web_ingest
 from retailscope.streaming.web_ingest import LINES_SCHEMA
 
 HEADER = (
@@ -200,10 +200,10 @@ def test_results_after_every_batch_equal_the_batch_job(spark, scratch):
 def test_batch_that_fails_before_its_commit_is_ignored(spark, scratch, monkeypatch):
     write = web_ingest._write
 
-    def fail_at_commit(df, output_dir, table, *rest):
+    def fail_at_commit(df, output_dir, table, *rest, **options):
         if table == "commits":
             raise RuntimeError("simulated failure before the commit")
-        write(df, output_dir, table, *rest)
+        write(df, output_dir, table, *rest, **options)
 
     ingest_batch(all_lines(spark, FILES[:1]), 0, scratch)
     monkeypatch.setattr(web_ingest, "_write", fail_at_commit)
@@ -215,7 +215,39 @@ def test_batch_that_fails_before_its_commit_is_ignored(spark, scratch, monkeypat
     check_final(spark, scratch)
 
 
-def test_an_old_order_adds_only_a_narrow_range(spark):
-    ids = spark.createDataFrame([(i,) for i in [7, None, *range(90_000, 90_500)]], "order_id int")
-    assert web_ingest.id_ranges(ids) == [(7, 7), (90_000, 90_499)]
-    assert web_ingest.id_ranges(ids.filter("order_id is null")) == []
+def parquet_files(folder):
+    return [os.path.join(d, f) for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet")]
+
+
+def test_a_batch_opens_only_what_it_touches(spark, scratch):
+    """Damage all that later batches need not read; they must still work."""
+    files = [("a.csv", FILES[0][1], [FILES[0][2][0].replace("1,", f"{i},", 1) for i in (5, 1005)]), FILES[1]]
+    ingest_batch(all_lines(spark, files[:1]), 0, scratch, block_ids=1000)
+    damaged = parquet_files(os.path.join(scratch, "orders"))
+    damaged += [f for f in parquet_files(os.path.join(scratch, "order_ids")) if "block=1" in f]
+    ingest_batch(all_lines(spark, [("b.csv", files[1][1], files[1][2][:1])]), 1, scratch, block_ids=1000)
+    damaged += parquet_files(os.path.join(scratch, "commits", "batch_id=0"))
+    contents = {}
+    for path in damaged:
+        with open(path, "rb+") as file:
+            contents[path] = file.read()
+            file.seek(0)
+            file.write(b"\0" * len(contents[path]))
+    resent = [("c.csv", files[1][1], [files[0][2][0], files[1][2][1]])]
+    for path in [os.path.join(os.path.dirname(p), f".{os.path.basename(p)}.crc") for p in damaged]:
+        if os.path.exists(path):
+            os.remove(path)
+    ingest_batch(all_lines(spark, resent), 2, scratch, block_ids=1000)
+    for path, content in contents.items():
+        with open(path, "wb") as file:
+            file.write(content)
+    assert sorted(r.order_id for r in read_orders(spark, scratch).collect()) == [2, 4, 5, 1005]
+
+
+def test_index_segments_are_merged(spark, scratch, monkeypatch):
+    monkeypatch.setattr(batches, "FANOUT", 2)
+    for i in range(len(FILES)):
+        ingest_batch(all_lines(spark, FILES[i : i + 1]), i, scratch, block_ids=3)
+        check_final(spark, scratch, FILES[: i + 1])
+    segments = batches.last_state(spark, scratch)["order_ids"]
+    assert [s["level"] for s in segments] == [2] and segments[0]["blocks"] == [-1, 0, 1, 2]
