@@ -52,7 +52,9 @@ def find_future_dates(df: DataFrame, columns: Iterable[str], as_of: P.AsOf = Non
     return df.filter(P.after_any(columns, as_of))
 
 
-def find_upper_outliers(df: DataFrame, column: str, k: float = 3.0) -> DataFrame:
+def find_upper_outliers(df: DataFrame, column: str, k: float = 3.0, measured: DataFrame | None = None) -> DataFrame:
     """Rows whose value lies strictly above ``mean + k * stddev_samp`` of the
-    column in ``df``."""
-    return df.filter(P.above(column, P.upper_outlier_threshold(df, column, k)))
+    column in ``df``.  ``measured`` may hold the same values of ``column`` in a
+    form that is cheaper to read again."""
+    values = df if measured is None else measured
+    return df.filter(P.above(column, P.upper_outlier_threshold(values, column, k)))

@@ -54,6 +54,13 @@ def cast_columns(
     return with_columns_once(df, typed, every_row=True)
 
 
+def measured(raw: DataFrame, column: str, parsers: Mapping[str, Parser]) -> DataFrame:
+    """Only ``column`` of a raw table, typed.  Unreadable values are NULL: this
+    is for a second look at a table whose strict typing is part of the same
+    query and fails it."""
+    return cast_columns(raw.select(column), {column: parsers[column]}, strict=False)
+
+
 def add_product(
     df: DataFrame, name: str, left: str, right: str, data_type: str = "decimal(10,2)"
 ) -> DataFrame:

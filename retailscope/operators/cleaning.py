@@ -36,10 +36,12 @@ def drop_future_dates(df: DataFrame, columns: Iterable[str], as_of: P.AsOf = Non
     return df.filter(keep(P.after_any(columns, as_of)))
 
 
-def drop_upper_outliers(df: DataFrame, column: str, k: float = 3.0) -> DataFrame:
+def drop_upper_outliers(df: DataFrame, column: str, k: float = 3.0, measured: DataFrame | None = None) -> DataFrame:
     """One pass of upper ``k``-sigma removal.  The threshold is computed on
-    ``df`` itself, so applying this twice removes more."""
-    return df.filter(keep(P.above(column, P.upper_outlier_threshold(df, column, k))))
+    ``df`` itself, so applying this twice removes more.  ``measured`` may hold
+    the same values of ``column`` in a form that is cheaper to read again."""
+    values = df if measured is None else measured
+    return df.filter(keep(P.above(column, P.upper_outlier_threshold(values, column, k))))
 
 
 def drop_inverted_dates(df: DataFrame, start: str, end: str) -> DataFrame:

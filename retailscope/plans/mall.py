@@ -27,13 +27,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retailscope.functions.numeric import keep, percent_of
+from retailscope.functions.numeric import percent_of
 from retailscope.functions.parse import day_first_date, decimal_text, integer_text
 from retailscope.functions.text import canonical_label, upper_trim
-from retailscope.operators import audits
+from retailscope.operators import audits, cleaning
 from retailscope.operators import predicates as P
 from retailscope.operators.casting import add_product, cast_columns
-from retailscope.operators.cleaning import drop_duplicated_keys, upper_outlier_passes
 from retailscope.operators.quantiles import fifth_scores
 from retailscope.operators.steps import as_bool, step_counts, summarise_steps
 from retailscope.operators.validation import validation_counts
@@ -83,16 +82,15 @@ def standardise_gender(df: DataFrame) -> DataFrame:
 
 def _unique_invoices(typed: DataFrame) -> DataFrame:
     """Steps 1 and 2: complete rows whose invoice number occurs once."""
-    complete = typed.filter(keep(P.missing_any(MALL_REQUIRED)))
-    return drop_duplicated_keys(complete, "invoice_no")
+    return cleaning.drop_duplicated_keys(cleaning.drop_nulls(typed, MALL_REQUIRED), "invoice_no")
 
 
 def _row_level_removals(df: DataFrame, as_of) -> DataFrame:
     """Steps 3, 4 and 6 (row-level) applied to the survivors of step 2."""
-    df = df.filter(keep(P.out_of_range("age", *AGE_RANGE)))
-    df = df.filter(keep(P.negative_any(["price", "quantity"])))
+    df = cleaning.drop_out_of_range(df, "age", *AGE_RANGE)
+    df = cleaning.drop_negatives(df, ["price", "quantity"])
     df = standardise_gender(df)
-    return df.filter(keep(P.after_any(["invoice_date"], as_of)))
+    return cleaning.drop_future_dates(df, ["invoice_date"], as_of)
 
 
 def before_price_cut(typed: DataFrame, as_of=None) -> DataFrame:
@@ -103,9 +101,7 @@ def before_price_cut(typed: DataFrame, as_of=None) -> DataFrame:
 def clean_mall(typed: DataFrame, as_of=None) -> DataFrame:
     """The cleaning job on a typed table: one row per surviving invoice, with
     ``total_amount``."""
-    survivors = before_price_cut(typed, as_of)
-    threshold = P.upper_outlier_threshold(survivors, "price", OUTLIER_SIGMAS)
-    cut = survivors.filter(keep(P.above("price", threshold)))
+    cut = cleaning.drop_upper_outliers(before_price_cut(typed, as_of), "price", OUTLIER_SIGMAS)
     return add_product(cut, "total_amount", "price", "quantity")
 
 
@@ -166,7 +162,7 @@ def mall_cleaning_summary(spark: SparkSession, data_dir: str, as_of=None) -> Dat
 def mall_iterative_price_outliers(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Repeat the price cut of the cleaning job until a pass removes nothing,
     one row per pass."""
-    return upper_outlier_passes(before_price_cut(typed_mall(spark, data_dir), as_of), "price", OUTLIER_SIGMAS)
+    return cleaning.upper_outlier_passes(before_price_cut(typed_mall(spark, data_dir), as_of), "price", OUTLIER_SIGMAS)
 
 
 def mall_missing_required(spark: SparkSession, data_dir: str) -> DataFrame:

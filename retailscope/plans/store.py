@@ -24,13 +24,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.functions.numeric import keep
 from retailscope.functions.parse import decimal_text, integer_text, month_first_or_serial_date
 from retailscope.functions.text import collapse_spaces, strip_to_alnum, title_case
 from retailscope.functions.numeric import mean2
-from retailscope.operators import audits, reports, stats
+from retailscope.operators import audits, cleaning, reports, stats
 from retailscope.operators import predicates as P
-from retailscope.operators.casting import cast_columns
+from retailscope.operators.casting import cast_columns, measured
 from retailscope.operators.cleaning import keep_first_per_key
 from retailscope.operators.steps import as_bool, step_counts, summarise_steps
 from retailscope.operators.validation import refuse_over_length, validation_counts
@@ -86,22 +85,22 @@ def standardise_text(df: DataFrame) -> DataFrame:
     return df.withColumns(cleaned)
 
 
-def clean_store(typed: DataFrame) -> DataFrame:
+def clean_store(typed: DataFrame, sales: DataFrame | None = None) -> DataFrame:
     """The cleaning job on a typed table that still carries the load-order
-    columns: one standardised row per order, 21 columns."""
-    threshold = P.upper_outlier_threshold(typed, "sales", OUTLIER_SIGMAS)
-    kept = typed.filter(keep(P.above("sales", threshold)))
-    kept = kept.filter(keep(P.shipped_before_ordered()))
+    columns: one standardised row per order, 21 columns.  ``sales`` may hold
+    the sales of all lines in a form that is cheaper to read again."""
+    kept = cleaning.drop_upper_outliers(typed, "sales", OUTLIER_SIGMAS, measured=sales)
+    kept = cleaning.drop_inverted_dates(kept, "order_date", "ship_date")
     first = keep_first_per_key(kept, "order_id", LOAD_ORDER)
     return standardise_text(first).select(*STORE.names)
 
 
-def cleaning_summary(typed: DataFrame) -> DataFrame:
+def cleaning_summary(typed: DataFrame, sales: DataFrame | None = None) -> DataFrame:
     """Rows in, removed and out for each removal step, from one aggregation
     over the typed table.  The last step removes all lines of an order but
     one, i.e. the surviving lines minus the number of distinct order ids
     among them (NULL counting as one id)."""
-    threshold = P.upper_outlier_threshold(typed, "sales", OUTLIER_SIGMAS)
+    threshold = P.upper_outlier_threshold(typed if sales is None else sales, "sales", OUTLIER_SIGMAS)
     typed = typed.withColumn("outlier", as_bool(P.above("sales", threshold)))
     outlier = F.col("outlier")
     inverted = ~outlier & as_bool(P.shipped_before_ordered())
@@ -131,12 +130,14 @@ def typed_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_store_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One standardised row per order."""
-    return clean_store(type_store(raw_store(spark, data_dir), with_load_order=True))
+    raw = raw_store(spark, data_dir)
+    return clean_store(type_store(raw, with_load_order=True), measured(raw, "sales", PARSERS))
 
 
 def store_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in, removed and out for each removal step of the store cleaning."""
-    return cleaning_summary(typed_store(spark, data_dir))
+    raw = raw_store(spark, data_dir)
+    return cleaning_summary(type_store(raw), measured(raw, "sales", PARSERS))
 
 
 def validate_store_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,12 +172,14 @@ def store_negative_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed lines whose sales lie above mean + 3 sample standard deviations."""
-    return audits.find_upper_outliers(typed_store(spark, data_dir), "sales", OUTLIER_SIGMAS)
+    raw = raw_store(spark, data_dir)
+    return audits.find_upper_outliers(type_store(raw), "sales", OUTLIER_SIGMAS, measured(raw, "sales", PARSERS))
 
 
 def store_profit_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed lines whose profit lies above mean + 3 sample standard deviations."""
-    return audits.find_upper_outliers(typed_store(spark, data_dir), "profit", OUTLIER_SIGMAS)
+    raw = raw_store(spark, data_dir)
+    return audits.find_upper_outliers(type_store(raw), "profit", OUTLIER_SIGMAS, measured(raw, "profit", PARSERS))
 
 
 def bought_together(typed: DataFrame) -> DataFrame:
@@ -408,7 +411,6 @@ def bottom_products(clean: DataFrame) -> DataFrame:
     return reports.top_k(clean, PRODUCT, "profit", "total_profit", TOP_K, highest=False)
 
 
-# Reports in the order the store analysis presents them.
 def ship_delay(clean: DataFrame) -> DataFrame:
     """Days from order to shipment per ship mode and region: how many orders
     have both dates, and their mean and exact median delay."""
@@ -420,6 +422,7 @@ def ship_delay(clean: DataFrame) -> DataFrame:
     )
 
 
+# Reports in the order the store analysis presents them.
 REPORTS = {
     "store_overall_kpis": overall_kpis,
     "store_ship_delay": ship_delay,

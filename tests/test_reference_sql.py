@@ -13,12 +13,12 @@ import os
 import duckdb
 import pytest
 
-from retailscope.plans import loading, loading_sql, mall, mall_sql, retail, retail_sql, store, store_sql, web, web_sql
+from retailscope.plans import cube, cube_sql, loading, loading_sql, mall, mall_sql, retail, retail_sql, store, store_sql, web, web_sql
 
 TABLES = ("mall_invoices", "store_order_lines", "web_order_lines")
 PAIRS = [
     (name[: -len("_sql")], plan, sql_module)
-    for plan, sql_module in ((loading, loading_sql), (mall, mall_sql), (retail, retail_sql), (store, store_sql), (web, web_sql))
+    for plan, sql_module in ((cube, cube_sql), (loading, loading_sql), (mall, mall_sql), (retail, retail_sql), (store, store_sql), (web, web_sql))
     for name in sorted(vars(sql_module))
     if name.endswith("_sql")
 ]
