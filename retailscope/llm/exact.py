@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.llm.tables import corpus_table, settled
+from retailscope.llm.tables import by_row, corpus_table, row_key, settled, without_rows
 
 #: Fingerprints that one owner handles, on average.
 PER_OWNER = 100_000
@@ -115,9 +115,10 @@ def exact_groups(docs: DataFrame) -> DataFrame:
             F.spark_partition_id().cast("long").alias("part"),
         )
     )
-    suspects = repeated_prints(facts.select("part", "doc_id", "print")).select(F.col("doc_id").alias("id")).distinct()
+    prints = facts.select("part", F.xxhash64("doc_id").alias("row"), "print")
+    suspects = repeated_prints(prints).select("row").distinct()
     groups = (
-        plain.join(suspects, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
+        plain.join(suspects, F.xxhash64("doc_id") == F.col("row"), "left_semi")
         .groupBy("plain")
         .agg(F.min(F.struct(-F.col("points"), "doc_id")).alias("best"), F.count("*").alias("size"))
         .select(F.sha2("plain", 256).alias("text_sha256"), F.col("best.doc_id").alias("best_id"), "size")
@@ -135,9 +136,17 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 def keep_one_per_text(docs: DataFrame) -> DataFrame:
     """``docs`` with only the document that stays of each group of equal
-    texts.  All columns stay as they are; rows without an id are kept."""
-    dropped = exact_groups(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    texts.  All columns stay as they are.  Rows that repeat an id with another
+    text are judged on their own, and of rows that repeat both one stays.  A
+    missing id sorts first."""
+    groups = settled(exact_groups(by_row(docs)))
+    repeated = groups.where("kept and group_size > 1").groupBy("doc_id").count().where("count > 1")
+    repeated = settled(repeated.select("doc_id"))
+    kept = without_rows(docs, groups.where("not kept"))
+    if repeated.isEmpty():
+        return kept
+    again = docs.join(repeated.withColumnRenamed("doc_id", "repeated row key"), row_key() == F.col("repeated row key"), "left_semi")
+    return without_rows(kept, repeated).unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
 def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:

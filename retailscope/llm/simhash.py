@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailscope.llm.components import connected_components
-from retailscope.llm.tables import corpus_table, settled
+from retailscope.llm.tables import by_row, corpus_table, settled, without_rows
 
 BITS = 64
 SEED = 42
@@ -124,9 +124,10 @@ def near_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> Dat
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` with only the document of smallest id of each near-duplicate
-    group.  All columns stay as they are; rows without an id are kept."""
-    dropped = near_groups(docs, shingle, max_distance).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    group.  All columns stay as they are.  Rows that repeat an id with another
+    text are judged on their own; rows that repeat both stay or go together.
+    A missing id sorts first."""
+    return without_rows(docs, near_groups(by_row(docs), shingle, max_distance).where("doc_id <> component_id"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
