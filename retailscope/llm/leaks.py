@@ -9,10 +9,12 @@ of the document, and the other way round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailscope.llm.tables import corpus_table, settled
+from retailscope.llm.tables import by_row, corpus_table, settled, without_rows
 
 #: Short rows that may be sent to every executor.
 BROADCAST_ROWS = 1_000_000
@@ -22,36 +24,64 @@ UNITS = (
     "litres meter meters metre metres second seconds minute minutes hour hours day days week weeks month months year "
     "years dollar dollars euro euros cent cents percent degree degrees"
 ).split()
-NUMBER, NAME, UNIT = "0", "~", "#"
+#: Words that are no names where they begin a sentence.
+PLAIN = (
+    "The An And But Or So If When While As In On At By For From With To Of Then That This These Those There Here He She It "
+    "We They You His Her Its Our My Your Their Not No Yes How What Which Who Why Where Is Are Was Were Do Does Did Can Could "
+    "Will Would Should Has Have Had Each Every All Some Both One Two Three After Before Since Because Although However Find "
+    "Let Suppose Given Calculate Choose Select Der Die Das Ein Eine Wenn Wie Was Wer Le La Les Un Une Si El Los Las Una"
+).split()
+#: Placeholders; their bits together stay below 4.
+NUMBER, NAME, UNIT = 1, 2, 3
 
 
 def template_words(text: Column) -> Column:
-    """Lower-case words of a text without marks.  A name, which is a
-    capitalised word within a sentence, starts with ``~``.  Decimal numbers
-    are one word."""
-    named = F.regexp_replace(F.coalesce(text, F.lit("")), r" (?<=[\p{Ll},] )(?=\p{Lu}\p{Ll})", " ~")
+    """Lower-case words of a text without marks.  A name starts with ``~``: a
+    capitalised word, also at the start of a sentence, other than the common
+    words that begin one.  Decimal numbers are one word."""
+    name = rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}~])(?!(?:{'|'.join(dict.fromkeys(PLAIN))})(?!\p{{L}}))"
+    named = F.regexp_replace(F.coalesce(text, F.lit("")), name, "~")
     return F.array_remove(F.split(F.lower(named), r"(?:[^\p{L}\p{N}~.,]|[.,](?!\d))+"), "")
 
 
 def slot_kind(word: Column, before: Column) -> Column:
     """The placeholder for a word, or null for a plain one."""
     return (
-        F.when(word.startswith(NAME), NAME)
+        F.when(word.startswith("~"), NAME)
         .when(word < ":", NUMBER)  # digits sort before the colon, letters after it
         .when((before < ":") & word.isin(UNITS), UNIT)
     )
 
 
 def template_windows(texts: DataFrame, key: str, size: int) -> DataFrame:
-    """Every window of ``size`` template words: ``key``, ``place``, ``hash``."""
+    """Every window of ``size`` template words: ``key``, ``place``, ``hash``.
+
+    Windows of placeholders alone would meet in every table of numbers.  They
+    are hashed by their own words instead, so they only meet exact copies."""
     words = texts.select(key, template_words(F.col("text")).alias("words"))
-    form = lambda word, i: F.xxhash64(F.coalesce(slot_kind(word, F.get("words", i - 1)), word))
-    forms = words.select(key, F.transform("words", form).alias("forms"))
-    window = lambda form, i: F.xxhash64(form, *[F.get("forms", i + step) for step in range(1, size)])
+    form = lambda word, i: F.coalesce(slot_kind(word, F.get("words", i - 1)).cast("long"), F.xxhash64(word))
+    forms = words.select(key, "words", F.transform("words", form).alias("forms"))
+
+    def window(form: Column, i: Column) -> Column:
+        inside = [form, *[F.get("forms", i + step) for step in range(1, size)]]
+        bits = reduce(Column.bitwiseOR, inside)
+        own = F.xxhash64(*[F.get("words", i + step) for step in range(size)])
+        return F.when(bits.between(0, 3), own).otherwise(F.xxhash64(*inside))
+
     windows = F.slice(F.transform("forms", window), 1, F.greatest(F.size("forms") - size + 1, F.lit(0)))
     return forms.select(key, F.posexplode(windows).alias("place", "hash"))
 
 
+def item_templates(benchmark: DataFrame, size: int) -> DataFrame:
+    """``item_id``, ``item_words``, the ``slots`` of these words, and the places
+    of the windows that are placeholders alone (``bare``)."""
+    items = benchmark.select("item_id", template_words(F.col("text")).alias("item_words"))
+    kind = lambda word, i: slot_kind(word, F.get("item_words", i - 1))
+    items = items.withColumn("slots", F.transform("item_words", kind))
+    whole = lambda kind, i: F.when(F.forall(F.slice("slots", i + 1, size), lambda k: k.isNotNull()) & (i + size <= F.size("slots")), i)
+    return items.withColumn("bare", F.array_compact(F.transform("slots", whole)))
+
+
 def small(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast if it has few rows, else as it is."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
@@ -83,19 +113,23 @@ def largest_copy(parts: Column) -> Column:
     return F.aggregate(parts, F.lit(0), better)
 
 
-def consistent(pairs: DataFrame, docs: DataFrame, benchmark: DataFrame, size: int) -> DataFrame:
+def consistent(pairs: DataFrame, docs: DataFrame, items: DataFrame, size: int) -> DataFrame:
     """``doc_id``, ``item_id`` and ``shared``: how many windows of the item
     the document has with slots that are filled one to one.
 
     ``pairs`` has ``doc_id``, ``item_id``, ``shift`` and ``places``, the first
     words of the shared windows in the item; in the document they lie
-    ``shift`` later.  Only slots within these windows count."""
-    items = benchmark.select("item_id", template_words(F.col("text")).alias("item_words"))
+    ``shift`` later.  Windows of placeholders alone that the document fills
+    at the same shift are added to them.  Only slots within all these windows
+    count.  ``items`` are the templates of the benchmark."""
     texts = docs.select("doc_id", "text").join(small(pairs), "doc_id").join(small(items), "item_id")
     texts = texts.withColumn("words", template_words(F.col("text")))
+    there = lambda i: slot_kind(F.get("words", i + F.col("shift")), F.get("words", i + F.col("shift") - 1))
+    same = lambda place: reduce(Column.__and__, [there(place + i).eqNullSafe(F.get("slots", place + i)) for i in range(size)])
+    texts = texts.withColumn("places", F.array_union("places", F.filter("bare", same)))
     within = lambda i: F.exists("places", lambda place: (place <= i) & (i < place + size))
     slot = lambda word, i: F.when(
-        slot_kind(word, F.get("item_words", i - 1)).isNotNull() & within(i),
+        F.get("slots", i).isNotNull() & within(i),
         F.struct(word.alias("a"), F.get("words", i + F.col("shift")).alias("b")),
     )
     filled = F.array_distinct(F.array_compact(F.transform("item_words", slot)))
@@ -115,30 +149,34 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, share: fl
     consistent slots, and how many there are.  Only pairs that share at least
     ``share`` of them are returned.  Items shorter than a window, null texts
     and null ids match nothing; of rows that repeat a document or item id,
-    any may match.  Other columns are not read.
+    any may match.  Names are told by their capital, so a copy in small letters
+    lacks the windows with names.  Other columns are not read.
     """
     docs, benchmark = docs.where("doc_id is not null"), benchmark.where("item_id is not null")
     items = settled(template_windows(benchmark, "item_id", size).withColumnRenamed("place", "item_place"))
-    sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
+    templates = settled(item_templates(benchmark, size))
+    bare = templates.groupBy("item_id").agg(F.max(F.size("bare")).alias("bare"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows")).join(bare, "item_id")
     met = template_windows(docs, "doc_id", size).join(small(items), "hash")
     copies = met.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
     copies = copies.agg(F.collect_set("item_place").alias("places"))
 
-    def enough(counts: DataFrame) -> DataFrame:
-        counts = counts.join(sizes, "item_id").where(F.col("shared") >= share * F.col("windows"))
+    def enough(counts: DataFrame, open_: Column) -> DataFrame:
+        counts = counts.join(sizes, "item_id").where(F.col("shared") + open_ >= share * F.col("windows"))
         return counts.select("doc_id", "item_id", "shared", "windows")
 
     copies = settled(copies)
     shared = F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("shared")
-    likely = enough(copies.groupBy("doc_id", "item_id").agg(shared)).select("doc_id", "item_id")
+    # windows of placeholders alone are only compared for the pairs found by others
+    likely = enough(copies.groupBy("doc_id", "item_id").agg(shared), F.col("bare")).select("doc_id", "item_id")
     likely = settled(copies.join(likely, ["doc_id", "item_id"]))
-    return enough(consistent(likely, docs, benchmark, size))
+    return enough(consistent(likely, docs, templates, size), F.lit(0))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; all columns stay."""
-    leaks = leaked_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without those that hold a benchmark item; all columns stay.
+    Rows that repeat an id with another text are judged on their own."""
+    return without_rows(docs, leaked_items(by_row(docs), benchmark))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

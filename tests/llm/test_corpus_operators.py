@@ -188,6 +188,29 @@ def test_leaks_in_edited_copies(spark):
     assert got == {1: (22, 26), 2: (22, 26), 4: (24, 26), 5: (22, 26)}
 
 
+def test_leaks_with_names_that_begin_a_sentence(spark):
+    item = "Tom has 3 apples and 5 pears. Tom buys 4 more apples at the market and gives 2 pears to his sister. How many apples and pears does Tom have now?"
+    again = item.replace("Tom", "Anna").replace("3", "6")
+    mixed = again.replace("Anna buys", "Berta buys")
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    docs = [(1, item), (2, f"so: {again}"), (3, mixed), (4, f"and then {item}")]
+    got = {r.doc_id for r in leaks.leaked_items(documents(spark, docs), bench).collect()}
+    assert got == {1, 2, 4}
+
+
+def test_runs_of_numbers_meet_only_after_other_windows(spark):
+    item = "continue the row of numbers 2 4 8 16 32 64 128 and explain the rule that you found in it"
+    other = item.replace("2 4 8 16 32 64 128", "3 6 12 24 48 96 192")
+    numbers = " ".join(str(i % 977) for i in range(10000))
+    bench = spark.createDataFrame([(7, item), (8, "11 12 13 14 15 16 17 18")], "item_id long, text string")
+    docs = documents(spark, [(1, item), (2, other), (3, numbers), (4, "21 22 23 24 25 26 27 28"), (5, other.replace("24 48", "24 x 48"))])
+    got = {(r.doc_id, r.item_id): (r.shared, r.windows) for r in leaks.leaked_items(docs, bench).collect()}
+    assert got == {(1, 7): (17, 17), (2, 7): (17, 17), (3, 8): (4, 4)}
+    items = leaks.template_windows(bench, "item_id", 5)
+    met = leaks.template_windows(docs.where("doc_id = 3"), "doc_id", 5).join(items, "hash").count()
+    assert met < 100
+
+
 def test_surrogates_keep_type_and_identity(spark):
     text = "Mrs Anna Miller (anna.m@mail.example.com, 10.20.30.40) met Mr Miller. Card 4952935900253052."
     docs = [(1, text), (2, "write to anna.m@mail.example.com"), (3, None), (4, "version 2.0 of the text"), (4, "Mr Miller")]
