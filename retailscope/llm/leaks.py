@@ -31,7 +31,7 @@ PLAIN = (
     "Will Would Should Has Have Had Each Every All Some Both One Two Three After Before Since Because Although However Find "
     "Let Suppose Given Calculate Choose Select Der Die Das Ein Eine Wenn Wie Was Wer Le La Les Un Une Si El Los Las Una"
 ).split()
-#: Placeholders; their bits together stay below 4.
+#: Codes of the placeholders.
 NUMBER, NAME, UNIT = 1, 2, 3
 
 
@@ -64,9 +64,9 @@ def template_windows(texts: DataFrame, key: str, size: int) -> DataFrame:
 
     def window(form: Column, i: Column) -> Column:
         inside = [form, *[F.get("forms", i + step) for step in range(1, size)]]
-        bits = reduce(Column.bitwiseOR, inside)
+        bare = reduce(Column.__and__, [code.between(NUMBER, UNIT) for code in inside])  # stops at the first plain word
         own = F.xxhash64(*[F.get("words", i + step) for step in range(size)])
-        return F.when(bits.between(0, 3), own).otherwise(F.xxhash64(*inside))
+        return F.when(bare, own).otherwise(F.xxhash64(*inside))
 
     windows = F.slice(F.transform("forms", window), 1, F.greatest(F.size("forms") - size + 1, F.lit(0)))
     return forms.select(key, F.posexplode(windows).alias("place", "hash"))
@@ -130,7 +130,7 @@ def consistent(pairs: DataFrame, docs: DataFrame, items: DataFrame, size: int) -
     within = lambda i: F.exists("places", lambda place: (place <= i) & (i < place + size))
     slot = lambda word, i: F.when(
         F.get("slots", i).isNotNull() & within(i),
-        F.struct(word.alias("a"), F.get("words", i + F.col("shift")).alias("b")),
+        F.struct(F.ltrim(word, F.lit("~")).alias("a"), F.ltrim(F.get("words", i + F.col("shift")), F.lit("~")).alias("b")),
     )
     filled = F.array_distinct(F.array_compact(F.transform("item_words", slot)))
     # of rows that repeat an id, only those with the shared windows have all values
@@ -149,11 +149,13 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, size: int = 5, share: fl
     consistent slots, and how many there are.  Only pairs that share at least
     ``share`` of them are returned.  Items shorter than a window, null texts
     and null ids match nothing; of rows that repeat a document or item id,
-    any may match.  Names are told by their capital, so a copy in small letters
-    lacks the windows with names.  Other columns are not read.
+    any may match.  Copies in letters of one case match with their own names
+    only, as names are told by their capital.  Other columns are not read.
     """
     docs, benchmark = docs.where("doc_id is not null"), benchmark.where("item_id is not null")
-    items = settled(template_windows(benchmark, "item_id", size).withColumnRenamed("place", "item_place"))
+    # in small letters an item has no names, like a copy in letters of one case
+    either = benchmark.select("item_id", F.explode(F.array("text", F.lower("text"))).alias("text"))
+    items = settled(template_windows(either, "item_id", size).withColumnRenamed("place", "item_place").distinct())
     templates = settled(item_templates(benchmark, size))
     bare = templates.groupBy("item_id").agg(F.max(F.size("bare")).alias("bare"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows")).join(bare, "item_id")

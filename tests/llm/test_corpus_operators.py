@@ -193,9 +193,9 @@ def test_leaks_with_names_that_begin_a_sentence(spark):
     again = item.replace("Tom", "Anna").replace("3", "6")
     mixed = again.replace("Anna buys", "Berta buys")
     bench = spark.createDataFrame([(7, item)], "item_id long, text string")
-    docs = [(1, item), (2, f"so: {again}"), (3, mixed), (4, f"and then {item}")]
+    docs = [(1, item), (2, f"so: {again}"), (3, mixed), (4, f"and then {item}"), (5, item.upper()), (6, item.lower())]
     got = {r.doc_id for r in leaks.leaked_items(documents(spark, docs), bench).collect()}
-    assert got == {1, 2, 4}
+    assert got == {1, 2, 4, 5, 6}
 
 
 def test_runs_of_numbers_meet_only_after_other_windows(spark):
