@@ -56,18 +56,27 @@ _start = (
     "The|A|An|But|And|Or|So|If|When|While|As|In|On|At|By|For|From|With|To|Of|Then|Yesterday|Today|Later|After|Before|Since|That|This|"
     "These|Those|He|She|It|We|They|You|I|His|Her|Our|My|Your|Their|Not|No|Yes|How|What|Why|Who|Where|Here|There|Now|Also|However|Because|Although"
 )
+# Words of places and institutions; a run of names with one of them is no person.
+_place = (
+    "New|North|South|East|West|San|Santa|Los|Las|Saint|City|County|State|States|Kingdom|Republic|Island|Islands|Lake|River|Park|Street|Road|"
+    "Avenue|Court|Bank|University|College|School|Church|Hospital|Museum|Airport|Station|Club|Company|Corporation|Corp|Inc|Ltd|Group|Cloud|"
+    "Department|Ministry|Office|Council|Committee|Commission|Agency|Association|Institute|Foundation|Center|Centre|Board|Government|House|"
+    "Congress|Senate|Parliament|Party|Union|Army|Police|Times|Post|News|Press|Service|Services|Support|Team|Customer|Sales|Help|Desk"
+)
+_person = rf"(?!(?:{_name} ){{0,6}}(?:{_place})(?!\p{{L}}))"
 #: Persons by their whole names, with titles.  Repeated parts are possessive,
 #: as Java would otherwise use its stack for each word of a long run.
 PERSONS = (
     rf"(?<![\p{{L}}\p{{N}}_])(?=\p{{Lu}})(?:(?:(?:{_title})\.? )++{_name}(?:{_more})*+|(?:{_given})(?:{_more})++"
-    rf"|(?<=\b(?:{_before}) ){_name}(?:{_more})++|(?!(?:{_start}) )(?<!\b[Tt]he ){_name}(?:{_more}){{1,6}}+(?=,? (?:(?:{_after}|\(?aged?)\b|\(?[\p{{L}}\p{{N}}_.+%-]++@)))"
+    rf"|(?<=\b(?:{_before}) ){_person}{_name}(?:{_more})++|(?!(?:{_start}) ){_person}(?<!\b[Tt]he ){_name}(?:{_more}){{1,6}}+(?=,? (?:(?:{_after}|\(?aged?)\b|\(?[\p{{L}}\p{{N}}_.+%-]++@)))"
 )
 #: What counts as personal data.  All forms start where a word does.
 PATTERNS = {
     "email": r"[\p{L}\p{N}_.+%-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "address": rf"(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?!\.\d){_end}",
     "number": rf"(?:\d{{4}}[ -]?){{3}}\d{{3,4}}{_end}|\d{{3}}-\d{{2}}-\d{{4}}{_end}",
-    "phone": rf"(?=[+(\d])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]?\d{{3,4}}[ .-]\d{{3,4}}{_end}",
+    "phone": rf"(?=[+(\d])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]?\d{{3,4}}[ .-]\d{{3,4}}{_end}"
+    rf"|(?<=\b(?i:call|phone|tel|fax|dial|mobile|text)[.:]? (?:at )?)\d{{3}}[ .-]\d{{4}}{_end}",
     "key": rf"(?=[a-fA-F]{{0,31}}\d)(?:[0-9a-f]{{32,64}}|[0-9A-F]{{32,64}}){_end}|AKIA[0-9A-Z]{{16}}{_end}",
     "account": rf"[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?{_end}",
     "secret": r"(?<=[=:\"'] ?)(?<=(?i:password|passwd|token|secret|api_key|apikey) ?[=:] ?[\"']?)[^\s\"']{6,}",
@@ -201,6 +210,16 @@ def replace_personal(docs: DataFrame, secret: str) -> DataFrame:
     )
 
 
-def documents_with_surrogates(spark: SparkSession, data_dir: str, secret: str = "retailscope") -> DataFrame:
-    """All ``documents`` with surrogates for personal data."""
-    return replace_personal(corpus_table(spark, data_dir, "documents"), secret)
+def corpus_secret(docs: DataFrame) -> str:
+    """A key that only holders of all original texts can compute."""
+    words = [F.bit_xor(F.xxhash64("doc_id", "text", F.lit(i))).alias(f"w{i}") for i in range(4)]
+    return ",".join(map(str, docs.agg(*words).first()))
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ``documents`` with surrogates for personal data.  The key is the
+    session's setting ``spark.retailscope.surrogates.key``.  Without one it
+    comes from the texts themselves: the same corpus then gets the same
+    surrogates, but another corpus gets other ones."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return replace_personal(docs, spark.conf.get("spark.retailscope.surrogates.key", None) or corpus_secret(docs))

@@ -3,7 +3,9 @@
 The corpus is read as a De Bruijn graph whose edges are windows of
 consecutive words.  Edges are kept in groups: consecutive windows whose
 smallest inner k-mer is the same form one path, so equal windows always meet
-under equal keys.  Within a key every window points at its earliest source.
+under equal keys.  K-mers of very frequent phrases count as the largest, so
+that windows around a phrase are keyed by the words beside it and spread over
+many tasks.  Within a key every window points at its earliest source.
 Windows whose sources follow each other are compacted into one span with one
 source, and each span is verified: the words at its source coordinates must
 have the same digest as its own.
@@ -28,6 +30,13 @@ from retailscope.llm.words import row_blocks, utf8, window_hashes, word_bounds,
 BLOCK = 8 << 20
 #: Words of the inner k-mers by which windows are grouped.
 KMER = 5
+#: One document in so many is read first to see which k-mers are frequent.
+#: This only decides which task compares a window, not what is found.
+ONE_IN = 1000
+#: Occurrences in these documents that make a k-mer frequent.
+FREQUENT = 50
+#: The most k-mers that count as frequent; the most common ones come first.
+MOST = 1_000_000
 
 PATHS = pa.schema(
     [("key", pa.int64()), ("doc", pa.int64()), ("start", pa.int32()), ("windows", pa.binary())]
@@ -62,7 +71,17 @@ def spans_of(doc: np.ndarray, start: np.ndarray, source: np.ndarray, source_star
     return pa.RecordBatch.from_arrays([pa.array(a).cast(f.type) for a, f in zip(arrays, SPANS, strict=True)], schema=SPANS)
 
 
-def paths_of(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+def ranked(kmers: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """K-mer hashes in their order as keys: those in the sorted array
+    ``frequent`` come after all others."""
+    kmers = kmers >> np.uint64(1)
+    if len(frequent):
+        near = frequent[np.minimum(np.searchsorted(frequent, kmers), len(frequent) - 1)]
+        kmers |= (near == kmers).astype(np.uint64) << np.uint64(63)
+    return kmers
+
+
+def paths_of(batch: pa.RecordBatch, size: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The windows of a batch of documents, one row per path.  Windows that an
     earlier document of the same block has are settled here and leave as spans
     without a key of their own; a passage in every document thus sends one
@@ -76,7 +95,7 @@ def paths_of(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
         edges = window_hashes(hashes, size)
         if not len(edges):
             continue
-        kmers = window_hashes(hashes, min(KMER, size))
+        kmers = ranked(window_hashes(hashes, min(KMER, size)), frequent)
         key = kmers[: len(edges)].copy()
         for step in range(1, size - min(KMER, size) + 1):
             np.minimum(key, kmers[step : step + len(edges)], out=key)
@@ -148,14 +167,33 @@ def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carried = [a[leads] for a in (key, window, doc, place)]
 
 
+def frequent_kmers(docs: DataFrame, size: int) -> np.ndarray:
+    """Sorted hashes of the k-mers under which very many windows would meet."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8(batch.column(0))
+            for low, high in row_blocks(offsets, BLOCK):
+                starts, ends, _ = word_bounds(data, offsets[low : high + 1])
+                kmers = window_hashes(word_hashes(data, starts, ends), min(KMER, size))
+                found, counts = np.unique(ranked(kmers, np.zeros(0, np.uint64)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["kmer", "count"])
+
+    some = docs.where(F.pmod(F.xxhash64("doc"), F.lit(ONE_IN)) == 0).select("text")
+    counts = some.mapInArrow(count, "kmer long, count long").groupBy("kmer").agg(F.sum("count").alias("count"))
+    often = counts.where(F.col("count") >= FREQUENT).orderBy(F.desc("count"), "kmer").limit(MOST)
+    return np.sort(often.select("kmer").toPandas()["kmer"].to_numpy(np.int64).view(np.uint64))
+
+
 def repeated_spans(docs: DataFrame, size: int) -> DataFrame:
     """Spans of words of ``docs`` (``doc``, ``text``) covered by windows of
     ``size`` words that start earlier too: ``doc``, ``start``, ``length`` in
     words, and the ``source`` document and ``source_start``."""
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_kmers(docs, size))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from paths_of(batch, size)
+            yield from paths_of(batch, size, frequent.value)
 
     paths = docs.select("doc", "text").mapInArrow(cut, PATHS_DDL)
     spans = paths.repartition("key").sortWithinPartitions("key", "doc", "start").mapInArrow(meet, SPANS_DDL)

@@ -13,6 +13,7 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tokenizers
 
@@ -98,6 +99,34 @@ def test_repeated_passages_equal_a_plain_scan(spark):
     assert all(r.n_words - r.n_removed == len(r.kept.split()) for r in got)
 
 
+def test_frequent_phrases_are_spread_by_the_words_beside_them(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "ONE_IN", 1)
+    draw, phrase = random.Random(5), " ".join(f"p{i}" for i in range(12))
+    some = lambda count: " ".join(f"r{draw.randrange(10**6)}" for _ in range(count))
+    texts = [f"{some(15)} {phrase} {some(15)}" for _ in range(200)]
+    texts += [f"{some(3)} {text}" for text in texts[:40]] + [f"{phrase} {phrase} {some(4)}"] * 3
+    df = spark.createDataFrame(list(enumerate(texts)), "doc long, text string")
+    frequent = repeats.frequent_kmers(df, 20)
+    assert 0 < len(frequent) <= 8
+
+    def largest(avoided):
+        batch = pa.RecordBatch.from_pydict({"doc": list(range(200)), "text": texts[:200]})
+        paths = pa.Table.from_batches(repeats.paths_of(batch, 20, avoided)).filter(pc.field("windows").is_valid())
+        return max(paths.group_by("key").aggregate([("doc", "count")])["doc_count"].to_pylist())
+
+    assert largest(np.zeros(0, np.uint64)) > 100 and largest(frequent) < 10
+    seen, expected = set(), {}
+    for doc, text in enumerate(texts):
+        words, gone = text.split(), set()
+        for i in range(len(words) - 19):
+            window = tuple(words[i : i + 20])
+            gone |= set(range(i, i + 20)) if window in seen else set()
+            seen.add(window)
+        expected[doc] = len(gone)
+    got = repeats.remove_repeats(df.withColumnRenamed("doc", "doc_id")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == expected
+
+
 def test_exact_groups(spark):
     rows = TEXTS + [(10, "a b"), (11, "a  b"), (12, "ab"), (None, "one")]
     groups = defaultdict(list)
@@ -252,6 +281,18 @@ def test_surrogates_of_whole_names_and_later_mentions(spark):
         assert all(a != b for a, b in pairs) and len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
 
 
+def test_places_and_institutions_keep_their_names(spark):
+    same = [
+        "Yesterday Supreme Court said no. The Court sat.", "Later New York added a law. New ideas came.", "Google Cloud told us.",
+        "Contact Customer Service now.", "pages 100-1200",
+    ]
+    # an invented person and number
+    docs = list(enumerate([*same, "But Quirin Zabel said: call 555-1234."]))
+    got = {r.doc_id: (r.n_replaced, r.text) for r in private.replace_personal(documents(spark, docs), "key").collect()}
+    assert [got[i] for i in range(len(same))] == [(0, text) for text in same]
+    assert got[5][0] == 3 and re.fullmatch(r"But [A-Z]\w+ [A-Z]\w+ said: call \d{3}-\d{4}\.", got[5][1]) and "555-1234" not in got[5][1]
+
+
 def test_page_text(spark):
     page = (
         "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav>menu</nav><div class='cookie-notice'>x</div>"
