@@ -63,12 +63,11 @@ _place = (
     "Department|Ministry|Office|Council|Committee|Commission|Agency|Association|Institute|Foundation|Center|Centre|Board|Government|House|"
     "Congress|Senate|Parliament|Party|Union|Army|Police|Times|Post|News|Press|Service|Services|Support|Team|Customer|Sales|Help|Desk"
 )
-_person = rf"(?!(?:{_name} ){{0,6}}(?:{_place})(?!\p{{L}}))"
 #: Persons by their whole names, with titles.  Repeated parts are possessive,
 #: as Java would otherwise use its stack for each word of a long run.
 PERSONS = (
     rf"(?<![\p{{L}}\p{{N}}_])(?=\p{{Lu}})(?:(?:(?:{_title})\.? )++{_name}(?:{_more})*+|(?:{_given})(?:{_more})++"
-    rf"|(?<=\b(?:{_before}) ){_person}{_name}(?:{_more})++|(?!(?:{_start}) ){_person}(?<!\b[Tt]he ){_name}(?:{_more}){{1,6}}+(?=,? (?:(?:{_after}|\(?aged?)\b|\(?[\p{{L}}\p{{N}}_.+%-]++@)))"
+    rf"|(?<=\b(?:{_before}) ){_name}(?:{_more})++|(?!(?:{_start}) )(?<!\b[Tt]he ){_name}(?:{_more}){{1,6}}+(?=,? (?:(?:{_after}|\(?aged?)\b|\(?[\p{{L}}\p{{N}}_.+%-]++@)))"
 )
 #: What counts as personal data.  All forms start where a word does.
 PATTERNS = {
@@ -76,7 +75,7 @@ PATTERNS = {
     "address": rf"(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?!\.\d){_end}",
     "number": rf"(?:\d{{4}}[ -]?){{3}}\d{{3,4}}{_end}|\d{{3}}-\d{{2}}-\d{{4}}{_end}",
     "phone": rf"(?=[+(\d])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)|\d{{2,4}})[ .-]?\d{{3,4}}[ .-]\d{{3,4}}{_end}"
-    rf"|(?<=\b(?i:call|phone|tel|fax|dial|mobile|text)[.:]? (?:at )?)\d{{3}}[ .-]\d{{4}}{_end}",
+    rf"|(?=\d{{3}}[ .-]\d{{4}}{_end})(?<=\b(?i:call|phone|tel|fax|dial|mobile|text)[.:]? (?:at )?)\d{{3}}[ .-]\d{{4}}{_end}",
     "key": rf"(?=[a-fA-F]{{0,31}}\d)(?:[0-9a-f]{{32,64}}|[0-9A-F]{{32,64}}){_end}|AKIA[0-9A-Z]{{16}}{_end}",
     "account": rf"[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?{_end}",
     "secret": r"(?<=[=:\"'] ?)(?<=(?i:password|passwd|token|secret|api_key|apikey) ?[=:] ?[\"']?)[^\s\"']{6,}",
@@ -92,7 +91,9 @@ TRIES = 100
 def names_in(text: Column) -> Column:
     """The single names of all persons in a text, as alternatives of a regular
     expression, or null.  A person is later often mentioned by one of them."""
-    words = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(PERSONS), F.lit(0)), lambda person: F.split(person, " ")))
+    sure = lambda run: run.rlike(rf"^(?:{_title}|{_given})(?!\p{{L}})") | ~run.rlike(rf"(?<!\p{{L}})(?:{_place})(?!\p{{L}})")
+    persons = F.filter(F.regexp_extract_all(text, F.lit(PERSONS), F.lit(0)), sure)
+    words = F.flatten(F.transform(persons, lambda person: F.split(person, " ")))
     names = F.filter(words, lambda word: word.rlike(rf"^{_name}$") & ~word.rlike(rf"^(?:{_title})$"))
     return F.nullif(F.array_join(F.sort_array(F.array_distinct(names), asc=False), "|"), F.lit(""))
 
