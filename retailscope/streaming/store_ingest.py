@@ -103,8 +103,9 @@ def ingest_store_batch(batch: DataFrame, batch_id: int, output_dir: str) -> None
     def read(table: str, segments: list[Segment]) -> DataFrame:
         return _read(spark, output_dir, table, segments)
 
-    typed = standardise_text(type_store(batch, with_load_order=True)).select(*LINES.names)
-    new_lines = write(typed.repartitionByRange("order_id").sortWithinPartitions("order_id"), "lines")
+    # ranges are found by reading the lines once more, so they are typed afterwards
+    sorted_lines = batch.repartitionByRange("order_id").sortWithinPartitions("order_id")
+    new_lines = write(standardise_text(type_store(sorted_lines, with_load_order=True)).select(*LINES.names), "lines")
     new = read("lines", [new_lines])
 
     sums = new.agg(F.count("sales"), F.sum("sales"), F.sum(F.col("sales") * F.col("sales"))).first()

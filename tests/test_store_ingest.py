@@ -8,6 +8,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailscope.plans import store
 from retailscope.schemas import STORE
@@ -71,3 +72,18 @@ def test_stream_resumes_after_a_stop(spark, scratch):
     expected = store.clean_store(store.type_store(spark.createDataFrame(landed, FILE_SCHEMA), with_load_order=True))
     assert bag(read_store_orders(spark, folders[1])) == bag(expected)
     assert batches.last_state(spark, folders[1])["batch"] == 2
+
+
+def test_lines_are_typed_once(spark, scratch, monkeypatch):
+    typed = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        typed.add(1)
+        return value
+
+    def type_store(raw, **options):
+        return store.type_store(raw, **options).withColumn("row_id", F.udf(counted, "int")("row_id"))
+
+    monkeypatch.setattr(store_ingest, "type_store", type_store)
+    ingest_store_batch(spark.createDataFrame(list(lines(random.Random(4), "a.csv", 40, 300)), FILE_SCHEMA), 0, scratch)
+    assert typed.value == 40
