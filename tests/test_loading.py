@@ -8,7 +8,9 @@ import json
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from retailscope.operators import quarantine
 from retailscope.operators.quarantine import file_accounts, read_accepted, read_rejected, write_sorted_out
 from retailscope.plans import loading, mall, store, web
 from retailscope.schemas import MALL, STORE, WEB
@@ -72,3 +74,18 @@ def test_empty_inputs(spark, folder):
     sorted_out = loading.sort_out_mall(mall.raw_mall(spark, folder).limit(0))
     assert file_accounts(write_sorted_out(sorted_out, f"{folder}/none")).count() == 0
     assert read_accepted(spark, f"{folder}/none", MALL).count() == read_rejected(spark, f"{folder}/none", MALL).count() == 0
+
+
+def test_records_are_set_apart_without_a_sort(spark, scratch, monkeypatch):
+    limits, write = [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **options):
+        limits.append(spark.conf.get(quarantine.OPEN_FILES))
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    before = spark.conf.get(quarantine.OPEN_FILES)
+    records = spark.range(10).selectExpr("id", "id % 2 = 0 AS accepted")
+    written = quarantine.write_sorted_out(records, scratch + "/out")
+    assert limits == ["2"] and spark.conf.get(quarantine.OPEN_FILES) == before
+    assert sorted(written.collect()) == sorted(records.collect())
