@@ -30,6 +30,21 @@ Segment = dict
 State = dict
 
 
+def with_sized_caches(ingest: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``ingest`` for ``foreachBatch``, keeping tables in partitions that fit
+    their size.
+
+    Spark keeps a table as it was shuffled unless told otherwise.  Every later
+    step of a small batch would then run and write one file for each shuffle
+    partition.  The setting is made in the stream's own session."""
+
+    def ingest_sized(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True)
+        ingest(batch, batch_id)
+
+    return ingest_sized
+
+
 def part_name(table: str, batch_id: int, attempt: str) -> str:
     """Where an attempt writes ``table``, within the output folder."""
     return os.path.join(table, f"batch_id={batch_id}", f"attempt={attempt}")

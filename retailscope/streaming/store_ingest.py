@@ -38,7 +38,16 @@ from retailscope.operators import predicates as P
 from retailscope.operators.cleaning import keep_first_per_key
 from retailscope.plans.store import LOAD_ORDER, OUTLIER_SIGMAS, standardise_text, type_store
 from retailscope.schemas import STORE
-from retailscope.streaming.batches import Segment, add_segment, commit_record, last_state, part_name, state_before, write_part
+from retailscope.streaming.batches import (
+    Segment,
+    add_segment,
+    commit_record,
+    last_state,
+    part_name,
+    state_before,
+    with_sized_caches,
+    write_part,
+)
 
 FILE_SCHEMA = T.StructType(
     [*STORE.raw_schema().fields, T.StructField("source_file", T.StringType()), T.StructField("source_line", T.LongType())]
@@ -187,6 +196,6 @@ def start_store_ingest(
         .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
-    writer = files.writeStream.foreachBatch(lambda df, batch_id: ingest_store_batch(df, batch_id, output_dir))
-    writer = writer.option("checkpointLocation", checkpoint_dir)
+    ingest = with_sized_caches(lambda df, batch_id: ingest_store_batch(df, batch_id, output_dir))
+    writer = files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_dir)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -45,7 +45,16 @@ from retailscope.operators.customers import spending_tier
 from retailscope.operators.reports import descending
 from retailscope.plans.web import clean_lines
 from retailscope.schemas import WEB
-from retailscope.streaming.batches import Segment, State, add_segment, commit_record, last_state, part_name, state_before
+from retailscope.streaming.batches import (
+    Segment,
+    State,
+    add_segment,
+    commit_record,
+    last_state,
+    part_name,
+    state_before,
+    with_sized_caches,
+)
 from retailscope.streaming.batches import write_part as _write
 
 LINES_SCHEMA = T.StructType(
@@ -224,11 +233,12 @@ def start_web_ingest(
     file present and stops; otherwise it polls every ``processing_time``.
     ``checkpoint_dir`` holds the stream's progress and belongs to this
     ``output_dir``."""
+    ingest = with_sized_caches(
+        lambda df, batch_id: ingest_batch(df, batch_id, output_dir, snapshot_every=snapshot_every)
+    )
     writer = (
         landing_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(
-            lambda df, batch_id: ingest_batch(df, batch_id, output_dir, snapshot_every=snapshot_every)
-        )
+        .writeStream.foreachBatch(ingest)
         .option("checkpointLocation", checkpoint_dir)
     )
     if available_now:

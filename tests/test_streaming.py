@@ -219,6 +219,15 @@ def parquet_files(folder):
     return [os.path.join(d, f) for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet")]
 
 
+def test_a_small_batch_writes_one_file_of_orders(spark, scratch):
+    landing, output = os.path.join(scratch, "landing"), os.path.join(scratch, "output")
+    for i in range(len(FILES)):
+        land(spark, landing, i)
+    run(spark, landing, output, os.path.join(scratch, "checkpoint"), files_per_batch=len(FILES))
+    assert len(parquet_files(os.path.join(output, "orders"))) == 1
+    check_final(spark, output)
+
+
 def test_a_batch_opens_only_what_it_touches(spark, scratch):
     """Damage all that later batches need not read; they must still work."""
     files = [("a.csv", FILES[0][1], [FILES[0][2][0].replace("1,", f"{i},", 1) for i in (5, 1005)]), FILES[1]]
