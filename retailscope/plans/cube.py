@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retailscope.plans.store import clean_store_lines
@@ -30,13 +30,24 @@ def _down_to(levels: dict[str, list[str]]) -> list[list[str]]:
     return [sum(added[: depth + 1], []) for depth in range(len(added))]
 
 
-def _level(levels: dict[str, list[str]]):
-    """The name of the deepest level whose column is in use."""
-    name = F.lit("all")
-    for level, added in levels.items():
-        if added:
-            name = F.when(F.grouping(added[0]) == 0, F.lit(level)).otherwise(name)
-    return name
+def _first_rows(orders: DataFrame) -> DataFrame:
+    """Mark where a customer first appears in each group of every level.
+
+    For each time and product level, ``new_<time>_<product>`` is the depth of the
+    highest place level at which the row is its customer's first one; it is the
+    first at all levels below too.  Once the rows of a customer are together,
+    the sorts need no further shuffle."""
+    marked = orders.repartition("customer_name")
+    places = list(PLACE)[1:]
+    for (time, times), (kind, kinds) in product(zip(TIME, _down_to(TIME)), zip(PRODUCT, _down_to(PRODUCT))):
+        window = Window.partitionBy("customer_name", *times, *kinds).orderBy(*places)
+        before = F.col("before")
+        depth = F.when(before.isNull(), 0)
+        for k, place in enumerate(places, 1):
+            depth = depth.when(~before[place].eqNullSafe(F.col(place)), k)
+        marked = marked.withColumn("before", F.lag(F.struct(*places)).over(window))
+        marked = marked.withColumn(f"new_{time}_{kind}", depth.otherwise(len(PLACE))).drop("before")
+    return marked
 
 
 def sales_cube(clean: DataFrame) -> DataFrame:
@@ -44,25 +55,35 @@ def sales_cube(clean: DataFrame) -> DataFrame:
     of levels: number of ``orders``, distinct ``customers`` by name, and sums of
     sales, quantity and profit.
 
-    Orders are summed per customer first, and every level is computed from
-    these sums, so a task sends one row per group and customer at most."""
+    A customer counts at the first of its rows in a group.  So customers add up
+    like sales do, and all levels are computed from the totals of the lowest
+    one instead of from the orders."""
     dated = clean.withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
+    orders = _first_rows(dated.select(*COLUMNS, "customer_name", "sales", "quantity", "profit"))
+    levels = list(product(TIME, PLACE, PRODUCT))
+    named = F.col("customer_name").isNotNull()
+    customers = {
+        "_".join(level): F.count_if(named & (F.col(f"new_{level[0]}_{level[2]}") <= list(PLACE).index(level[1])))
+        for level in levels
+    }
     sums = {"orders": F.count(F.lit(1)), "sales": F.sum("sales"), "quantity": F.sum("quantity"), "profit": F.sum("profit")}
-    cells = dated.groupBy(*COLUMNS, "customer_name").agg(*(c.alias(name) for name, c in sums.items()))
-    sets = [[F.col(c) for c in sum(parts, [])] for parts in product(*map(_down_to, (TIME, PLACE, PRODUCT)))]
-    cube = cells.groupingSets(sets, *COLUMNS).agg(
-        _level(TIME).alias("time_level"),
-        _level(PLACE).alias("place_level"),
-        _level(PRODUCT).alias("product_level"),
+    lowest = orders.groupBy(*COLUMNS).agg(*(c.alias(name) for name, c in (sums | customers).items()))
+    names = ["time_level", "place_level", "product_level"]
+    at_levels = F.array(
+        *(F.struct(*(F.lit(x).alias(n) for n, x in zip(names, level)), F.col("_".join(level)).alias("customers")) for level in levels)
+    )
+    rows = lowest.select(*COLUMNS, *sums, F.inline(at_levels))
+    for name, hierarchy in zip(names, (TIME, PLACE, PRODUCT)):
+        for depth, added in enumerate(hierarchy.values()):
+            used = F.col(name).isin(list(hierarchy)[depth:])
+            rows = rows.withColumns({c: F.when(used, F.col(c)) for c in added})
+    return rows.groupBy(*names, *COLUMNS).agg(
         F.sum("orders").alias("orders"),
-        F.count_distinct("customer_name").alias("customers"),
+        F.sum("customers").alias("customers"),
         F.sum("sales").cast("decimal(20,2)").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
         F.sum("profit").cast("decimal(20,2)").alias("total_profit"),
     )
-    totals = ["orders", "customers", "total_sales", "total_quantity", "total_profit"]
-    # without orders there is no total row either
-    return cube.where("orders > 0").select("time_level", "place_level", "product_level", *COLUMNS, *totals)
 
 
 def at_level(cube: DataFrame, time: str = "all", place: str = "all", product: str = "all") -> DataFrame:

@@ -1,11 +1,17 @@
-"""Hand-worked cases of the delay, age band and first order reports."""
+"""Hand-worked cases of the delay, age band and first order reports, and the
+sales cube against a plain count."""
 
 from __future__ import annotations
 
+import collections
+import itertools
+import random
 from datetime import date
 from decimal import Decimal
 
-from retailscope.plans import mall, store, web
+from pyspark.sql import functions as F
+
+from retailscope.plans import cube, mall, store, web
 
 
 def test_ship_delay(spark):
@@ -42,3 +48,31 @@ def test_pairs_ignore_repeated_lines(spark):
     rows = [("1", "x"), ("1", "x"), ("1", "y"), ("2", "x"), ("3", "y"), ("4", "z"), (None, "x"), (None, "y"), ("2", None)]
     df = spark.createDataFrame(rows, "order_id string, product_id string")
     assert [tuple(r) for r in store.bought_together(df).collect()] == [("x", "y", 1, 2, 2, 1.0)]
+
+
+def test_cube_counts_customers_once_at_every_level(spark):
+    """Against a plain count.  The orders are made up and hold NULLs; the
+    orders themselves must not be repeated for every level."""
+    rng = random.Random(3)
+
+    def pick(*values):
+        return rng.choice([*values, None])
+
+    rows = [
+        (date(rng.choice([2020, 2021]), rng.randint(1, 2), 1), pick("E", "W"), pick("S", "T"), pick("x", "y"), pick("A", "B"), pick("a", "b"), pick("Ann", "Bo", "Cy"), n)
+        for n in range(120)
+    ]
+    names = "order_date date, region string, state string, city string, category string, sub_category string, customer_name string, quantity int"
+    clean = spark.createDataFrame(rows, names).withColumns({c: F.col("quantity").cast("decimal(10,2)") for c in ("sales", "profit")})
+    expected = collections.defaultdict(list)
+    for day, region, state, city, category, sub, customer, quantity in rows:
+        values = ((day.year, day.month), (region, state, city), (category, sub))
+        for depths in itertools.product(*(range(len(v) + 1) for v in values)):
+            key = tuple(x if i < d else None for v, d in zip(values, depths) for i, x in enumerate(v))
+            expected[(*(list(levels)[d] for levels, d in zip((cube.TIME, cube.PLACE, cube.PRODUCT), depths)), *key)].append((customer, quantity))
+    found = cube.sales_cube(clean)
+    got = {tuple(r)[:10]: (r.orders, r.customers, r.total_sales, r.total_quantity) for r in found.collect()}
+    assert got == {
+        key: (len(x), len({c for c, _ in x} - {None}), sum(q for _, q in x), sum(q for _, q in x)) for key, x in expected.items()
+    }
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
