@@ -36,6 +36,17 @@ def split_record(line: Column) -> Column:
     )
 
 
+def record_values(line: Column) -> Column:
+    """Array of the field values of a line; NULL if it is malformed.
+
+    A line without quotes is always well formed and is only cut at its commas.
+    The fields share one small expression: written out for each field, they
+    grow the generated code past the size that the JVM compiles.
+    """
+    fields = F.when(~line.contains('"'), F.split(line, ",", -1)).when(is_well_formed(line), split_record(line))
+    return F.transform(fields, field_value)
+
+
 def field_value(raw_field: Column) -> Column:
     """Value of one raw field: quotes removed and ``""`` unescaped; an empty
     unquoted field is NULL."""

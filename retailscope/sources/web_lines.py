@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailscope.functions.csv_record import field_value, is_well_formed, split_record
+from retailscope.functions.csv_record import record_values
 from retailscope.operators.casting import with_columns_once
 from retailscope.schemas import WEB
 
@@ -28,14 +28,10 @@ def web_records(lines: DataFrame, *, keep_line: bool = False) -> DataFrame:
     ``line`` too.
     """
     data = lines.filter(F.col("line_no") != 1).select(*ORDER_COLUMNS, "line")
-    fields = F.when(is_well_formed(F.col("line")), split_record(F.col("line")))
-    with_fields = with_columns_once(data, {"_fields": fields}).withColumn(
+    with_fields = with_columns_once(data, {"_fields": record_values(F.col("line"))}).withColumn(
         "well_formed", F.coalesce(F.size("_fields") == FIELD_COUNT, F.lit(False))
     )
-    values = [
-        F.when(F.col("well_formed"), field_value(F.col("_fields")[i])).alias(name)
-        for i, name in enumerate(WEB.names)
-    ]
+    values = [F.when(F.col("well_formed"), F.col("_fields")[i]).alias(name) for i, name in enumerate(WEB.names)]
     return with_fields.select(*ORDER_COLUMNS, "well_formed", *(["line"] if keep_line else []), *values)
 
 

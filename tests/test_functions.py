@@ -24,7 +24,7 @@ from retailscope.functions import (
     title_case,
     upper_trim,
 )
-from retailscope.functions.csv_record import field_value, is_well_formed, split_record
+from retailscope.functions.csv_record import field_value, is_well_formed, record_values, split_record
 
 
 def column_of(spark, values, expr, data_type="string"):
@@ -194,3 +194,9 @@ anything = st.text(alphabet=st.sampled_from(list('a,"x ')), max_size=12)
 @given(st.lists(st.one_of(record, anything), min_size=1, max_size=12))
 def test_csv_record_matches_brute_force(spark, lines):
     assert spark_fields(spark, lines) == [python_csv_fields(line) for line in lines]
+
+
+def test_record_values_with_and_without_quotes(spark):
+    lines = ["", ",", "a,,b,", " a ,\n", 'a,"",b', '"x, ""y""",', 'a"b,c', '"open,1', None]
+    got = column_of(spark, lines, record_values)
+    assert got == [None if line is None else python_csv_fields(line) for line in lines]

@@ -43,6 +43,14 @@ def test_each_web_line_is_split_once(spark, small_dir):
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_web_records_are_split_by_compiled_code(spark, small_dir):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    df = web.parse_web_lines(web.raw_web_lines(spark, small_dir))
+    stages = df._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_no_filter_spares_rows_from_typing(spark, small_dir):
     """A filter in the scan would hide unreadable values of the rows it drops."""
     plan = plan_of(mall.mall_padded_gender(spark, small_dir))
