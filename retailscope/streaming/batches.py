@@ -19,7 +19,9 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,12 @@ def with_sized_caches(ingest: Callable[[DataFrame, int], None]) -> Callable[[Dat
     return ingest_sized
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps of a batch, run at the same time."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        return [f.result() for f in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]]
+
+
 def part_name(table: str, batch_id: int, attempt: str) -> str:
     """Where an attempt writes ``table``, within the output folder."""
     return os.path.join(table, f"batch_id={batch_id}", f"attempt={attempt}")
@@ -60,7 +68,8 @@ def write_part(df: DataFrame, output_dir: str, table: str, batch_id: int, attemp
 
 def commit_record(spark: SparkSession, batch_id: int, attempt: str, state: State) -> DataFrame:
     """The row that completes a batch when written to ``commits``."""
-    return spark.createDataFrame([(batch_id, json.dumps({**state, "batch": batch_id, "attempt": attempt}))], COMMIT)
+    text = json.dumps({**state, "batch": batch_id, "attempt": attempt})
+    return spark.range(0, 1, 1, 1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(text).alias("state"))
 
 
 def _newest(rows) -> State:

@@ -53,6 +53,7 @@ from retailscope.streaming.batches import (
     last_state,
     part_name,
     state_before,
+    together,
     with_sized_caches,
 )
 from retailscope.streaming.batches import write_part as _write
@@ -194,10 +195,10 @@ def ingest_batch(
         blocks = {b for s in segments for b in s["blocks"]}
         return index(_read(spark, output_dir, "order_ids", *_index_parts(segments, blocks)), f"order_ids_{level}", blocks)
 
-    added = {row["block"] for row in appended.select(_block("order_id", block_ids).alias("block")).distinct().collect()}
-    order_ids = before.get("order_ids", [])
-    if added:
-        order_ids = add_segment(order_ids, index(appended, "order_ids", added), merge)
+    def index_added() -> list[Segment]:
+        added = {row["block"] for row in appended.select(_block("order_id", block_ids).alias("block")).distinct().collect()}
+        order_ids = before.get("order_ids", [])
+        return add_segment(order_ids, index(appended, "order_ids", added), merge) if added else order_ids
 
     monthly = appended.select(F.month("order_date").alias("month"), F.col("sales").alias("total_sales"))
     if before:
@@ -205,10 +206,13 @@ def ingest_batch(
     monthly = monthly.groupBy("month").agg(F.sum("total_sales").cast("decimal(20,2)").alias("total_sales"))
 
     named = appended.filter(F.col("customer_name").isNotNull())
-    delta = write(_by_customer(named.select("customer_name", F.col("sales").alias("total_sales"))), "customer_deltas")
+    deltas = _by_customer(named.select("customer_name", F.col("sales").alias("total_sales")))
+    order_ids, monthly_part, delta = together(
+        spark, index_added, lambda: write(monthly, "monthly_sales"), lambda: write(deltas, "customer_deltas")
+    )
     state = {
         "order_ids": order_ids,
-        "monthly_sales": write(monthly, "monthly_sales"),
+        "monthly_sales": monthly_part,
         "customer_totals": before.get("customer_totals", []),
         "customer_deltas": [*before.get("customer_deltas", []), delta],
     }

@@ -4,6 +4,7 @@ restarts and failures, and the same final result as the batch job."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -260,3 +261,12 @@ def test_index_segments_are_merged(spark, scratch, monkeypatch):
         check_final(spark, scratch, FILES[: i + 1])
     segments = batches.last_state(spark, scratch)["order_ids"]
     assert [s["level"] for s in segments] == [2] and segments[0]["blocks"] == [-1, 0, 1, 2]
+
+
+def test_a_commit_starts_no_python_worker(spark):
+    from retailscope.streaming.batches import commit_record
+
+    record = commit_record(spark, 3, "a", {"orders": ["x"]})
+    assert "ExistingRDD" not in record._jdf.queryExecution().executedPlan().toString()
+    assert record.schema.simpleString() == "struct<batch:bigint,state:string>"
+    assert json.loads(record.first()["state"]) == {"orders": ["x"], "batch": 3, "attempt": "a"}
