@@ -1,13 +1,16 @@
 """Extract the main text of web pages.
 
-Markup says where most pages keep their article: inside ``article`` or
-``main``, less the menus, forms, adverts and comments nested there.  Pages
-without such an element are compared with the other pages of their host.
-Their words are one stream, every position starts a suffix, and the suffixes
-of a host are ordered by their first words; neighbours from several pages
-that share that many words are boilerplate.  Spark does the ordering by
-grouping suffixes on their first words, so no host has to fit in one task.
-What is not covered by such repeats stays.
+Boilerplate is text that a page shares with other pages of its host.  The words
+of a page are one stream and every position starts a suffix.  A suffix array
+puts suffixes that begin alike next to each other, so runs of neighbours from
+many pages show what is repeated.  Pages are spread by host and text: a host of
+any size is cut into parts with a suffix array each.  What is common on the
+whole host is common in one part at least, so the parts name all candidates,
+which are then counted exactly over all pages.
+
+Markup checks the outcome.  Only the text inside ``article`` or ``main`` is
+read, if there is such an element, less the menus, forms, adverts and comments
+nested there; and within it only whole blocks count as boilerplate.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from retailscope.llm.tables import corpus_table
 from retailscope.llm.words import utf8, window_hashes, word_bounds, word_hashes
+from retailscope.session import work_dir
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
 LABEL = re.compile(r"(?<![^\s\"'/])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -70,10 +74,14 @@ BESIDE = frozenset(
 #: Ids that mark boilerplate within an article too; others there are anchors.
 READERS = frozenset("comment comments disqus replies".split())
 HAS_MAIN = r"(?i)<(?:article|main)[\s/>]"
-#: Words that suffixes of different pages must share.
+#: Words that suffixes of different pages must share; a power of two.
 SHARED = 8
 #: Boilerplate is on this share of a host's pages, and on so many at least.
 SHARE, PAGES = 0.1, 3
+#: The share within articles, where some pages may quote each other.
+ARTICLE_SHARE = 0.5
+#: Pages in one suffix array.
+PART = 2000
 
 
 def marked(attributes: str, in_article: bool) -> bool:
@@ -195,41 +203,109 @@ def blocks(html: pa.Array) -> pa.Array:
     return pa.array((page_blocks(page.as_py() or "") for page in html), pa.list_(pa.string()))
 
 
+def suffix_starts(blocks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of all pages as hashes, the number of each page's first word,
+    and the page and place in ``words`` of every suffix that is long enough."""
+    data, offsets = utf8(pa.array([" ".join(texts) for texts in blocks.to_pylist()], pa.string()))
+    starts, ends, first = word_bounds(data, offsets)
+    page = np.repeat(np.arange(len(blocks)), np.diff(first))
+    place = np.flatnonzero(page[SHARED - 1 :] == page[: max(0, len(page) - SHARED + 1)])
+    return word_hashes(data, starts, ends), first, page[place], place
+
+
+def suffix_ranks(words: np.ndarray) -> np.ndarray:
+    """The rank of the suffix at every place by its first words, equal if it
+    shares them all.  Ranks by 1, 2 and 4 words give those by twice as many."""
+    ranks, step = np.unique(words, return_inverse=True)[1], 1
+    while step < SHARED:
+        ranks = np.unique(ranks[:-step] * len(words) + ranks[step:], return_inverse=True)[1]
+        step *= 2
+    return ranks
+
+
+def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The beginnings of suffixes that are common among the pages of a site in
+    this part of the pages.  Pages come in order of their site."""
+    for part in (batch.slice(at, PART) for batch in batches for at in range(0, batch.num_rows, PART)):
+        words, _, page, place = suffix_starts(part.column("blocks"))
+        if not len(place):
+            continue
+        sites = part.column("site").to_numpy()
+        ranks = suffix_ranks(words)[place]
+        order = np.argsort(ranks, kind="stable")  # keeps the order of sites and pages
+        page, place, ranks = page[order], place[order], ranks[order]
+        # neighbours that begin alike form a run; each page of it counts once
+        new = np.r_[True, (ranks[1:] != ranks[:-1]) | (sites[page[1:]] != sites[page[:-1]])]
+        runs = np.flatnonzero(new)
+        pages = np.add.reduceat(new | np.r_[True, page[1:] != page[:-1]], runs, dtype=np.int64)
+        site = sites[page[runs]]
+        _, which, sizes = np.unique(sites, return_inverse=True, return_counts=True)
+        least = part.column("share").to_numpy()[page[runs]] * sizes[which[page[runs]]]
+        # only the first and the last site can go on in another part
+        whole = (site != sites[0]) & (site != sites[-1])
+        common = (pages >= least) & (~whole | (pages >= PAGES))
+        heads = window_hashes(words, SHARED)[place[runs[common]]].view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(site[common]), pa.array(heads)], names=["site", "head"])
+
+
+def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The beginning of every suffix of every page."""
+    for batch in batches:
+        words, _, page, place = suffix_starts(batch.column("blocks"))
+        columns = batch.select(["site", "content"]).take(pa.array(page)).columns
+        starting = window_hashes(words, SHARED)[place].view(np.int64)
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(starting)], names=["site", "content", "head"])
+
+
 @F.arrow_udf(ArrayType(StringType()))
-def uncovered(blocks: pa.Array, places: pa.Array) -> pa.Array:
-    """The runs of words of each block that no repeated suffix covers."""
-    out = []
-    for texts, found in zip(blocks.to_pylist(), places, strict=True):
-        words = [text.split(" ") for text in texts]
-        covered = np.zeros(sum(map(len, words)) + SHARED, bool)
-        if found.is_valid:
-            for step in range(SHARED):
-                covered[found.values.to_numpy() + step] = True
-        kept, start = [], 0
-        for block in words:
-            left = [w for w, c in zip(block, covered[start : start + len(block)], strict=True) if not c]
-            kept += [" ".join(left)] if left else []
-            start += len(block)
-        out.append(kept)
+def uncovered(blocks: pa.Array, repeated: pa.Array, in_article: pa.Array) -> pa.Array:
+    """Each page without the words that repeated suffixes cover.  An article
+    loses only blocks that are covered whole, and less than half of its words:
+    more than that is another version of the same article."""
+    if repeated.null_count == len(repeated):
+        return blocks
+    words, first, page, place = suffix_starts(blocks)
+    starting = window_hashes(words, SHARED).view(np.int64)
+    bounds, out = np.searchsorted(page, np.arange(len(blocks) + 1)), []
+    for i, (texts, found, article) in enumerate(zip(blocks.to_pylist(), repeated, in_article.to_pylist(), strict=True)):
+        if not found.is_valid:
+            out.append(texts)
+            continue
+        places = place[bounds[i] : bounds[i + 1]]
+        places = places[np.isin(starting[places], found.values.to_numpy())] - first[i]
+        covered = np.zeros(first[i + 1] - first[i], bool)
+        for step in range(SHARED):
+            covered[places + step] = True
+        split = [text.split(" ") for text in texts]
+        ends = np.cumsum([len(block) for block in split], dtype=np.int64)
+        if article:
+            for end, block in zip(ends, split, strict=True):
+                covered[end - len(block) : end] = covered[end - len(block) : end].all()
+            covered &= 2 * covered.sum() < len(covered)
+        left = [[w for w, c in zip(block, covered[end - len(block) : end], strict=True) if not c] for end, block in zip(ends, split, strict=True)]
+        out.append([" ".join(block) for block in left if block])
     return pa.array(out, pa.list_(pa.string()))
 
 
-def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for every position of a page's word stream at which as many
-    words follow as suffixes must share."""
-    for batch in batches:
-        streams = pa.array([" ".join(texts) for texts in batch.column("blocks").to_pylist()], pa.string())
-        data, offsets = utf8(streams)
-        starts, ends, first = word_bounds(data, offsets)
-        starting = window_hashes(word_hashes(data, starts, ends), SHARED)
-        page = np.repeat(np.arange(len(streams)), np.diff(first))[: len(starting)]
-        place = np.arange(len(starting)) - first[page]
-        whole = place + SHARED <= np.diff(first)[page]
-        rows = batch.select(["page", "host", "content"]).take(pa.array(page[whole]))
-        yield pa.RecordBatch.from_arrays(
-            [*rows.columns, pa.array(place[whole].astype(np.int32)), pa.array(starting[whole].view(np.int64))],
-            names=["page", "host", "content", "place", "head"],
-        )
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` kept in a new work folder, so that Spark knows its size and
+    sends a small table to the pages instead of shuffling the pages."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def boilerplate(texts: DataFrame) -> DataFrame:
+    """Per ``site`` the beginnings of all suffixes that are ``repeated`` on
+    enough of its different texts."""
+    # pages with the same text, such as one article under two addresses, are one page
+    different = texts.repartitionByRange("site", "content").dropDuplicates(["site", "content"]).sortWithinPartitions("site", "content")
+    common = written(different.mapInArrow(candidates, "site long, head long").distinct(), "page-candidates")
+    found = texts.mapInArrow(heads, "site long, content long, head long").join(common, ["site", "head"], "left_semi")
+    counts = found.distinct().groupBy("site", "head").agg(F.count("*").alias("pages"))
+    sizes = texts.select("site", "share", "content").distinct().groupBy("site", "share").agg(F.count("*").alias("size"))
+    repeats = counts.where(F.col("pages") >= PAGES).join(sizes, "site").where("pages >= share * size")
+    return written(repeats.groupBy("site").agg(F.collect_set("head").alias("repeated")), "page-boilerplate")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -237,28 +313,21 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     Blocks are joined by line breaks in page order; white space within a block
     is one space and character references are decoded.  Null, empty and
-    text-free pages give an empty text.  Without ``article`` and ``main``, words
-    are boilerplate if ``SHARED`` in a row are on a tenth of a host's different
-    pages, and on three at least.  Repeated pages keep their rows; pages
-    equal in id and address count as one page when hosts are searched for
-    repeats.  Other columns are not read.
+    text-free pages give an empty text.  Words are boilerplate if ``SHARED`` in
+    a row are on a tenth of a host's different pages, and on three at least.
+    Pages with and without ``article`` or ``main`` are compared apart; in an
+    article a block must be on half of them.  Repeated pages keep their rows.
+    Other columns are not read.
     """
     html = F.coalesce("html", F.lit(""))
-    given = html.rlike(HAS_MAIN)
-    clear = pages.where(given).select("page_id", "url", blocks(html).alias("blocks"))
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
-    unclear = pages.where(~given).select(
-        "page_id", "url", blocks(html).alias("blocks"), host.alias("host"), F.xxhash64("page_id", "url").alias("page")
-    )
-    streams = unclear.select("page", "host", F.xxhash64("blocks").alias("content"), "blocks")
-    heads = streams.mapInArrow(suffixes, "page long, host string, content long, place int, head long")
-    # pages with the same text, such as one article under two addresses, are one page
-    sizes = streams.select("host", "content").distinct().groupBy("host").agg((F.count("*") * SHARE).alias("least"))
-    repeats = heads.select("host", "head", "content").distinct().groupBy("host", "head").agg(F.count("*").alias("pages"))
-    repeats = repeats.where(F.col("pages") >= PAGES).join(sizes, "host").where("pages >= least")
-    places = heads.join(repeats, ["host", "head"], "left_semi").groupBy("page").agg(F.collect_set("place").alias("places"))
-    cleaned = unclear.join(places, "page", "left").select("page_id", "url", uncovered("blocks", "places").alias("blocks"))
-    return clear.union(cleaned).select("page_id", "url", F.array_join("blocks", "\n").alias("text"))
+    article = html.rlike(HAS_MAIN)
+    read = pages.select("page_id", "url", blocks(html).alias("blocks"), article.alias("article"), F.xxhash64(host, article).alias("site"))
+    share = F.when(F.col("article"), ARTICLE_SHARE).otherwise(SHARE)
+    texts = read.select("site", share.alias("share"), F.xxhash64("blocks").alias("content"), "blocks")
+    cleaned = read.join(boilerplate(texts), "site", "left")
+    text = F.array_join(uncovered("blocks", "repeated", "article"), "\n")
+    return cleaned.select("page_id", "url", text.alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -362,6 +362,26 @@ def test_repeats_across_a_host(spark):
     assert got[9] == f"{menu}\n{story}"  # two pages do not tell what is boilerplate
 
 
+def test_repeats_within_articles(spark):
+    notice = "Sign up for our weekly letter and never miss a story"
+    own = [" ".join(f"a{i}x{j}" for j in range(30)) for i in range(6)]
+    quote = "these ten words are quoted by two of the articles"
+    pages = [f"<article><p>{text}</p><p>{notice}</p>{f'<p>{quote}</p>' if i < 2 else ''}</article>" for i, text in enumerate(own)]
+    versions = [f"<article><p>{own[0]}</p><p>{own[1]}</p><p>version {i}</p></article>" for i in range(4)]
+    rows = [(i, f"http://h/{i}", p) for i, p in enumerate(pages)] + [(10 + i, f"http://v/{i}", p) for i, p in enumerate(versions)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in webtext.main_text(df).collect()}
+    assert [got[i] for i in range(6)] == [f"{text}\n{quote}" if i < 2 else text for i, text in enumerate(own)]
+    assert [got[10 + i] for i in range(4)] == [f"{own[0]}\n{own[1]}\nversion {i}" for i in range(4)]
+
+
+def test_suffixes_are_ranked_by_their_first_words():
+    words = np.random.default_rng(3).integers(0, 2, 500)
+    suffixes = [tuple(words[i : i + webtext.SHARED]) for i in range(len(words) - webtext.SHARED + 1)]
+    places = {suffix: rank for rank, suffix in enumerate(sorted(set(suffixes)))}
+    assert webtext.suffix_ranks(words).tolist() == [places[suffix] for suffix in suffixes]
+
+
 def test_classifiers_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
