@@ -13,8 +13,11 @@ _NOT_ALNUM = r"[^\p{L}\p{Nd}]"
 # a digit or a space.
 _SEPARATOR_OTHER_THAN_SPACE = r"[^\p{L}\p{Nd} ]"
 # White space for collapsing runs: space, tab, line feed, vertical tab, form
-# feed and carriage return.
-WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
+# feed and carriage return.  Java matches its own classes, which are ASCII here,
+# many times faster than the same characters listed one by one.
+WHITE_SPACE = r"\s+"
+# Anything but an ASCII letter or digit; a space may be replaced by a space.
+_NOT_ASCII_ALNUM = r"[\W_]"
 
 
 def title_case(c: Column) -> Column:
@@ -46,7 +49,7 @@ def collapse_spaces(c: Column) -> Column:
 def strip_to_alnum(c: Column) -> Column:
     """Turn every character outside ``A-Z``, ``a-z``, ``0-9`` and space into a
     space, then drop outer spaces.  Inner runs are not collapsed."""
-    return F.trim(F.regexp_replace(c, "[^A-Za-z0-9 ]", " "))
+    return F.trim(F.regexp_replace(c, _NOT_ASCII_ALNUM, " "))
 
 
 def canonical_label(c: Column, forms: Mapping[str, Sequence[str]]) -> Column:

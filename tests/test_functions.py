@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 from decimal import Decimal
 
 import pytest
@@ -116,6 +117,31 @@ def test_title_case_matches_brute_force(spark, values):
     assert column_of(spark, values, title_case) == [python_title(v) for v in values]
 
 
+def test_cleaning_patterns_on_every_character(spark):
+    codes = [i for i in range(1, 0x3100) if not 0xD800 <= i < 0xE000] + [0x1F600]
+    df = spark.createDataFrame([(i, f"a{chr(i)}b") for i in codes], "code int, s string")
+    rows = df.select("code", strip_to_alnum(F.col("s")).alias("name"), collapse_spaces(F.col("s")).alias("label")).collect()
+    for row in rows:
+        c = chr(row.code)
+        assert row.name == (f"a{c}b" if c.isascii() and c.isalnum() else "a b")
+        assert row.label == ("a b" if c in " \t\n\x0b\f\r" else f"a{c}b")
+
+
+def test_stripping_names_costs_little_more_than_collapsing_spaces(spark):
+    name = F.concat(F.lit("Deluxe heavy-duty café printer, 3/4 in (grey) no "), F.col("id").cast("string"))
+    df = spark.range(400_000).select(name.alias("s")).localCheckpoint()
+
+    def seconds(clean):
+        times = []
+        for _ in range(3):
+            start = time.perf_counter()
+            df.select(clean(F.col("s"))).write.format("noop").mode("overwrite").save()
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert seconds(strip_to_alnum) < 5 * seconds(collapse_spaces)
+
+
 def test_text_cleaning_rules(spark):
     assert column_of(spark, ["  a \t\n b  ", None, ""], collapse_spaces) == ["a b", None, ""]
     assert column_of(spark, ["desk, oak (XL)"], lambda c: title_case(strip_to_alnum(c))) == [
